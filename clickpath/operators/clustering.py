@@ -118,6 +118,9 @@ def fit_kmeans(
         predictionCol="prediction",
         distanceMeasure="euclidean",
         initMode="k-means||",
+        # The row solver copes with an initialization that returns fewer than
+        # k centers (few distinct vectors); the block solver does not.
+        solver="row",
     )
     return est.fit(vectors(features, vector).select("features"))
 
