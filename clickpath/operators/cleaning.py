@@ -36,16 +36,25 @@ def keep_html_pages(log: DataFrame) -> DataFrame:
     return log.where(F.col("fullurl").endswith(".html"))
 
 
-def keep_popular_pages(log: DataFrame, num: int = PAGE_THRESHOLD) -> DataFrame:
-    """Rows of URLs with more than ``num`` rows; NULL URLs go."""
-    popular = (
+def popular_urls(log: DataFrame, num: int = PAGE_THRESHOLD) -> DataFrame:
+    """URLs with more than ``num`` rows."""
+    return (
         log.where(F.col("fullurl").isNotNull())
         .groupBy("fullurl")
         .agg(F.count(F.lit(1)).alias("views"))
         .where(F.col("views") > num)
         .select("fullurl")
     )
-    return log.join(popular, "fullurl", "left_semi").select(*log.columns)
+
+
+def keep_popular_pages(log: DataFrame, num: int = PAGE_THRESHOLD, popular: DataFrame | None = None) -> DataFrame:
+    """Rows of URLs with more than ``num`` rows; NULL URLs go.
+
+    ``popular`` supplies the popular URLs when they were counted over more
+    rows than ``log`` holds (an incremental job cleaning a part of the log).
+    """
+    keep = popular if popular is not None else popular_urls(log, num)
+    return log.join(keep, "fullurl", "left_semi").select(*log.columns)
 
 
 def first_visit_dedup(log: DataFrame) -> DataFrame:
@@ -101,14 +110,17 @@ class CleaningStages(NamedTuple):
 
 
 def cleaning_stages(
-    log: DataFrame, page_threshold: int = PAGE_THRESHOLD, user_threshold: int = USER_THRESHOLD
+    log: DataFrame,
+    page_threshold: int = PAGE_THRESHOLD,
+    user_threshold: int = USER_THRESHOLD,
+    popular: DataFrame | None = None,
 ) -> CleaningStages:
     """The four cleaning stages, each applied to the previous one's rows.
 
     Popularity is counted before deduplication and activity after it, so the
     result is not idempotent by design.
     """
-    popular = keep_popular_pages(log, page_threshold)
+    popular = keep_popular_pages(log, page_threshold, popular)
     first = first_visit_dedup(popular)
     html = keep_html_pages(first)
     active = keep_active_users(html, user_threshold)
@@ -116,10 +128,13 @@ def cleaning_stages(
 
 
 def clean_clicks(
-    log: DataFrame, page_threshold: int = PAGE_THRESHOLD, user_threshold: int = USER_THRESHOLD
+    log: DataFrame,
+    page_threshold: int = PAGE_THRESHOLD,
+    user_threshold: int = USER_THRESHOLD,
+    popular: DataFrame | None = None,
 ) -> DataFrame:
     """Rarely viewed pages, repeat visits, non-HTML pages and one-row users removed."""
-    return cleaning_stages(log, page_threshold, user_threshold).active_users
+    return cleaning_stages(log, page_threshold, user_threshold, popular).active_users
 
 
 def cleaning_funnel(
