@@ -24,7 +24,8 @@ from pyspark.sql.window import Window
 
 from clickpath.functions.columns import VIEW_ORDER, earliest_row
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _micros_between(a: F.Column, b: F.Column) -> F.Column:
@@ -44,7 +45,7 @@ def visit_numbers(rows: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
         .distinct()
         .withColumn(
             "_bucket",
-            F.floor(_micros_between(_EPOCH, F.col("timestamp_format")) / F.lit(int(bucket_seconds) * 1_000_000)),
+            F.floor(_micros_between(_epoch(), F.col("timestamp_format")) / F.lit(int(bucket_seconds) * 1_000_000)),
         )
     )
     in_bucket = Window.partitionBy("userid", "_bucket").orderBy("timestamp_format")

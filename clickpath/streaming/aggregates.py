@@ -20,11 +20,12 @@ from clickpath.streaming.common import (
     write_batch,
 )
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _hour_start(ts: F.Column) -> F.Column:
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", _EPOCH, ts), _EPOCH)
+    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", _epoch(), ts), _epoch())
 
 
 def hourly_counts(history: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def stream_page_views_hourly(
     start = _hour_start(F.col("timestamp_format"))
     limit = F.timestamp_add("HOUR", F.lit(1 + allowed_lateness_hours), start)
     tagged = rows.select(
-        F.floor(F.timestamp_diff("HOUR", _EPOCH, F.col("timestamp_format")) / 24).cast("int").alias("day_key"),
+        F.floor(F.timestamp_diff("HOUR", _epoch(), F.col("timestamp_format")) / 24).cast("int").alias("day_key"),
         start.alias("window_start"),
         "userid",
         (F.col("received_at") < limit).alias("counted"),
