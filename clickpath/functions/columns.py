@@ -47,17 +47,14 @@ def unpack_row(struct_col: str, columns: Sequence[str] = LOG_COLUMNS) -> list[Co
     return [F.col(f"{struct_col}.{c}").alias(c) for c in columns]
 
 
-def contains_literal(col: Column, keyword: str) -> Column:
-    """Case-sensitive substring test; ``%`` and ``_`` are plain characters."""
-    return F.instr(col, F.lit(keyword)) > 0
-
-
 def in_segment(area: str, keyword: str) -> Column:
-    """Rows of one visitor area whose URL contains a topic keyword; NULL is outside."""
-    return F.coalesce(
-        (F.col("realareacode") == F.lit(area)) & contains_literal(F.col("fullurl"), keyword),
-        F.lit(False),
-    )
+    """Filter condition: one visitor area and a URL containing ``keyword`` as literal text.
+
+    ``contains`` is a case-sensitive substring test in which ``%`` and ``_``
+    are plain characters; both parts are pushed down to the parquet scan.
+    A NULL area or URL makes the condition NULL, so ``where`` drops the row.
+    """
+    return (F.col("realareacode") == F.lit(area)) & F.col("fullurl").contains(keyword)
 
 
 def interest_vector(length: Column, width: int) -> Column:
