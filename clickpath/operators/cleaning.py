@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickpath.functions.columns import VIEW_ORDER, earliest_row, in_segment, unpack_row
+from clickpath.functions.columns import VIEW_ORDER, earliest_row, in_segment
 from clickpath.schema import (
     CLICK_COLUMNS,
     PAGE_THRESHOLD,
@@ -64,10 +64,15 @@ def first_visit_dedup(log: DataFrame) -> DataFrame:
     of views never lands whole in one task.
     """
     columns = log.columns
+    keys = ("userid", "fullurl")
+    # Group keys are returned as themselves (not read back from the struct),
+    # so the optimizer can push later filters on them, such as the .html
+    # rule, below the aggregation and down to the scan.
+    picked = [F.col(c) if c in keys else F.col(f"first.{c}").alias(c) for c in columns]
     return (
-        log.groupBy("userid", "fullurl")
-        .agg(earliest_row(columns).alias("first"))
-        .select(*unpack_row("first", columns))
+        log.groupBy(*keys)
+        .agg(earliest_row([c for c in columns if c not in keys] + list(keys)).alias("first"))
+        .select(*picked)
     )
 
 
@@ -102,6 +107,23 @@ def first_n_clicks(log: DataFrame, num: int = PATH_CAP, columns=CLICK_COLUMNS) -
     )
 
 
+def keep_active_deduplicated_users(deduped: DataFrame, num: int = USER_THRESHOLD) -> DataFrame:
+    """Like :func:`keep_active_users`, for rows already reduced to one per (user, URL).
+
+    A count window over the user replaces the semi join: each user's rows
+    are at most their distinct pages, so the window is bounded by the size
+    of the site rather than by the user's views, and the log is not scanned
+    and deduplicated a second time just to count.
+    """
+    w = Window.partitionBy("userid")
+    return (
+        deduped.where(F.col("userid").isNotNull())
+        .withColumn("_n", F.count(F.lit(1)).over(w))
+        .where(F.col("_n") > num)
+        .drop("_n")
+    )
+
+
 class CleaningStages(NamedTuple):
     popular_pages: DataFrame
     first_visit: DataFrame
@@ -123,7 +145,7 @@ def cleaning_stages(
     popular = keep_popular_pages(log, page_threshold, popular)
     first = first_visit_dedup(popular)
     html = keep_html_pages(first)
-    active = keep_active_users(html, user_threshold)
+    active = keep_active_deduplicated_users(html, user_threshold)
     return CleaningStages(popular, first, html, active)
 
 

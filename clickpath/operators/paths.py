@@ -94,7 +94,9 @@ def featurize(
     """
     from clickpath.operators.cleaning import first_n_clicks
 
-    kept = first_n_clicks(cleaned, cap)
+    # The kept views feed both the dictionary and the encoding; materializing
+    # them once keeps the cleaning shuffles from running twice.
+    kept = cut_lineage(first_n_clicks(cleaned, cap))
     dictionary = url_dictionary(kept)
     features = with_interest(user_paths(encode_urls(kept, dictionary)), width)
     return dictionary, features.select("userid", "path", "interest", "interest_text")

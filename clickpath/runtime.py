@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     loss of an executor.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without the cache, writing the checkpoint would compute ``df`` a
+    # second time after the job that materializes it.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> int:
