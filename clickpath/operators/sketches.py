@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.operators.profiling import clicks_per_user, view_day
+from clickpath.runtime import cut_lineage
 
 
 def approx_distinct_users_per_page(log: DataFrame, rsd: float = 0.015) -> DataFrame:
@@ -59,7 +60,8 @@ def _misra_gries(capacity: int):
     more than ``capacity`` counters remain the (capacity+1)-th largest count
     is subtracted from all of them and non-positive ones are dropped. Every
     estimate undercounts by at most (rows seen) / (capacity + 1). The task's
-    row total travels along in one extra row with a NULL URL.
+    row total travels along in one extra row with a NULL URL. The Pandas
+    step is the only Python in the job and sees each row once.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,7 +92,9 @@ def approx_heavy_pages(log: DataFrame, share: float = 0.01, capacity: int = 2000
     and none below half of it is.
     """
     summaries = log.select("fullurl").mapInPandas(_misra_gries(capacity), "fullurl string, n long")
-    merged = summaries.groupBy("fullurl").agg(F.sum("n").alias("n"))
+    # Materialized so that the total and the listing read the merged
+    # summaries (at most ``capacity`` rows per task), not the log, again.
+    merged = cut_lineage(summaries.groupBy("fullurl").agg(F.sum("n").alias("n")))
     total = merged.where(F.col("fullurl").isNull()).agg(F.sum("n")).scalar()
     return merged.where(
         F.col("fullurl").isNotNull() & (F.col("n") >= F.lit(0.75 * share) * total)
