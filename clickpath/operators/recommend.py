@@ -155,9 +155,8 @@ def evaluate(
 ) -> Evaluation:
     """The scoring job: test set, cluster paths, recommendations and pooled precision."""
     test_set = build_test_set(cleaned, dictionary, **test_options)
-    predicted = predict_cluster_paths(test_set, centers, routes)
-    joined = predicted  # carries history and holdout from the test set
-    recs = recommend(joined, distinct)
+    predicted = predict_cluster_paths(test_set, centers, routes)  # keeps history and holdout
+    recs = recommend(predicted, distinct)
     return Evaluation(recs, pooled_precision(recs))
 
 
@@ -172,3 +171,21 @@ def recommend_for_visitors(
     return with_routes.select(
         "userid", "prediction", distinct_difference(F.col("cluster_path"), F.col("path")).alias("recommended")
     )
+
+
+def recommendation_coverage(served: DataFrame) -> DataFrame:
+    """One row on served recommendations: visitors, those with at least one page and
+    their share, distinct pages used across all lists, and the mean list length."""
+    pages = served.select(F.explode("recommended").alias("id")).agg(F.count_distinct("id")).scalar()
+    totals = served.agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if(F.size("recommended") > 0).alias("with_recommendations"),
+        F.avg(F.size("recommended")).alias("mean_length"),
+    )
+    return totals.select(
+        "visitors",
+        "with_recommendations",
+        F.try_divide(F.col("with_recommendations").cast("double"), F.col("visitors").cast("double")).alias("share"),
+        pages.alias("distinct_pages"),
+        "mean_length",
+    )

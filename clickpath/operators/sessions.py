@@ -112,3 +112,23 @@ def visit_dedup(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.col("f.timestamp_format").alias("timestamp_format"),
     )
 
+
+
+def visit_paths(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each visit's page path: its distinct pages in the order first viewed within the visit.
+
+    Built on :func:`visit_dedup`, so a visit's list holds at most one entry
+    per distinct page.
+    """
+    firsts = visit_dedup(log, gap_seconds)
+    seq = F.sort_array(F.collect_list(F.struct("timestamp_format", "event_id", "fullurl")))
+    return (
+        firsts.groupBy("userid", "visit_no")
+        .agg(seq.alias("_seq"))
+        .select(
+            "userid",
+            "visit_no",
+            F.size("_seq").alias("pages"),
+            F.transform("_seq", lambda s: s["fullurl"]).alias("path"),
+        )
+    )

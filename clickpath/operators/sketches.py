@@ -20,8 +20,13 @@ from clickpath.operators.profiling import clicks_per_user, view_day
 from clickpath.runtime import cut_lineage
 
 
-def approx_distinct_users_per_page(log: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Estimated distinct users per URL (HyperLogLog++, relative std. error ``rsd``)."""
+def approx_distinct_users_per_page(log: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct users per URL (HyperLogLog++, relative std. error ``rsd``).
+
+    At 0.02 the per-URL buffer is about 3 KB, so a task aggregating millions
+    of URLs stays within memory (spilling if needed); 5% is 2.5 standard
+    errors and small counts are near exact.
+    """
     return (
         log.where(F.col("fullurl").isNotNull())
         .groupBy("fullurl")

@@ -72,3 +72,23 @@ def approx_heavy_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct visitors per viewing day."""
     return sketches.approx_daily_visitors(read_pageviews(spark, tables_dir))
+
+
+def visit_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each visit's distinct pages in the order first viewed within the visit."""
+    return sessions.visit_paths(read_pageviews(spark, tables_dir))
+
+
+VISIT_PATHS_SQL = f"""
+WITH src AS (SELECT * FROM pageviews WHERE fullurl IS NOT NULL), {_visits_sql('src')},
+firsts AS (SELECT userid, visit_no, fullurl, event_id, timestamp_format FROM (
+  SELECT *, row_number() OVER (PARTITION BY userid, visit_no, fullurl
+                               ORDER BY timestamp_format ASC NULLS FIRST, event_id ASC NULLS FIRST,
+                                        received_at ASC NULLS FIRST, pagetitle ASC NULLS FIRST,
+                                        realareacode ASC NULLS FIRST, useragent ASC NULLS FIRST,
+                                        referrer ASC NULLS FIRST) AS rn
+  FROM rows) WHERE rn = 1)
+SELECT userid, visit_no, count(*)::INTEGER AS pages,
+       list(fullurl ORDER BY timestamp_format ASC NULLS FIRST, event_id ASC NULLS FIRST, fullurl ASC) AS path
+FROM firsts GROUP BY userid, visit_no
+"""

@@ -211,3 +211,20 @@ RECOMMEND_FOR_VISITORS_SQL = f"""
 WITH {clean_log_sql('pageviews')}, {visitors_sql('s4')}
 SELECT userid, prediction, recommended FROM visitors
 """
+
+
+def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How widely the served recommendations reach: visitors served, share with a
+    non-empty list, distinct pages used and mean list length."""
+    return recommend.recommendation_coverage(recommend_for_visitors(spark, tables_dir))
+
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH {clean_log_sql('pageviews')}, {visitors_sql('s4')}
+SELECT count(*)::BIGINT AS visitors,
+       count(*) FILTER (WHERE len(recommended) > 0)::BIGINT AS with_recommendations,
+       (count(*) FILTER (WHERE len(recommended) > 0))::DOUBLE / nullif(count(*), 0)::DOUBLE AS share,
+       (SELECT count(DISTINCT x) FROM (SELECT unnest(recommended) AS x FROM visitors))::BIGINT AS distinct_pages,
+       avg(len(recommended))::DOUBLE AS mean_length
+FROM visitors
+"""
