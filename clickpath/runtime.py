@@ -10,6 +10,26 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Session settings the jobs are designed around on a large cluster. Adaptive
+# execution re-plans joins at run time (broadcasting a side whose measured
+# size is small, splitting skewed partitions of hot keys such as the crawler
+# cookie or the home page) and sizes shuffle partitions from their data.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Set :data:`CLUSTER_SETTINGS` (and ``overrides``) on a session."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.

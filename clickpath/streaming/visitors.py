@@ -9,12 +9,10 @@ far, whatever order their views arrived in.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators.cleaning import clean_clicks
+from clickpath.operators.cleaning import clean_clicks, first_visit_dedup
 from clickpath.operators.clustering import Centers
 from clickpath.operators.paths import encode_urls, user_paths
 from clickpath.operators.recommend import recommend_for_visitors
@@ -95,7 +93,8 @@ def stream_recommendations(
 ) -> DataFrame:
     """A visitor table (``out_dir/visitors``) of served recommendations kept current as views stream in.
 
-    Page popularity is global, so view counts per URL are kept per batch.
+    Page popularity is global, so view counts per URL are kept per batch;
+    the history keeps each (user, page)'s first view per batch.
     A batch touches the buckets of its own users and, when a URL becomes
     popular in it, the buckets of every earlier viewer of that URL; those
     buckets are cleaned and scored again with the updated popular pages.
@@ -121,9 +120,12 @@ def stream_recommendations(
         batch = batch.persist()
         counts = batch.where(F.col("fullurl").isNotNull()).groupBy("fullurl").agg(F.count(F.lit(1)).alias("n"))
         write_batch(counts, url_counts, batch_id)
-        rows = batch.where(F.col("userid").isNotNull()).select(
-            user_bucket(F.col("userid"), buckets).alias("bucket"), *LOG_COLUMNS
-        )
+        # Only each (user, page)'s first view of the batch is kept: cleaning
+        # keeps the earliest view per (user, page) anyway, popularity comes
+        # from the URL counts, and a heavy user's history stays bounded by
+        # the pages they saw rather than by their views.
+        firsts = first_visit_dedup(batch.where(F.col("userid").isNotNull()).select(*LOG_COLUMNS))
+        rows = firsts.select(user_bucket(F.col("userid"), buckets).alias("bucket"), *LOG_COLUMNS)
         write_batch(rows, history, batch_id, ["bucket"])
         crossed = newly_popular(batch_id)
         earlier = spark.read.parquet(history).join(crossed, "fullurl", "left_semi").select("bucket")
@@ -147,5 +149,3 @@ def stream_recommendations(
     run_to_completion(query)
     return read_result(spark, result, ["userid", "prediction", "recommended"])
 
-
-__all__: Sequence[str] = ["incremental_user_paths", "stream_recommendations", "user_bucket"]
