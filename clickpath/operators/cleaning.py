@@ -159,23 +159,50 @@ def clean_clicks(
     return cleaning_stages(log, page_threshold, user_threshold, popular).active_users
 
 
-def cleaning_funnel(
+def flagged_pairs(
     log: DataFrame, page_threshold: int = PAGE_THRESHOLD, user_threshold: int = USER_THRESHOLD
 ) -> DataFrame:
-    """Rows left after each cleaning stage, one row per stage.
-
-    The four counts are one query: later stages reuse the earlier stages'
-    shuffles instead of recomputing them.
+    """One row per (userid, fullurl) with its rows ``n`` and what cleaning does to it.
+
+    ``popular``: the URL has more than ``page_threshold`` rows; ``html``: it
+    ends with '.html'; ``active``: the pair survives all four cleaning rules
+    (popular, HTML, non-NULL user with more than ``user_threshold`` popular
+    HTML pairs). Cleaning keeps exactly one row per popular pair, so stage
+    counts follow from these flags without running the stages one by one.
+    The per-user window runs over pairs, at most one per distinct page.
     """
-    stages = cleaning_stages(log, page_threshold, user_threshold)
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("clicks")).select(F.lit(name).alias("stage"), "clicks")
-        for name, df in stages._asdict().items()
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    pairs = log.groupBy("userid", "fullurl").agg(F.count(F.lit(1)).alias("n"))
+    views = pairs.where(F.col("fullurl").isNotNull()).groupBy("fullurl").agg(F.sum("n").alias("_views"))
+    popular = views.where(F.col("_views") > page_threshold).select("fullurl", F.lit(True).alias("popular"))
+    flagged = pairs.join(popular, "fullurl", "left").select(
+        "userid",
+        "fullurl",
+        "n",
+        F.coalesce("popular", F.lit(False)).alias("popular"),
+        F.coalesce(F.col("fullurl").endswith(".html"), F.lit(False)).alias("html"),
+    )
+    kept = F.col("popular") & F.col("html")
+    per_user = F.sum(kept.cast("long")).over(Window.partitionBy("userid"))
+    return flagged.withColumn("active", kept & F.col("userid").isNotNull() & (per_user > user_threshold))
+
+
+def cleaning_funnel(
+    log: DataFrame, page_threshold: int = PAGE_THRESHOLD, user_threshold: int = USER_THRESHOLD
+) -> DataFrame:
+    """Rows left after each cleaning stage, one row per stage, from one pass over the log."""
+    pairs = flagged_pairs(log, page_threshold, user_threshold)
+    counts = pairs.agg(
+        F.coalesce(F.sum(F.when(F.col("popular"), F.col("n"))), F.lit(0)).alias("popular_pages"),
+        F.count_if("popular").alias("first_visit"),
+        F.count_if(F.col("popular") & F.col("html")).alias("html_only"),
+        F.count_if("active").alias("active_users"),
+    )
+    stages = ["popular_pages", "first_visit", "html_only", "active_users"]
+    return counts.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("clicks")) for s in stages])
+        )
+    )
 
 
 def segment_profile(
@@ -185,11 +212,22 @@ def segment_profile(
     page_threshold: int = PAGE_THRESHOLD,
     user_threshold: int = USER_THRESHOLD,
 ) -> DataFrame:
-    """Rows and distinct URLs of the segment, before and after cleaning it alone."""
-    from clickpath.operators.profiling import log_profile
-
-    segment = filter_segment(log, area, keyword)
-    cleaned = clean_clicks(segment, page_threshold, user_threshold)
-    before = log_profile(segment).select(F.lit("segment").alias("stage"), "clicks", "urls")
-    after = log_profile(cleaned).select(F.lit("cleaned").alias("stage"), "clicks", "urls")
-    return before.unionByName(after)
+    """Rows and distinct URLs (NULL counted once) of the segment, before and after cleaning it alone."""
+    pairs = flagged_pairs(filter_segment(log, area, keyword), page_threshold, user_threshold)
+    with_null = F.coalesce(F.max(F.col("fullurl").isNull().cast("long")), F.lit(0))
+    counts = pairs.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("seg_clicks"),
+        (F.count_distinct("fullurl") + with_null).alias("seg_urls"),
+        F.count_if("active").alias("clean_clicks"),
+        F.count_distinct(F.when(F.col("active"), F.col("fullurl"))).alias("clean_urls"),
+    )
+    return counts.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("segment").alias("stage"), F.col("seg_clicks").cast("long").alias("clicks"),
+                         F.col("seg_urls").cast("long").alias("urls")),
+                F.struct(F.lit("cleaned").alias("stage"), F.col("clean_clicks").cast("long").alias("clicks"),
+                         F.col("clean_urls").cast("long").alias("urls")),
+            )
+        )
+    )

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickpath.functions.columns import (
     distinct_difference,
@@ -40,10 +41,18 @@ def split_test_users(
     return eligible.select("userid", is_test_user(F.col("userid"), seed, weights).alias("is_test"))
 
 
-def test_cohort_clicks(cleaned: DataFrame, split: DataFrame) -> DataFrame:
-    """Every cleaned row of the test users."""
-    test_users = split.where("is_test").select("userid")
-    return cleaned.join(test_users, "userid", "left_semi").select(*cleaned.columns)
+def test_cohort_clicks(
+    cleaned: DataFrame, min_rows: int = TEST_MIN_ROWS, seed: int = SEED, weights: tuple[int, int] = (1, 2)
+) -> DataFrame:
+    """Every cleaned row of the test users (the eligible users that :func:`split_test_users` flags).
+
+    The hash test runs per row first; the row count comes from a window over
+    the user, which needs no second pass over the log: cleaned rows are
+    already partitioned by user and hold at most one row per page.
+    """
+    rows = cleaned.where(F.col("userid").isNotNull() & is_test_user(F.col("userid"), seed, weights))
+    n = F.count(F.lit(1)).over(Window.partitionBy("userid"))
+    return rows.withColumn("_n", n).where(F.col("_n") > min_rows).drop("_n")
 
 
 def build_test_set(
@@ -60,7 +69,7 @@ def build_test_set(
     ``interest`` is computed from the history, as it is what a live visitor
     would have shown.
     """
-    cohort = test_cohort_clicks(cleaned, split_test_users(cleaned, min_rows, seed, weights))
+    cohort = test_cohort_clicks(cleaned, min_rows, seed, weights)
     paths = user_paths(encode_urls(cohort, dictionary)).where(F.size("path") > 0)
     history = F.slice("path", 1, history_length)
     holdout = F.slice("path", history_length + 1, F.greatest(F.size("path") - history_length, F.lit(0)))

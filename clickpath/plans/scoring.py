@@ -38,8 +38,7 @@ SPLIT_TEST_USERS_SQL = f"WITH {clean_log_sql('pageviews')} {split_sql('s4')}"
 
 def test_cohort_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned views of the test users."""
-    cleaned = _cleaned(spark, tables_dir)
-    return recommend.test_cohort_clicks(cleaned, recommend.split_test_users(cleaned))
+    return recommend.test_cohort_clicks(_cleaned(spark, tables_dir))
 
 
 TEST_COHORT_CLICKS_SQL = f"""

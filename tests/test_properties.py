@@ -47,7 +47,9 @@ def test_history_and_holdout_rebuild_the_path(spark, log, tables_root):
     dictionary = read_url_ids(spark, os.path.join(tables_root, "sf0.01"))
     cleaned = cleaning.clean_clicks(log)
     test_set = recommend.build_test_set(cleaned, dictionary)
-    cohort = recommend.test_cohort_clicks(cleaned, recommend.split_test_users(cleaned))
+    cohort = recommend.test_cohort_clicks(cleaned)
+    flagged = recommend.split_test_users(cleaned).where("is_test").select("userid")
+    assert spark_rows(cohort.select("userid").distinct()) == spark_rows(flagged)
     full = paths.user_paths(paths.encode_urls(cohort, dictionary))
     joined = test_set.join(full, "userid")
     assert joined.count() == test_set.count() > 0
