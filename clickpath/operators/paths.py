@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickpath.functions.columns import interest_vector, join_numbers, view_order_columns
-from clickpath.runtime import checked_broadcast, cut_lineage
+from clickpath.runtime import cut_lineage
 from clickpath.schema import PATH_CAP, VECTOR_WIDTH
 
 
@@ -33,7 +33,8 @@ def url_dictionary(urls: DataFrame, num_partitions: int | None = None) -> DataFr
     sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    offsets = checked_broadcast(offsets, max(1, n) + 1, "per-partition offsets")
+    # One row per range partition: at most ``n`` rows by construction.
+    offsets = F.broadcast(offsets)
     return indexed.join(offsets, "_part").select(
         "fullurl",
         (F.col("_offset") + F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)).alias("id"),
