@@ -134,3 +134,30 @@ def predict(model: KMeansModel, features: DataFrame, vector: str = "interest") -
     """MLlib's own assignment, as an int ``prediction`` column."""
     out = model.transform(vectors(features, vector)).drop("features")
     return out.withColumn("prediction", F.col("prediction").cast("int"))
+
+
+def cluster_section_mix(kept: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Per cluster and site section: member views and their share of the cluster's views.
+
+    ``kept`` holds the members' featurized views (``userid``, ``fullurl``),
+    ``assigned`` one cluster per user. Views are aggregated per (user,
+    section) before the join, so the join carries one row per user and
+    section rather than per view.
+    """
+    from clickpath.functions.columns import url_section
+
+    per_user = kept.groupBy("userid", url_section(F.col("fullurl")).alias("section")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    mix = (
+        per_user.join(assigned.select("userid", "prediction"), "userid")
+        .groupBy("prediction", "section")
+        .agg(F.sum("n").alias("views"))
+    )
+    per_cluster = mix.groupBy("prediction").agg(F.sum("views").alias("_total"))
+    return mix.join(per_cluster, "prediction").select(
+        "prediction",
+        "section",
+        "views",
+        F.try_divide(F.col("views").cast("double"), F.col("_total").cast("double")).alias("share"),
+    )

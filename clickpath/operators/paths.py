@@ -84,6 +84,24 @@ def with_interest(paths: DataFrame, width: int = VECTOR_WIDTH, length_of: str =
     return paths.withColumn("interest", interest).withColumn("interest_text", join_numbers(F.col("interest")))
 
 
+def kept_views(cleaned: DataFrame, cap: int = PATH_CAP) -> DataFrame:
+    """Each user's first ``cap`` cleaned views, materialized in the shared checkpoint folder.
+
+    They feed both the dictionary and the encoding; materializing them once
+    keeps the cleaning shuffles from running twice.
+    """
+    from clickpath.operators.cleaning import first_n_clicks
+
+    return cut_lineage(first_n_clicks(cleaned, cap))
+
+
+def featurize_kept(kept: DataFrame, width: int = VECTOR_WIDTH) -> tuple[DataFrame, DataFrame]:
+    """(dictionary, features) of already cut views: a new dictionary, ordered paths, interest vectors."""
+    dictionary = url_dictionary(kept)
+    features = with_interest(user_paths(encode_urls(kept, dictionary)), width)
+    return dictionary, features.select("userid", "path", "interest", "interest_text")
+
+
 def featurize(
     cleaned: DataFrame, cap: int = PATH_CAP, width: int = VECTOR_WIDTH
 ) -> tuple[DataFrame, DataFrame]:
@@ -93,14 +111,7 @@ def featurize(
     a new dictionary, and each user gets an ordered path and an interest
     vector of ``width`` values.
     """
-    from clickpath.operators.cleaning import first_n_clicks
-
-    # The kept views feed both the dictionary and the encoding; materializing
-    # them once keeps the cleaning shuffles from running twice.
-    kept = cut_lineage(first_n_clicks(cleaned, cap))
-    dictionary = url_dictionary(kept)
-    features = with_interest(user_paths(encode_urls(kept, dictionary)), width)
-    return dictionary, features.select("userid", "path", "interest", "interest_text")
+    return featurize_kept(kept_views(cleaned, cap), width)
 
 
 def page_transitions(cleaned: DataFrame) -> DataFrame:

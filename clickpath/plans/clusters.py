@@ -136,3 +136,22 @@ PARSE_CENTER_LINES_SQL = center_lines_sql("center_lines")
 def read_written_center_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines written by :func:`write_center_lines`, parsed back."""
     return read_center_lines_text(spark, path)
+
+
+def cluster_section_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each site section in the featurized views of each saved cluster's members."""
+    kept = paths.kept_views(cleaning.clean_clicks(read_pageviews(spark, tables_dir)), 28)
+    centers = collect_centers(read_centers(spark, tables_dir))
+    assigned = clustering.assign_clusters(paths.featurize_kept(kept, 28)[1], centers)
+    return clustering.cluster_section_mix(kept, assigned)
+
+
+CLUSTER_SECTION_MIX_SQL = f"""
+WITH {_ASSIGNED_CTE},
+mix AS (SELECT a.prediction, regexp_extract(k.fullurl, '^[^/]*/[^/]*/[^/]*/([^/?#]*)', 1) AS section,
+               count(*)::BIGINT AS views
+        FROM kept k JOIN asg a ON k.userid = a.userid GROUP BY 1, 2)
+SELECT prediction, section, views,
+       views::DOUBLE / (sum(views) OVER (PARTITION BY prediction))::DOUBLE AS share
+FROM mix
+"""

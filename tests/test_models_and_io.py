@@ -163,3 +163,25 @@ def test_sql_functions_score_like_the_dataframe_api(spark):
     assert list(row.r) == [2, 1, 3, 3]
     assert list(row.h) == [3]
     assert row.n == 2
+
+
+def test_kmeans_fit_job_sizes_add_up(spark, tables_root, features):
+    out = training.kmeans_fit(spark, os.path.join(tables_root, "sf0.01")).collect()
+    assert 1 <= len(out) <= 10
+    assert sum(r.users for r in out) == features.count()
+    assert all(len(r.center) == 28 for r in out)
+
+
+def test_k_sweep_reports_each_k(spark, tables_root):
+    rows = training.choose_k_sweep(spark, os.path.join(tables_root, "sf0.001"), ks=range(2, 6)).collect()
+    assert [r.k for r in rows] == [2, 3, 4, 5]
+    assert all(1 <= r.clusters <= r.k and r.cost >= 0 for r in rows)
+    assert rows[-1].cost <= rows[0].cost
+
+
+def test_out_of_sample_evaluation_scores_both_settings(spark, tables_root):
+    rows = {r.setting: r for r in training.out_of_sample_evaluation(spark, os.path.join(tables_root, "sf0.01")).collect()}
+    assert set(rows) == {"out_of_sample", "in_sample"}
+    for r in rows.values():
+        assert 0 <= r.good <= r.allurl
+        assert r.precision_pct is None or 0 <= r.precision_pct <= 100
