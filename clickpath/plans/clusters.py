@@ -8,7 +8,7 @@ from clickpath.operators import cleaning, clustering, paths
 from clickpath.plans.cleaning import clean_log_sql
 from clickpath.plans.paths import features_sql
 from clickpath.runtime import fresh_dir
-from clickpath.sources.artifacts import read_center_lines_text, write_center_lines as write_lines
+from clickpath.sources.artifacts import write_center_lines as write_lines
 from clickpath.sources.tables import collect_centers, read_center_lines, read_centers, read_pageviews
 
 
@@ -133,11 +133,6 @@ FROM {table}"""
 PARSE_CENTER_LINES_SQL = center_lines_sql("center_lines")
 
 
-def read_written_center_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines written by :func:`write_center_lines`, parsed back."""
-    return read_center_lines_text(spark, path)
-
-
 def cluster_section_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each site section in the featurized views of each saved cluster's members."""
     kept = paths.kept_views(cleaning.clean_clicks(read_pageviews(spark, tables_dir)), 28)

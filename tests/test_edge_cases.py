@@ -175,3 +175,27 @@ def test_test_user_hash_matches_md5_rule(spark):
     got = {r.userid: r.t for r in df.select("userid", is_test_user(F.col("userid"), 100).alias("t")).collect()}
     want = {u: int(hashlib.md5(f"100:{u}".encode()).hexdigest()[:8], 16) % 3 < 1 for u in users}
     assert got == want
+
+
+def test_path_text_round_trip_skips_empty_tokens(spark):
+    from clickpath.functions.columns import join_numbers, split_numbers
+
+    df = spark.createDataFrame([([3, 1, 3],), ([],)], "path array<bigint>")
+    back = [list(r.p) for r in df.select(split_numbers(join_numbers(F.col("path"))).alias("p")).collect()]
+    assert back == [[3, 1, 3], []]
+
+
+def test_cluster_settings_apply(spark):
+    from clickpath.runtime import CLUSTER_SETTINGS, apply_cluster_settings
+
+    before = {k: spark.conf.get(k, None) for k in CLUSTER_SETTINGS}
+    apply_cluster_settings(spark, {"spark.sql.shuffle.partitions": "8"})
+    try:
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
