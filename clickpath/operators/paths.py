@@ -21,10 +21,15 @@ def url_dictionary(urls: DataFrame, num_partitions: int | None = None) -> DataFr
     step gathers the dictionary in one task or on the driver, and the ids do
     not depend on input order or partitioning.
     """
-    spark = urls.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = urls.select("fullurl").where(F.col("fullurl").isNotNull()).distinct()
-    ranged = cut_lineage(distinct.repartitionByRange(max(1, n), "fullurl").sortWithinPartitions("fullurl"))
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # from the data; it only merges neighbouring ranges, so order is kept.
+    ranged = (
+        distinct.repartitionByRange(num_partitions, "fullurl")
+        if num_partitions
+        else distinct.repartitionByRange("fullurl")
+    )
+    ranged = cut_lineage(ranged.sortWithinPartitions("fullurl"))
     indexed = ranged.select(
         "fullurl",
         F.spark_partition_id().alias("_part"),
@@ -33,7 +38,7 @@ def url_dictionary(urls: DataFrame, num_partitions: int | None = None) -> DataFr
     sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # One row per range partition: at most ``n`` rows by construction.
+    # One row per range partition: bounded by the partition count by construction.
     offsets = F.broadcast(offsets)
     return indexed.join(offsets, "_part").select(
         "fullurl",

@@ -25,7 +25,8 @@ def shuffled(log):
 def test_dictionary_ids_are_dense_and_partition_free(log, shuffled):
     a = paths.url_dictionary(log, num_partitions=3)
     b = paths.url_dictionary(shuffled, num_partitions=11)
-    assert spark_rows(a) == spark_rows(b)
+    c = paths.url_dictionary(shuffled)
+    assert spark_rows(a) == spark_rows(b) == spark_rows(c)
     n = a.count()
     stats = a.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first()
     assert tuple(stats) == (0, n - 1, n)
