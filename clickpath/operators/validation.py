@@ -18,6 +18,26 @@ class Validated(NamedTuple):
     quarantine: DataFrame
 
 
+def validated_rows(log: DataFrame) -> DataFrame:
+    """Good and bad rows in one pass, tagged with ``status`` ('valid' or 'quarantine') and ``reason``.
+
+    One aggregation over all columns collapses repeated good rows and counts
+    repeated bad rows, which are then emitted as often as they were read, so
+    a single scan and shuffle feed both outputs.
+    """
+    reason = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in KEY_COLUMNS])
+    counted = log.select(*LOG_COLUMNS, reason.alias("reason")).groupBy(*LOG_COLUMNS, "reason").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    copies = F.when(F.col("reason").isNull(), F.lit(1)).otherwise(F.col("_n").cast("int"))
+    return counted.select(
+        *LOG_COLUMNS,
+        "reason",
+        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
+        F.explode(F.array_repeat(F.lit(1), copies)).alias("_copy"),
+    ).drop("_copy")
+
+
 def validate_log(log: DataFrame) -> Validated:
     """Good rows once each, and every bad row as read with a ``reason``.
 

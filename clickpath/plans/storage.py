@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpath.operators.cleaning import filter_segment
-from clickpath.operators.validation import validate_log
+from clickpath.operators.validation import validated_rows
 from clickpath.runtime import fresh_dir
+from clickpath.schema import LOG_COLUMNS
 from clickpath.sources.export import append_rows, merge_into_export
 from clickpath.sources.tables import read_log, read_pageviews, table_path
 
@@ -14,15 +16,15 @@ from clickpath.sources.tables import read_log, read_pageviews, table_path
 def load_click_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The raw log read with its declared schema, keyed rows once each, written as a table.
 
-    Rows missing a user, URL or view time go to ``quarantine/`` with a
-    reason; the validated log goes to ``clicks/``; the validated rows are
-    returned.
+    Rows missing a user, URL or view time are kept, every copy as read,
+    under ``log/status=quarantine`` with a reason; the validated log is
+    ``log/status=valid``. One scan and one shuffle feed both. The validated
+    rows are returned.
     """
     root = out_dir or fresh_dir(spark, "load_click_log")
-    checked = validate_log(read_log(spark, table_path(tables_dir, "pageviews")))
-    checked.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    checked.good.write.mode("overwrite").parquet(f"{root}/clicks")
-    return spark.read.parquet(f"{root}/clicks")
+    rows = validated_rows(read_log(spark, table_path(tables_dir, "pageviews")))
+    rows.write.mode("overwrite").partitionBy("status").parquet(f"{root}/log")
+    return spark.read.parquet(f"{root}/log").where(F.col("status") == "valid").select(*LOG_COLUMNS)
 
 
 LOAD_CLICK_LOG_SQL = """

@@ -185,3 +185,18 @@ def test_out_of_sample_evaluation_scores_both_settings(spark, tables_root):
     for r in rows.values():
         assert 0 <= r.good <= r.allurl
         assert r.precision_pct is None or 0 <= r.precision_pct <= 100
+
+
+def test_one_pass_validation_matches_two_outputs(spark):
+    rows = _log(spark, [
+        _row(1, "u", "/a.html", 1, 1),
+        _row(1, "u", "/a.html", 1, 1),
+        _row(3, None, None, 1, 1),
+        _row(3, None, None, 1, 1),
+        _row(4, "u", None, 1, 1),
+    ])
+    tagged = validation.validated_rows(rows)
+    good = sorted(r.event_id for r in tagged.where("status = 'valid'").collect())
+    bad = sorted((r.event_id, r.reason) for r in tagged.where("status = 'quarantine'").collect())
+    assert good == [1]
+    assert bad == [(3, "userid is null"), (3, "userid is null"), (4, "fullurl is null")]
