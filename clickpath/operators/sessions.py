@@ -47,6 +47,9 @@ def visit_numbers(rows: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
             "_bucket",
             F.floor(_micros_between(_epoch(), F.col("timestamp_format")) / F.lit(int(bucket_seconds) * 1_000_000)),
         )
+        # Never NULL here; stating it keeps both uses of the marked instants
+        # identical, so the summary join reuses their shuffle.
+        .where(F.col("_bucket").isNotNull())
     )
     in_bucket = Window.partitionBy("userid", "_bucket").orderBy("timestamp_format")
     prev = F.lag("timestamp_format").over(in_bucket)
@@ -82,10 +85,15 @@ def visit_numbers(rows: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
     )
 
 
-def with_visits(rows: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """``rows`` (non-NULL user and time) with the visit number of each view."""
-    visits = visit_numbers(rows, gap_seconds)
-    kept = rows.where(F.col("userid").isNotNull() & F.col("timestamp_format").isNotNull())
+def with_visits(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """The distinct rows of ``log`` (non-NULL user and time) with the visit number of each view.
+
+    Visits depend only on the distinct (user, time) instants, which are taken
+    from two columns of the log; the full rows are deduplicated once and
+    joined to them.
+    """
+    visits = visit_numbers(log, gap_seconds)
+    kept = log.where(F.col("userid").isNotNull() & F.col("timestamp_format").isNotNull()).distinct()
     return kept.join(visits, ["userid", "timestamp_format"])
 
 
@@ -94,7 +102,7 @@ def sessionize_clicks(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
     Identical repeated rows count once.
     """
-    rows = with_visits(log.distinct(), gap_seconds)
+    rows = with_visits(log, gap_seconds)
     return rows.groupBy("userid", "visit_no").agg(
         F.min("timestamp_format").alias("start"),
         F.max("timestamp_format").alias("finish"),
@@ -105,7 +113,7 @@ def sessionize_clicks(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 def visit_dedup(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """The first view of each page within each visit (views without a URL are left out)."""
-    rows = with_visits(log.where(F.col("fullurl").isNotNull()).distinct(), gap_seconds)
+    rows = with_visits(log.where(F.col("fullurl").isNotNull()), gap_seconds)
     first = rows.groupBy("userid", "visit_no", "fullurl").agg(earliest_row(log.columns, VIEW_ORDER).alias("f"))
     return first.select(
         "userid", "visit_no", "fullurl", F.col("f.event_id").alias("event_id"),
