@@ -1,9 +1,9 @@
 """Streaming traffic counts: page views per viewing hour and distinct users per viewing day.
 
-Both keep a compact history of pre-aggregated rows, partitioned by the
-hour or day they belong to, and after each micro-batch recompute only the
-hours or days the batch touched. Late rows therefore update the right hour
-or day whenever they arrive, and distinct counts stay exact.
+Both keep a compacted state per viewing day (pre-aggregated rows), merge
+each micro-batch into the days it touches and recompute only those days.
+Late rows therefore update the right hour or day whenever they arrive, and
+distinct counts stay exact.
 """
 
 from __future__ import annotations
@@ -11,14 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.streaming.common import (
-    log_stream,
-    read_result,
-    refresh_partitions,
-    run_to_completion,
-    touched_values,
-    write_batch,
-)
+from clickpath.streaming.common import BucketState, log_stream, run_to_completion, touched_values
 
 def _epoch() -> F.Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -28,9 +21,15 @@ def _hour_start(ts: F.Column) -> F.Column:
     return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", _epoch(), ts), _epoch())
 
 
-def hourly_counts(history: DataFrame) -> DataFrame:
+HOURLY_STATE = "bucket int, window_start timestamp_ntz, userid string, counted boolean, n bigint"
+HOURLY_RESULT = "bucket int, window_start timestamp_ntz, views bigint, users bigint, dropped bigint"
+DAILY_STATE = "bucket int, day date, userid string"
+DAILY_RESULT = "bucket int, day date, users bigint"
+
+
+def hourly_counts(state: DataFrame) -> DataFrame:
     """Per hour: counted views, distinct users among them, and rows dropped as too late."""
-    return history.groupBy("day_key", "window_start").agg(
+    return state.groupBy("bucket", "window_start").agg(
         F.coalesce(F.sum(F.when(F.col("counted"), F.col("n"))), F.lit(0)).cast("long").alias("views"),
         F.count_distinct(F.when(F.col("counted"), F.col("userid"))).alias("users"),
         F.coalesce(F.sum(F.when(~F.col("counted"), F.col("n"))), F.lit(0)).cast("long").alias("dropped"),
@@ -46,27 +45,39 @@ def stream_page_views_hourly(
 ) -> DataFrame:
     """Views per viewing hour; a row counts only if received before the hour's end plus the lateness.
 
-    Rows received later are counted as ``dropped`` in their hour. The result
-    table ``out_dir/hourly`` holds one row per hour; its partitions are days,
-    and a day's hours are rewritten whenever a batch brings rows for it.
+    Rows received later are counted as ``dropped`` in their hour. The state,
+    kept per viewing day, is one row per (hour, user, counted) with its row
+    count; a batch merges its rows into the days it touches and rewrites
+    those days' hourly rows, so an hour's row is replaced whenever rows for
+    it arrive.
     """
-    history = f"{out_dir}/history"
-    result = f"{out_dir}/hourly"
+    state = BucketState(spark, f"{out_dir}/state", HOURLY_STATE)
+    result = BucketState(spark, f"{out_dir}/hourly", HOURLY_RESULT)
     rows = log_stream(spark, source_dir, max_files_per_trigger).where(F.col("timestamp_format").isNotNull())
     start = _hour_start(F.col("timestamp_format"))
     limit = F.timestamp_add("HOUR", F.lit(1 + allowed_lateness_hours), start)
     tagged = rows.select(
-        F.floor(F.timestamp_diff("HOUR", _epoch(), F.col("timestamp_format")) / 24).cast("int").alias("day_key"),
+        F.floor(F.timestamp_diff("HOUR", _epoch(), F.col("timestamp_format")) / 24).cast("int").alias("bucket"),
         start.alias("window_start"),
         "userid",
         (F.col("received_at") < limit).alias("counted"),
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        compact = batch.groupBy("day_key", "window_start", "userid", "counted").agg(F.count(F.lit(1)).alias("n"))
+        compact = batch.groupBy("bucket", "window_start", "userid", "counted").agg(F.count(F.lit(1)).alias("n"))
         compact = compact.persist()
-        write_batch(compact, history, batch_id, ["day_key"])
-        refresh_partitions(spark, history, result, "day_key", touched_values(compact, "day_key"), hourly_counts)
+        touched = touched_values(compact, "bucket")
+        if touched:
+            merged = (
+                state.read(touched, before=batch_id)
+                .unionByName(compact)
+                .groupBy("bucket", "window_start", "userid", "counted")
+                .agg(F.sum("n").alias("n"))
+                .persist()
+            )
+            state.write(merged, batch_id, touched)
+            result.write(hourly_counts(merged), batch_id, touched)
+            merged.unpersist()
         compact.unpersist()
 
     query = (
@@ -76,30 +87,35 @@ def stream_page_views_hourly(
         .start()
     )
     run_to_completion(query)
-    return read_result(spark, result, ["window_start", "views", "users", "dropped"])
-
-
-def daily_users(history: DataFrame) -> DataFrame:
-    return history.groupBy("day_key", "day").agg(F.count_distinct("userid").alias("users"))
+    return result.read().select("window_start", "views", "users", "dropped")
 
 
 def stream_daily_active_users(
     spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Exact distinct users per viewing day, updated when late rows for a day arrive."""
-    history = f"{out_dir}/history"
-    result = f"{out_dir}/daily"
+    """Exact distinct users per viewing day, updated when late rows for a day arrive.
+
+    The state is the distinct (day, user) pairs, kept per day; a batch merges
+    its pairs into the days it touches and recounts only those days.
+    """
+    state = BucketState(spark, f"{out_dir}/state", DAILY_STATE)
+    result = BucketState(spark, f"{out_dir}/daily", DAILY_RESULT)
     rows = log_stream(spark, source_dir, max_files_per_trigger).where(
         F.col("timestamp_format").isNotNull() & F.col("userid").isNotNull()
     )
     day = F.to_date("timestamp_format")
-    pairs = rows.select(F.datediff(day, F.lit("1970-01-01").cast("date")).alias("day_key"), day.alias("day"), "userid")
+    pairs = rows.select(F.datediff(day, F.lit("1970-01-01").cast("date")).alias("bucket"), day.alias("day"), "userid")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.distinct().persist()
-        write_batch(distinct, history, batch_id, ["day_key"])
-        refresh_partitions(spark, history, result, "day_key", touched_values(distinct, "day_key"), daily_users)
-        distinct.unpersist()
+        fresh = batch.distinct().persist()
+        touched = touched_values(fresh, "bucket")
+        if touched:
+            merged = state.read(touched, before=batch_id).unionByName(fresh).distinct().persist()
+            state.write(merged, batch_id, touched)
+            counts = merged.groupBy("bucket", "day").agg(F.count(F.lit(1)).alias("users"))
+            result.write(counts, batch_id, touched)
+            merged.unpersist()
+        fresh.unpersist()
 
     query = (
         pairs.writeStream.foreachBatch(per_batch)
@@ -108,4 +124,4 @@ def stream_daily_active_users(
         .start()
     )
     run_to_completion(query)
-    return read_result(spark, result, ["day", "users"])
+    return result.read().select("day", "users")

@@ -6,12 +6,15 @@ Exactly-once output across stops and restarts comes from two rules:
   reuses on restart;
 * every micro-batch writes only partitions tagged with its batch id, with
   dynamic partition overwrite, so a batch replayed after a failure replaces
-  its own earlier output instead of adding to it.
+  its own earlier output instead of adding to it;
+* jobs that keep state between batches keep it compacted per bucket
+  (:class:`BucketState`) and read only the newest version of the buckets a
+  batch touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,36 +67,65 @@ def touched_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in values]
 
 
-def refresh_partitions(
-    spark: SparkSession,
-    history_path: str,
-    result_path: str,
-    column: str,
-    values: list,
-    compute: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Recompute the result partitions ``column IN values`` from the history and overwrite them.
+def read_result(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The rows of a table written batch by batch with :func:`write_batch`."""
+    return spark.read.parquet(path).select(*columns)
 
-    Only the touched partitions of the history are read (partition pruning)
-    and only those of the result are replaced.
-    """
-    if not values:
-        return
-    history = spark.read.parquet(history_path).where(F.col(column).isin(values))
-    out = compute(history)
-    # One all-NULL marker row per touched partition makes the overwrite
-    # replace partitions whose recomputed content is empty; readers skip it.
-    key_type = out.schema[column].dataType
-    markers = spark.createDataFrame([(v,) for v in values], f"{column} {key_type.simpleString()}")
-    out = out.unionByName(markers, allowMissingColumns=True).hint("rebalance", column)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(
-        result_path
-    )
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-def read_result(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The current rows of a result table written by :func:`refresh_partitions` or :func:`write_batch`.
 
-    The first column is the table's key; partition marker rows (NULL key) are skipped.
+class BucketState:
+    """Compacted per-bucket state of a streaming job, versioned by batch id.
+
+    ``data/bucket=<b>/version=<batch>`` holds a bucket's state as of a batch;
+    ``manifest/batch_id=<batch>`` lists the buckets that batch wrote. Readers
+    take, per bucket, the newest version below a batch id, so a batch reads
+    only the current state of the buckets it touches - never the whole
+    history - and a replayed batch rewrites exactly its own version.
     """
-    return spark.read.parquet(path).where(F.col(columns[0]).isNotNull()).select(*columns)
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.data = f"{path}/data"
+        self.manifest = f"{path}/manifest"
+        self.schema = schema
+
+    def _versions(self, before: int | None) -> dict[int, int]:
+        """Newest version per bucket (one row per bucket, collected)."""
+        if not _exists(self.spark, self.manifest):
+            return {}
+        m = self.spark.read.parquet(self.manifest)
+        if before is not None:
+            m = m.where(F.col("batch_id") < before)
+        rows = m.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect()
+        return {int(r.bucket): int(r.v) for r in rows}
+
+    def read(self, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
+        versions = self._versions(before)
+        if buckets is not None:
+            versions = {b: v for b, v in versions.items() if b in set(buckets)}
+        empty = self.spark.createDataFrame([], self.schema)
+        if not versions:
+            return empty
+        cond = F.lit(False)
+        for b, v in versions.items():
+            cond = cond | ((F.col("bucket") == b) & (F.col("version") == v))
+        rows = self.spark.read.schema(f"{self.schema}, version int").parquet(self.data).where(cond)
+        return rows.select(*empty.columns)
+
+    def write(self, rows: DataFrame, batch_id: int, buckets: list[int]) -> None:
+        """Write the new state of ``buckets`` as version ``batch_id``, then record it."""
+        (
+            rows.withColumn("version", F.lit(int(batch_id)))
+            .hint("rebalance", "bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "version")
+            .parquet(self.data)
+        )
+        listed = self.spark.createDataFrame([(int(b),) for b in buckets], "bucket int")
+        write_batch(listed.coalesce(1), self.manifest, batch_id)

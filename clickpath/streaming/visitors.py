@@ -1,10 +1,12 @@
 """Streaming per-visitor tables: page paths and served recommendations, upserted per user bucket.
 
-Users are spread over ``buckets`` hash buckets. Each micro-batch appends its
-rows to a history partitioned by bucket and then recomputes the buckets of
-the users it touched, replacing those buckets of the result table. A user's
-row therefore always equals the batch computation over all of their rows so
-far, whatever order their views arrived in.
+Users are spread over ``buckets`` hash buckets. Each job keeps a compacted
+state per bucket (each user's first view of each page), versioned by batch
+id; a micro-batch merges its rows into the state of the buckets it touches
+and writes those buckets' new results as a new version. A user's row
+therefore always equals the batch computation over all of their rows so
+far, whatever order their views arrived in, and a replayed batch rewrites
+exactly its own version.
 """
 
 from __future__ import annotations
@@ -18,9 +20,8 @@ from clickpath.operators.paths import encode_urls, user_paths
 from clickpath.operators.recommend import recommend_for_visitors
 from clickpath.schema import LOG_COLUMNS, PAGE_THRESHOLD
 from clickpath.streaming.common import (
+    BucketState,
     log_stream,
-    read_result,
-    refresh_partitions,
     run_to_completion,
     touched_values,
     write_batch,
@@ -31,6 +32,29 @@ def user_bucket(userid: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(userid), F.lit(int(buckets))).cast("int")
 
 
+PATH_STATE = "bucket int, userid string, id bigint, timestamp_format timestamp_ntz, event_id bigint"
+PATH_RESULT = "bucket int, userid string, path array<bigint>, path_text string"
+VIEW_STATE = (
+    "bucket int, event_id bigint, userid string, pagetitle string, fullurl string, "
+    "timestamp_format timestamp_ntz, realareacode string, useragent string, referrer string, "
+    "received_at timestamp_ntz"
+)
+VISITOR_RESULT = "bucket int, userid string, prediction int, recommended array<bigint>"
+
+
+def _first_views(rows: DataFrame) -> DataFrame:
+    """Each (bucket, user, page)'s first view by (time, event id)."""
+    return (
+        rows.groupBy("bucket", "userid", "id")
+        .agg(F.min(F.struct("timestamp_format", "event_id")).alias("at"))
+        .select(
+            "bucket", "userid", "id",
+            F.col("at.timestamp_format").alias("timestamp_format"),
+            F.col("at.event_id").alias("event_id"),
+        )
+    )
+
+
 def incremental_user_paths(
     spark: SparkSession,
     source_dir: str,
@@ -41,34 +65,27 @@ def incremental_user_paths(
 ) -> DataFrame:
     """A table of user paths (``out_dir/paths``) kept current as views stream in.
 
-    Each batch stores every (user, page)'s first view in the batch; a user's
-    path is rebuilt from those first views, so a late view that belongs
-    before earlier-received ones lands in its place.
+    The state is each (user, page)'s first view, compacted per user bucket.
+    A batch merges its own first views into the state of the buckets it
+    touches and rebuilds those buckets' paths, so a late view that belongs
+    before earlier-received ones lands in its place, and the work per batch
+    is bounded by the state of the touched buckets, not by the history.
     """
-    history = f"{out_dir}/history"
-    result = f"{out_dir}/paths"
+    state = BucketState(spark, f"{out_dir}/state", PATH_STATE)
+    paths = BucketState(spark, f"{out_dir}/paths", PATH_RESULT)
     stream = log_stream(spark, source_dir, max_files_per_trigger).where(F.col("userid").isNotNull())
 
-    def rebuild(rows: DataFrame) -> DataFrame:
-        return user_paths(rows).withColumn("bucket", user_bucket(F.col("userid"), buckets))
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        first = (
-            encode_urls(batch, dictionary)
-            .groupBy("userid", "id")
-            .agg(F.min(F.struct("timestamp_format", "event_id")).alias("at"))
-            .select(
-                user_bucket(F.col("userid"), buckets).alias("bucket"),
-                "userid",
-                "id",
-                F.col("at.timestamp_format").alias("timestamp_format"),
-                F.col("at.event_id").alias("event_id"),
-            )
-            .persist()
-        )
-        write_batch(first, history, batch_id, ["bucket"])
-        refresh_partitions(spark, history, result, "bucket", touched_values(first, "bucket"), rebuild)
-        first.unpersist()
+        encoded = encode_urls(batch, dictionary).withColumn("bucket", user_bucket(F.col("userid"), buckets))
+        fresh = _first_views(encoded).persist()
+        touched = touched_values(fresh, "bucket")
+        if touched:
+            merged = _first_views(state.read(touched, before=batch_id).unionByName(fresh)).persist()
+            state.write(merged, batch_id, touched)
+            rebuilt = user_paths(merged).withColumn("bucket", user_bucket(F.col("userid"), buckets))
+            paths.write(rebuilt.select("bucket", "userid", "path", "path_text"), batch_id, touched)
+            merged.unpersist()
+        fresh.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(per_batch)
@@ -77,7 +94,7 @@ def incremental_user_paths(
         .start()
     )
     run_to_completion(query)
-    return read_result(spark, result, ["userid", "path", "path_text"])
+    return paths.read().select("userid", "path", "path_text")
 
 
 def stream_recommendations(
@@ -93,51 +110,55 @@ def stream_recommendations(
 ) -> DataFrame:
     """A visitor table (``out_dir/visitors``) of served recommendations kept current as views stream in.
 
-    Page popularity is global, so view counts per URL are kept per batch;
-    the history keeps each (user, page)'s first view per batch.
+    The state is each (user, page)'s first view (the row cleaning keeps),
+    compacted per user bucket. Page popularity is global, so view counts per
+    URL are kept per batch, together with the buckets each URL was seen in.
     A batch touches the buckets of its own users and, when a URL becomes
-    popular in it, the buckets of every earlier viewer of that URL; those
-    buckets are cleaned and scored again with the updated popular pages.
+    popular in it, the buckets of that URL's earlier viewers; those buckets
+    are cleaned and scored again with the updated popular pages.
     """
-    history = f"{out_dir}/history"
     url_counts = f"{out_dir}/url_counts"
-    result = f"{out_dir}/visitors"
+    url_buckets = f"{out_dir}/url_buckets"
+    state = BucketState(spark, f"{out_dir}/state", VIEW_STATE)
+    visitors = BucketState(spark, f"{out_dir}/visitors", VISITOR_RESULT)
     stream = log_stream(spark, source_dir, max_files_per_trigger)
 
-    def popular_after(batch_id: int) -> DataFrame:
-        counts = spark.read.parquet(url_counts).where(F.col("batch_id") <= batch_id)
-        return counts.groupBy("fullurl").agg(F.sum("n").alias("n")).where(F.col("n") > page_threshold).select("fullurl")
-
-    def newly_popular(batch_id: int) -> DataFrame:
-        counts = spark.read.parquet(url_counts).where(F.col("batch_id") <= batch_id)
-        totals = counts.groupBy("fullurl").agg(
-            F.sum("n").alias("after"),
-            F.sum(F.when(F.col("batch_id") < batch_id, F.col("n")).otherwise(0)).alias("before"),
-        )
-        return totals.where((F.col("before") <= page_threshold) & (F.col("after") > page_threshold)).select("fullurl")
+    def counts_upto(batch_id: int) -> DataFrame:
+        return spark.read.parquet(url_counts).where(F.col("batch_id") <= batch_id)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         counts = batch.where(F.col("fullurl").isNotNull()).groupBy("fullurl").agg(F.count(F.lit(1)).alias("n"))
         write_batch(counts, url_counts, batch_id)
-        # Only each (user, page)'s first view of the batch is kept: cleaning
-        # keeps the earliest view per (user, page) anyway, popularity comes
-        # from the URL counts, and a heavy user's history stays bounded by
-        # the pages they saw rather than by their views.
-        firsts = first_visit_dedup(batch.where(F.col("userid").isNotNull()).select(*LOG_COLUMNS))
-        rows = firsts.select(user_bucket(F.col("userid"), buckets).alias("bucket"), *LOG_COLUMNS)
-        write_batch(rows, history, batch_id, ["bucket"])
-        crossed = newly_popular(batch_id)
-        earlier = spark.read.parquet(history).join(crossed, "fullurl", "left_semi").select("bucket")
-        touched = touched_values(rows.select("bucket").unionByName(earlier), "bucket")
-        popular = popular_after(batch_id)
-
-        def rescore(part: DataFrame) -> DataFrame:
-            cleaned = clean_clicks(part.select(*LOG_COLUMNS), page_threshold, popular=popular)
+        # Cleaning keeps only each (user, page)'s earliest view, so the state
+        # keeps just that, bounded by the pages a user saw.
+        fresh = first_visit_dedup(batch.where(F.col("userid").isNotNull()).select(*LOG_COLUMNS)).withColumn(
+            "bucket", user_bucket(F.col("userid"), buckets)
+        ).persist()
+        write_batch(fresh.select("fullurl", "bucket").distinct(), url_buckets, batch_id)
+        totals = counts_upto(batch_id).groupBy("fullurl").agg(
+            F.sum("n").alias("after"),
+            F.sum(F.when(F.col("batch_id") < batch_id, F.col("n")).otherwise(0)).alias("before"),
+        )
+        popular = totals.where(F.col("after") > page_threshold).select("fullurl")
+        crossed = totals.where((F.col("before") <= page_threshold) & (F.col("after") > page_threshold))
+        earlier = (
+            spark.read.parquet(url_buckets)
+            .where(F.col("batch_id") < batch_id)
+            .join(crossed.select("fullurl"), "fullurl", "left_semi")
+            .select("bucket")
+        )
+        touched = touched_values(fresh.select("bucket").unionByName(earlier), "bucket")
+        if touched:
+            previous = state.read(touched, before=batch_id)
+            merged = first_visit_dedup(previous.unionByName(fresh.select(*previous.columns))).persist()
+            state.write(merged, batch_id, touched)
+            cleaned = clean_clicks(merged.select(*LOG_COLUMNS), page_threshold, popular=popular)
             recs = recommend_for_visitors(cleaned, dictionary, centers, routes)
-            return recs.withColumn("bucket", user_bucket(F.col("userid"), buckets))
-
-        refresh_partitions(spark, history, result, "bucket", touched, rescore)
+            out = recs.select(user_bucket(F.col("userid"), buckets).alias("bucket"), "userid", "prediction", "recommended")
+            visitors.write(out, batch_id, touched)
+            merged.unpersist()
+        fresh.unpersist()
         batch.unpersist()
 
     query = (
@@ -147,5 +168,4 @@ def stream_recommendations(
         .start()
     )
     run_to_completion(query)
-    return read_result(spark, result, ["userid", "prediction", "recommended"])
-
+    return visitors.read().select("userid", "prediction", "recommended")
