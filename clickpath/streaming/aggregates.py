@@ -42,14 +42,15 @@ def stream_page_views_hourly(
     out_dir: str,
     allowed_lateness_hours: int = 1,
     max_files_per_trigger: int | None = None,
+    days_per_bucket: int = 7,
 ) -> DataFrame:
     """Views per viewing hour; a row counts only if received before the hour's end plus the lateness.
 
     Rows received later are counted as ``dropped`` in their hour. The state,
-    kept per viewing day, is one row per (hour, user, counted) with its row
-    count; a batch merges its rows into the days it touches and rewrites
-    those days' hourly rows, so an hour's row is replaced whenever rows for
-    it arrive.
+    kept per span of ``days_per_bucket`` viewing days, is one row per (hour,
+    user, counted) with its row count; a batch merges its rows into the spans
+    it touches and rewrites their hourly rows, so an hour's row is replaced
+    whenever rows for it arrive.
     """
     state = BucketState(spark, f"{out_dir}/state", HOURLY_STATE)
     result = BucketState(spark, f"{out_dir}/hourly", HOURLY_RESULT)
@@ -57,7 +58,9 @@ def stream_page_views_hourly(
     start = _hour_start(F.col("timestamp_format"))
     limit = F.timestamp_add("HOUR", F.lit(1 + allowed_lateness_hours), start)
     tagged = rows.select(
-        F.floor(F.timestamp_diff("HOUR", _epoch(), F.col("timestamp_format")) / 24).cast("int").alias("bucket"),
+        F.floor(F.timestamp_diff("HOUR", _epoch(), F.col("timestamp_format")) / (24 * days_per_bucket))
+        .cast("int")
+        .alias("bucket"),
         start.alias("window_start"),
         "userid",
         (F.col("received_at") < limit).alias("counted"),
@@ -91,12 +94,17 @@ def stream_page_views_hourly(
 
 
 def stream_daily_active_users(
-    spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    days_per_bucket: int = 7,
 ) -> DataFrame:
     """Exact distinct users per viewing day, updated when late rows for a day arrive.
 
-    The state is the distinct (day, user) pairs, kept per day; a batch merges
-    its pairs into the days it touches and recounts only those days.
+    The state is the distinct (day, user) pairs, kept per span of
+    ``days_per_bucket`` days; a batch merges its pairs into the spans it
+    touches and recounts only their days.
     """
     state = BucketState(spark, f"{out_dir}/state", DAILY_STATE)
     result = BucketState(spark, f"{out_dir}/daily", DAILY_RESULT)
@@ -104,7 +112,8 @@ def stream_daily_active_users(
         F.col("timestamp_format").isNotNull() & F.col("userid").isNotNull()
     )
     day = F.to_date("timestamp_format")
-    pairs = rows.select(F.datediff(day, F.lit("1970-01-01").cast("date")).alias("bucket"), day.alias("day"), "userid")
+    span = F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / days_per_bucket).cast("int")
+    pairs = rows.select(span.alias("bucket"), day.alias("day"), "userid")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct().persist()
