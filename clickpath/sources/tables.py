@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpath.functions.columns import parse_center_line
-from clickpath.runtime import bounded_rows
 from clickpath.schema import LOG_COLUMNS, LOG_SCHEMA
 
 # The most centroids a model may have for them to be inlined into every task.
@@ -80,8 +79,9 @@ def read_centers(spark: SparkSession, tables_dir: str, name: str = "kmeans_cente
 
 def collect_centers(centers: DataFrame) -> list[tuple[int, list[float]]]:
     """The centroids of a saved model on the driver, after checking their number."""
-    bounded_rows(centers, MAX_CENTERS, "centroid table")
-    rows = centers.select("cluster", "center").collect()
+    rows = centers.select("cluster", "center").limit(MAX_CENTERS + 1).collect()
+    if len(rows) > MAX_CENTERS:
+        raise ValueError(f"centroid table has more than {MAX_CENTERS} rows; refusing to inline it")
     out = [(int(r["cluster"]), [float(x) for x in r["center"]]) for r in rows]
     widths = {len(c) for _, c in out}
     if len(widths) > 1:
