@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickpath.functions.columns import interest_vector, join_numbers, view_order_columns
-from clickpath.runtime import cut_lineage
+from clickpath.runtime import cut_lineage, work_table
 from clickpath.schema import PATH_CAP, VECTOR_WIDTH
 
 
@@ -90,14 +90,14 @@ def with_interest(paths: DataFrame, width: int = VECTOR_WIDTH, length_of: str =
 
 
 def kept_views(cleaned: DataFrame, cap: int = PATH_CAP) -> DataFrame:
-    """Each user's first ``cap`` cleaned views, materialized in the shared checkpoint folder.
+    """Each user's first ``cap`` cleaned views, written once as a work table in the shared folder.
 
     They feed both the dictionary and the encoding; materializing them once
     keeps the cleaning shuffles from running twice.
     """
     from clickpath.operators.cleaning import first_n_clicks
 
-    return cut_lineage(first_n_clicks(cleaned, cap))
+    return work_table(first_n_clicks(cleaned, cap), "kept_views")
 
 
 def featurize_kept(kept: DataFrame, width: int = VECTOR_WIDTH) -> tuple[DataFrame, DataFrame]:

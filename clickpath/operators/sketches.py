@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.operators.profiling import clicks_per_user, view_day
-from clickpath.runtime import cut_lineage
+from clickpath.runtime import work_table
 
 
 def approx_distinct_users_per_page(log: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -99,7 +99,7 @@ def approx_heavy_pages(log: DataFrame, share: float = 0.01, capacity: int = 2000
     summaries = log.select("fullurl").mapInPandas(_misra_gries(capacity), "fullurl string, n long")
     # Materialized so that the total and the listing read the merged
     # summaries (at most ``capacity`` rows per task), not the log, again.
-    merged = cut_lineage(summaries.groupBy("fullurl").agg(F.sum("n").alias("n")))
+    merged = work_table(summaries.groupBy("fullurl").agg(F.sum("n").alias("n")), "heavy_page_summaries")
     total = merged.where(F.col("fullurl").isNull()).agg(F.sum("n")).scalar()
     return merged.where(
         F.col("fullurl").isNotNull() & (F.col("n") >= F.lit(0.75 * share) * total)

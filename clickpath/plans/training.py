@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickpath.operators import clustering, recommend
 from clickpath.operators.cleaning import clean_clicks
 from clickpath.operators.paths import featurize
-from clickpath.runtime import cut_lineage, fresh_dir
+from clickpath.runtime import fresh_dir, work_table
 from clickpath.schema import FULL_LOG_CAP, K, PATH_CAP, SEED, VECTOR_WIDTH
 from clickpath.sources.artifacts import (
     load_model,
@@ -40,11 +40,11 @@ def train(
 ) -> TrainedModel:
     """Featurize cleaned views, fit k-means and derive each cluster's path.
 
-    The features are checkpointed once: the fit iterates over them and the
-    cluster paths read them again.
+    The features are written once as a work table: the fit iterates over
+    them and the cluster paths read them again.
     """
     dictionary, features = featurize(cleaned, cap, width)
-    features = cut_lineage(features)
+    features = work_table(features, "features")
     model = clustering.fit_kmeans(features, k, seed)
     assigned = clustering.predict(model, features)
     return TrainedModel(dictionary, features, model, assigned, clustering.routes_of(assigned))
@@ -91,7 +91,7 @@ def train_full_log_model(spark: SparkSession, tables_dir: str, out_dir: str | No
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means (k 10, seed 100) on the cleaned log's width-28 interest vectors: one row per centroid."""
     _, features = featurize(clean_clicks(read_pageviews(spark, tables_dir)), PATH_CAP, VECTOR_WIDTH)
-    features = cut_lineage(features)
+    features = work_table(features, "features")
     model = clustering.fit_kmeans(features, K, SEED)
     sizes = model.summary.clusterSizes
     rows = [(i, int(sizes[i]), c) for i, c in clustering.model_centers(model)]
@@ -101,7 +101,7 @@ def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit, save (replacing a saved model), reload, and predict with both models."""
     _, features = featurize(clean_clicks(read_pageviews(spark, tables_dir)), PATH_CAP, VECTOR_WIDTH)
-    features = cut_lineage(features)
+    features = work_table(features, "features")
     model = clustering.fit_kmeans(features, K, SEED)
     path = f"{out_dir or fresh_dir(spark, 'model_roundtrip')}/model"
     save_model(model, path)
@@ -121,7 +121,7 @@ def choose_k_sweep(spark: SparkSession, tables_dir: str, ks=range(2, 21)) -> Dat
     below k when the data have fewer distinct vectors.
     """
     _, features = featurize(clean_clicks(read_pageviews(spark, tables_dir)), PATH_CAP, VECTOR_WIDTH)
-    features = cut_lineage(features)
+    features = work_table(features, "features")
     rows = []
     for k in ks:
         model = clustering.fit_kmeans(features, k, SEED)
@@ -136,7 +136,7 @@ def out_of_sample_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     who is not a test user, with its own dictionary; test users are encoded
     with that dictionary and scored against its cluster paths.
     """
-    cleaned = cut_lineage(clean_clicks(read_pageviews(spark, tables_dir)))
+    cleaned = work_table(clean_clicks(read_pageviews(spark, tables_dir)), "cleaned")
     test_users = recommend.split_test_users(cleaned).where("is_test").select("userid")
     rows = []
     for setting, train_rows in (

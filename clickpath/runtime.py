@@ -73,6 +73,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a parquet table in a new folder below the shared work root and read it back.
+
+    For lineage cuts that do not need the partition layout kept: one job,
+    columnar storage, and later reads prune columns.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> int:
     """Count ``df`` and fail when it holds more than ``max_rows`` rows.
 
