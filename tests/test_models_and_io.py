@@ -200,3 +200,14 @@ def test_one_pass_validation_matches_two_outputs(spark):
     bad = sorted((r.event_id, r.reason) for r in tagged.where("status = 'quarantine'").collect())
     assert good == [1]
     assert bad == [(3, "userid is null"), (3, "userid is null"), (4, "fullurl is null")]
+
+
+def test_full_log_training_saves_width_200_model(spark, tables_root, scratch):
+    summary = training.train_full_log_model(spark, os.path.join(tables_root, "sf0.001"), scratch)
+    routes = {r.prediction: list(r.cluster_path) for r in summary.collect()}
+    assert routes and all(1 <= len(p) <= 200 for p in routes.values())
+    model = artifacts.load_model(f"{scratch}/model")
+    assert all(len(c) == 200 for c in model.clusterCenters())
+    lines = {r.prediction: list(r.cluster_path) for r in artifacts.read_center_lines_text(
+        spark, f"{scratch}/center_lines").collect()}
+    assert lines == routes
