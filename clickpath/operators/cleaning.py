@@ -1,10 +1,10 @@
 """Log cleaning: segment filter, popular pages, first visits, HTML pages, active users, first N views.
 
 Thresholds are counted with map-side-combined aggregates and applied with
-left-semi joins, never with a count window: a window over the home page or
-the crawler cookie would put all of that key's rows in one task, whereas a
-semi join on a hot key is split by adaptive skew-join handling and becomes a
-broadcast join when the kept-key side is small at run time.
+left-semi joins, never with a count window over raw rows: a window over the
+home page or the crawler cookie would put all of that key's rows in one
+task. The semi joins salt their hot keys (see :mod:`clickpath.operators.skew`)
+and become broadcast joins when the kept-key side is small at run time.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickpath.functions.columns import VIEW_ORDER, earliest_row, in_segment
+from clickpath.operators.skew import salted_semi_join
 from clickpath.schema import (
     CLICK_COLUMNS,
     PAGE_THRESHOLD,
@@ -25,6 +26,9 @@ from clickpath.schema import (
     USER_THRESHOLD,
 )
 
+# Columns hashed to spread a hot key's rows over join tasks (present in every log table).
+SPREAD_BY = ("event_id", "timestamp_format", "received_at")
+
 
 def filter_segment(log: DataFrame, area: str = SEGMENT_AREA, keyword: str = SEGMENT_KEYWORD) -> DataFrame:
     """Rows of one area whose URL contains ``keyword`` literally (pushed to the scan)."""
@@ -36,25 +40,30 @@ def keep_html_pages(log: DataFrame) -> DataFrame:
     return log.where(F.col("fullurl").endswith(".html"))
 
 
+def url_views(log: DataFrame) -> DataFrame:
+    """Rows per non-NULL URL, as ``fullurl, n``."""
+    return log.where(F.col("fullurl").isNotNull()).groupBy("fullurl").agg(F.count(F.lit(1)).alias("n"))
+
+
 def popular_urls(log: DataFrame, num: int = PAGE_THRESHOLD) -> DataFrame:
     """URLs with more than ``num`` rows."""
-    return (
-        log.where(F.col("fullurl").isNotNull())
-        .groupBy("fullurl")
-        .agg(F.count(F.lit(1)).alias("views"))
-        .where(F.col("views") > num)
-        .select("fullurl")
-    )
+    return url_views(log).where(F.col("n") > num).select("fullurl")
 
 
 def keep_popular_pages(log: DataFrame, num: int = PAGE_THRESHOLD, popular: DataFrame | None = None) -> DataFrame:
     """Rows of URLs with more than ``num`` rows; NULL URLs go.
 
-    ``popular`` supplies the popular URLs when they were counted over more
-    rows than ``log`` holds (an incremental job cleaning a part of the log).
+    The most viewed pages are spread over several join tasks (see
+    :mod:`clickpath.operators.skew`). ``popular`` supplies the popular URLs
+    when they were counted over more rows than ``log`` holds (an incremental
+    job cleaning a part of the log); the join is then left to adaptive
+    execution.
     """
-    keep = popular if popular is not None else popular_urls(log, num)
-    return log.join(keep, "fullurl", "left_semi").select(*log.columns)
+    if popular is not None:
+        return log.join(popular, "fullurl", "left_semi").select(*log.columns)
+    views = url_views(log)
+    keep = views.where(F.col("n") > num).select("fullurl")
+    return salted_semi_join(log, keep, "fullurl", views, SPREAD_BY)
 
 
 def first_visit_dedup(log: DataFrame) -> DataFrame:
@@ -77,15 +86,14 @@ def first_visit_dedup(log: DataFrame) -> DataFrame:
 
 
 def keep_active_users(log: DataFrame, num: int = USER_THRESHOLD) -> DataFrame:
-    """All rows of non-NULL users with more than ``num`` rows."""
-    active = (
-        log.where(F.col("userid").isNotNull())
-        .groupBy("userid")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > num)
-        .select("userid")
-    )
-    return log.join(active, "userid", "left_semi").select(*log.columns)
+    """All rows of non-NULL users with more than ``num`` rows.
+
+    A user holding a large share of the log (a crawler cookie) has its rows
+    spread over several join tasks (see :mod:`clickpath.operators.skew`).
+    """
+    counts = log.where(F.col("userid").isNotNull()).groupBy("userid").agg(F.count(F.lit(1)).alias("n"))
+    active = counts.where(F.col("n") > num).select("userid")
+    return salted_semi_join(log, active, "userid", counts, SPREAD_BY)
 
 
 def first_n_clicks(log: DataFrame, num: int = PATH_CAP, columns=CLICK_COLUMNS) -> DataFrame:
