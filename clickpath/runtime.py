@@ -22,6 +22,11 @@ CLUSTER_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Streaming state (the event-id dedup keeps one row per event) on local
+    # disk with incremental checkpoints instead of executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
