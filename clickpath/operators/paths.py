@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickpath.functions.columns import interest_vector, join_numbers, view_order_columns
+from clickpath.operators.skew import salted_inner_join
 from clickpath.runtime import cut_lineage, work_table
 from clickpath.schema import PATH_CAP, VECTOR_WIDTH
 
@@ -46,13 +47,24 @@ def url_dictionary(urls: DataFrame, num_partitions: int | None = None) -> DataFr
     )
 
 
-def encode_urls(log: DataFrame, dictionary: DataFrame) -> DataFrame:
+# A dictionary with at most this many URLs is broadcast to every task.
+DICTIONARY_BROADCAST_ROWS = 1_000_000
+
+
+def encode_urls(log: DataFrame, dictionary: DataFrame, broadcast_rows: int = DICTIONARY_BROADCAST_ROWS) -> DataFrame:
     """Rows with the dictionary id of their URL; unknown and NULL URLs are dropped.
 
-    The dictionary grows with the site, so the join strategy is left to
-    adaptive execution, which broadcasts it only when its measured size allows.
+    The dictionary grows with the site, not with the log: it is broadcast
+    after its row count is checked against ``broadcast_rows``. A larger
+    dictionary is joined with its most viewed URLs salted, so a hot page's
+    rows do not all land in one task.
     """
-    return log.join(dictionary.select("fullurl", "id"), "fullurl", "inner").select(*log.columns, "id")
+    dictionary = dictionary.select("fullurl", "id")
+    if dictionary.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return log.join(F.broadcast(dictionary), "fullurl", "inner").select(*log.columns, "id")
+    views = log.where(F.col("fullurl").isNotNull()).groupBy("fullurl").agg(F.count(F.lit(1)).alias("n"))
+    spread = [c for c in ("event_id", "timestamp_format", "received_at", "userid") if c in log.columns]
+    return salted_inner_join(log, dictionary, "fullurl", views, spread)
 
 
 def user_paths(encoded: DataFrame) -> DataFrame:

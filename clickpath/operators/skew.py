@@ -18,21 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def salted_semi_join(
-    rows: DataFrame,
-    keep: DataFrame,
-    key: str,
-    counts: DataFrame,
-    spread_by: Sequence[str],
-    hot_share: float = 0.01,
-    salts: int = 64,
-) -> DataFrame:
-    """Rows of ``rows`` whose ``key`` is in ``keep``, with hot keys spread over ``salts`` tasks.
-
-    ``counts`` holds ``key`` and ``n`` (rows per key, NULL keys excluded);
-    ``spread_by`` are columns of ``rows`` hashed to pick a row's salt, which
-    keeps the salt the same when a task is retried.
-    """
+def _salted_sides(rows, keep, key, counts, spread_by, hot_share, salts, carry=()):
     if not 0 < hot_share <= 1:
         raise ValueError("hot_share must be in (0, 1]")
     total = counts.agg(F.sum("n")).scalar()
@@ -41,13 +27,51 @@ def salted_semi_join(
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(int(salts))).cast("int")
     left = rows.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("_hot").isNotNull(), salt).otherwise(F.lit(0))
-    )
-    right = keep.select(key).join(hot, key, "left").select(
+    ).drop("_hot")
+    right = keep.select(key, *carry).join(hot, key, "left").select(
         key,
+        *carry,
         F.explode(
             F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(int(salts) - 1))).otherwise(
                 F.array(F.lit(0))
             )
         ).alias("_salt"),
     )
+    return left, right
+
+
+def salted_semi_join(
+    rows: DataFrame,
+    keep: DataFrame,
+    key: str,
+    counts: DataFrame,
+    spread_by: Sequence[str],
+    hot_share: float = 0.01,
+    salts: int = 64,
+) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is in ``keep``, with hot keys spread over ``salts`` tasks.
+
+    ``counts`` holds ``key`` and ``n`` (rows per key, NULL keys excluded);
+    ``spread_by`` are columns of ``rows`` hashed to pick a row's salt, which
+    keeps the salt the same when a task is retried.
+    """
+    left, right = _salted_sides(rows, keep, key, counts, spread_by, hot_share, salts)
     return left.join(right, [key, "_salt"], "left_semi").select(*rows.columns)
+
+
+def salted_inner_join(
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    counts: DataFrame,
+    spread_by: Sequence[str],
+    hot_share: float = 0.01,
+    salts: int = 64,
+) -> DataFrame:
+    """Inner join of ``rows`` with ``other`` (one row per key) on ``key``, hot keys salted.
+
+    Returns the columns of ``rows`` followed by the other columns of ``other``.
+    """
+    carry = [c for c in other.columns if c != key]
+    left, right = _salted_sides(rows, other, key, counts, spread_by, hot_share, salts, carry)
+    return left.join(right, [key, "_salt"], "inner").select(*rows.columns, *carry)

@@ -43,3 +43,20 @@ def test_hot_user_is_split_and_kept_whole(spark):
     assert "_salt" in plan
     counted = kept.groupBy("userid").count()
     assert counted.where("count <= 3").count() == 0
+
+
+def test_salted_dictionary_join_matches_broadcast(spark):
+    from clickpath.operators import paths
+
+    base = dt.datetime(2026, 3, 1)
+    # Made-up log: one page takes half of the views.
+    rows = [(i, f"u{i % 40}", None, "/hot.html" if i % 2 else f"/p/{i % 30}.html", base + dt.timedelta(seconds=i),
+             "140100", None, None, base) for i in range(2000)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    dictionary = paths.url_dictionary(log)
+    broadcast = paths.encode_urls(log, dictionary)
+    salted = paths.encode_urls(log, dictionary, broadcast_rows=0)
+    plan = salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
+    key = ["event_id", "fullurl", "id"]
+    assert sorted(map(tuple, broadcast.select(*key).collect())) == sorted(map(tuple, salted.select(*key).collect()))
