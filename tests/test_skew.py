@@ -60,3 +60,24 @@ def test_salted_dictionary_join_matches_broadcast(spark):
     assert "_salt" in plan
     key = ["event_id", "fullurl", "id"]
     assert sorted(map(tuple, broadcast.select(*key).collect())) == sorted(map(tuple, salted.select(*key).collect()))
+
+
+def test_salted_semi_join_equals_plain_semi_join(spark):
+    import random
+
+    import pytest
+
+    from clickpath.operators.skew import salted_semi_join
+
+    rng = random.Random(3)
+    # Made-up keys: key 0 takes about half of the rows.
+    rows = spark.createDataFrame(
+        [(i, 0 if rng.random() < 0.5 else rng.randint(1, 40)) for i in range(3000)], "rid bigint, k int"
+    )
+    counts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    keep = counts.where("n > 60").select("k")
+    salted = salted_semi_join(rows, keep, "k", counts, ["rid"], salts=8)
+    plain = rows.join(keep, "k", "left_semi").select(*rows.columns)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    with pytest.raises(ValueError):
+        salted_semi_join(rows, keep, "k", counts, ["rid"], hot_share=0)
