@@ -124,24 +124,24 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> KernelModel:
     return fit(rows["text"].combine_chunks(), rows["lang"].to_pylist())
 
 
-def with_language(docs: DataFrame, model: KernelModel) -> DataFrame:
-    """``docs`` with lang_pred and score; ``und`` and 0 for texts without a letter."""
+def with_language(docs: DataFrame, model: KernelModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with the predicted language and its score in two columns; ``und`` and 0 for texts without a letter."""
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns({names[0]: F.lit(UNKNOWN), names[1]: F.lit(0.0)})
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predicted(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = pa.array(model.languages)
+        languages = pa.array(model.languages)
         for column in columns:
             best, share = model.predict(column)
-            yield pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(share)], names=["lang", "score"])
+            yield pa.StructArray.from_arrays([languages.take(pa.array(best)), pa.array(share)], names=["lang", "score"])
 
     letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (
         docs.withColumn("_found", predicted(F.lower("text")))
         .withColumns({
-            "lang_pred": F.when(letter, F.col("_found.lang")).otherwise(UNKNOWN),
-            "score": F.when(letter, F.col("_found.score")).otherwise(0.0),
+            names[0]: F.when(letter, F.col("_found.lang")).otherwise(UNKNOWN),
+            names[1]: F.when(letter, F.col("_found.score")).otherwise(0.0),
         })
         .drop("_found")
     )
