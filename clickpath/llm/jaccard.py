@@ -13,11 +13,14 @@ piece, and an equi-join on pieces finds every linked pair.
   the next, with as many pieces as the largest texts of the two bands need.
 * A piece with at most one odd bit says little. Sketches have some pieces to
   spare, so a text leaves such pieces out unless it has more of them than that.
-* Texts with equal sets are one node from the start. In a piece shared by many
-  nodes each is first compared with one of them; only nodes that are then not
-  yet connected are compared with each other.
+* Texts with equal sets are one node from the start.
+* Nodes that share a piece are compared by a short parity sketch of the whole
+  set, which rules out most of the others. A first pass keeps only the nearest
+  partner of each node; a second one looks at all partners to which a node is
+  still not connected. So a large group of near copies is never written out as
+  pairs, and no link between groups is lost.
 
-Every candidate pair is checked on the exact shingle sets.
+Every pair that remains is checked on the exact shingle sets.
 
 Edge cases: null texts and texts without a word have an empty set and are
 linked with nothing, not even with each other. A text with fewer words than a
@@ -40,6 +43,9 @@ from clickpath.runtime import work_table
 
 SHINGLE_WORDS = 4
 PERCENT = 85
+SKETCH_BITS = 512
+GROUP_ROWS = 2_000
+_NEIGHBOURS = 12
 
 
 @lru_cache(maxsize=8)
@@ -93,15 +99,21 @@ def sketch_pieces(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def short_sketch(shingles: np.ndarray) -> bytes:
+    """Parity of the number of shingles at each of SKETCH_BITS places."""
+    return np.packbits(np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+
+
 def with_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles and node (the id of the shingle set) of each row."""
+    """doc_id, n_shingles, node (the id of the shingle set) and its short sketch for each row."""
 
-    @F.arrow_udf("struct<n_shingles:long,node:long>")
+    @F.arrow_udf("struct<n_shingles:long,node:long,sketch:binary>")
     def described(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            sets = [(len(s), set_id(s)) for s in shingle_sets(column, words)]
-            n, node = zip(*sets) if sets else ((), ())
-            yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(node, pa.int64())], ["n_shingles", "node"])
+            sets = [(len(s), set_id(s), short_sketch(s)) for s in shingle_sets(column, words)]
+            fields = zip(*sets) if sets else ((), (), ())
+            arrays = [pa.array(f, t) for f, t in zip(fields, (pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.StructArray.from_arrays(arrays, ["n_shingles", "node", "sketch"])
 
     return docs.select("doc_id", described("text").alias("_set")).select("doc_id", "_set.*")
 
@@ -132,6 +144,77 @@ def piece_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(cut, "piece long, node long")
 
 
+def _possible(sketch: np.ndarray, size: np.ndarray, part: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int):
+    """Distance of the sketches of rows x and y, and whether they can be linked and are not connected yet."""
+    apart = np.bitwise_count(sketch[x] ^ sketch[y]).sum(1, dtype=np.int64)
+    both = size[x] + size[y]
+    return apart, (part[x] != part[y]) & (apart * (100 + percent) <= (100 - percent) * both)
+
+
+def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs of nodes (a, b) that share a piece, are in different parts and whose sketches allow a link.
+
+    ``members`` has piece, node, part, n_shingles and sketch. With ``nearest``
+    every node gives only its nearest partner of each piece. Pieces with more
+    than GROUP_ROWS nodes are compared block by block in separate groups.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(table: pa.Table) -> pa.RecordBatch:
+            table = table.combine_chunks()
+            piece, i, j, node, part, size = (table.column(k).to_numpy() for k in range(6))
+            data = b"".join(table.column(6).to_pylist())
+            sketch = np.frombuffer(data, np.uint64).reshape(-1, SKETCH_BITS // 64)
+            new = (np.diff(piece, prepend=piece[0]) != 0) | (np.diff(i, prepend=i[0]) != 0) | (np.diff(j, prepend=j[0]) != 0)
+            group = np.cumsum(new)
+            sizes = np.bincount(group)
+            found = []
+            # Small groups: every row with the next ones of its group, for all groups at once.
+            for step in range(1, min(_NEIGHBOURS, int(sizes.max()))):
+                x = np.flatnonzero((group[step:] == group[:-step]) & (sizes[group[step:]] <= _NEIGHBOURS))
+                apart, good = _possible(sketch, size, part, x, x + step, percent)
+                found.append((x[good], x[good] + step, apart[good]))
+            starts = np.concatenate([[0], np.cumsum(sizes)])
+            for g in np.flatnonzero(sizes > _NEIGHBOURS).tolist():
+                rows = np.arange(starts[g], starts[g + 1])
+                for k, row in enumerate(rows[:-1]):
+                    apart, good = _possible(sketch, size, part, np.full(len(rows) - k - 1, row), rows[k + 1 :], percent)
+                    if nearest and good.any():
+                        good &= apart == apart[good].min()
+                    found.append((np.full(good.sum(), row), rows[k + 1 :][good], apart[good]))
+            x, y, apart = (np.concatenate(f) for f in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+            if nearest:
+                x, y, apart = np.concatenate([x, y]), np.concatenate([y, x]), np.tile(apart, 2)
+                order = np.lexsort((y, apart, x))
+                order = order[np.diff(x[order], prepend=-1) != 0]
+                x, y = x[order], y[order]
+            a, b = np.minimum(node[x], node[y]), np.maximum(node[x], node[y])
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+        waiting = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if waiting is None else pa.concat_tables([waiting, table])
+            piece = table.column(0).to_numpy()
+            # The last piece may go on in the next batch.
+            full = int(np.searchsorted(piece, piece[-1]))
+            if full:
+                yield pairs(table.slice(0, full))
+            waiting = table.slice(full)
+        if waiting is not None and len(waiting):
+            yield pairs(waiting)
+
+    blocks = F.ceil(F.count("*").over(Window.partitionBy("piece")) / GROUP_ROWS).cast("int")
+    split = members.withColumn("_blocks", blocks).withColumn("_own", F.pmod("node", F.col("_blocks")).cast("int"))
+    split = split.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    rows = split.select(
+        "piece", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"),
+        "node", "part", "n_shingles", "sketch",
+    )
+    rows = rows.repartition("piece", "i", "j").sortWithinPartitions("piece", "i", "j", "node")
+    return rows.mapInArrow(compare, "a long, b long").distinct()
+
+
 def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the node pairs (a, b) whose exact sets reach the threshold.
 
@@ -144,8 +227,11 @@ def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, perc
             sets = [s.astype(np.int64) for s in shingle_sets(column, words)]
             yield pa.array(sets, pa.list_(pa.int64()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    texts = docs.join(wanted.select("doc_id", "node"), "doc_id").select("node", as_set("text").alias("items"))
+    pairs = work_table(pairs, "candidate-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # Written out, so that Spark knows how few they are before it plans the join with the texts.
+    wanted = work_table(ends.join(nodes, "node").select("doc_id", "node"), "candidate-documents")
+    texts = work_table(docs.join(wanted, "doc_id").select("node", as_set("text").alias("items")), "candidate-sets")
     both = (
         pairs.join(texts.select(F.col("node").alias("a"), F.col("items").alias("_a")), "a")
         .join(texts.select(F.col("node").alias("b"), F.col("items").alias("_b")), "b")
@@ -186,30 +272,26 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     """
     docs = docs.select("doc_id", "text")
     sets = work_table(with_sets(docs, words), "shingle-sets")
-    nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    nodes = sets.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+    )
     piece = Window.partitionBy("piece")
     shared = work_table(
         piece_rows(docs, words, percent)
-        .withColumns({"least": F.min("node").over(piece), "_most": F.max("node").over(piece)})
-        .where("least != _most")
-        .select("piece", "node", "least"),
+        .withColumns({"_least": F.min("node").over(piece), "_most": F.max("node").over(piece)})
+        .where("_least != _most")
+        .select("piece", "node"),
         "shared-pieces",
     )
-    first = shared.where("node != least").groupBy(F.col("node").alias("b")).agg(F.min("least").alias("a"))
-    links = work_table(linked(first, docs, nodes, words, percent), "links")
-    known = components(links)
-    placed = shared.join(known, "node", "left").select("piece", "node", F.coalesce("component", "node").alias("part"))
-    mixed = placed.withColumns({"_low": F.min("part").over(piece), "_high": F.max("part").over(piece)}).where("_low != _high")
-    other = mixed.select("piece", F.col("node").alias("b"), F.col("part").alias("_part"))
-    second = (
-        mixed.select("piece", F.col("node").alias("a"), "part")
-        .join(other, "piece")
-        .where("a < b and part != _part")
-        .select("a", "b")
-        .distinct()
-    )
-    links = links.union(linked(work_table(second, "pairs"), docs, nodes, words, percent))
-    found = sets.join(components(links), "node", "left").withColumn(
+    # A repeated text gives the same rows again.
+    described = shared.distinct().join(nodes.drop("doc_id"), "node")
+    ids = nodes.select("node", "doc_id")
+    first = near_pairs(described.withColumn("part", F.col("node")), percent, nearest=True)
+    links = work_table(linked(first, docs, ids, words, percent), "links")
+    parts = described.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
+    second = near_pairs(parts.drop("component"), percent, nearest=False)
+    links = links.union(linked(second, docs, ids, words, percent))
+    found = sets.drop("sketch").join(components(links), "node", "left").withColumn(
         "part", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     )
     least = found.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("_least"))
