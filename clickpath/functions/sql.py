@@ -7,7 +7,8 @@ query using them is optimized and code-generated like any other:
 * ``clickpath_interest(n INT, width INT) -> ARRAY<DOUBLE>``: the length-based
   interest vector of a path with ``n`` pages;
 * ``clickpath_interest_text(n INT, width INT) -> STRING``: the same as text;
-* ``clickpath_hits(holdout, path) -> ARRAY<BIGINT>``: holdout ids on the path;
+* ``clickpath_hits(holdout, path) -> ARRAY<BIGINT>``: holdout ids on the path,
+  each as often as the path has it, in holdout order;
 * ``clickpath_recommend(path, history) -> ARRAY<BIGINT>``: path minus history
   as an order-keeping multiset difference;
 * ``clickpath_count(list) -> INT``: the number of elements.
@@ -32,7 +33,8 @@ RETURN array_join(transform(sequence(0, width - 1),
     "clickpath_hits": """
 CREATE OR REPLACE TEMPORARY FUNCTION clickpath_hits(holdout ARRAY<BIGINT>, path ARRAY<BIGINT>)
 RETURNS ARRAY<BIGINT>
-RETURN filter(holdout, x -> array_contains(path, x))
+RETURN filter(holdout, (x, i) -> size(filter(slice(holdout, 1, i + 1), y -> y = x))
+                                 <= size(filter(path, y -> y = x)))
 """,
     "clickpath_recommend": """
 CREATE OR REPLACE TEMPORARY FUNCTION clickpath_recommend(path ARRAY<BIGINT>, history ARRAY<BIGINT>)

@@ -45,11 +45,6 @@ def url_views(log: DataFrame) -> DataFrame:
     return log.where(F.col("fullurl").isNotNull()).groupBy("fullurl").agg(F.count(F.lit(1)).alias("n"))
 
 
-def popular_urls(log: DataFrame, num: int = PAGE_THRESHOLD) -> DataFrame:
-    """URLs with more than ``num`` rows."""
-    return url_views(log).where(F.col("n") > num).select("fullurl")
-
-
 def keep_popular_pages(log: DataFrame, num: int = PAGE_THRESHOLD, popular: DataFrame | None = None) -> DataFrame:
     """Rows of URLs with more than ``num`` rows; NULL URLs go.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickpath.functions.columns import interest_vector, join_numbers, view_order_columns
-from clickpath.operators.skew import salted_inner_join
 from clickpath.runtime import cut_lineage, work_table
 from clickpath.schema import PATH_CAP, VECTOR_WIDTH
 
@@ -47,24 +46,15 @@ def url_dictionary(urls: DataFrame, num_partitions: int | None = None) -> DataFr
     )
 
 
-# A dictionary with at most this many URLs is broadcast to every task.
-DICTIONARY_BROADCAST_ROWS = 1_000_000
-
-
-def encode_urls(log: DataFrame, dictionary: DataFrame, broadcast_rows: int = DICTIONARY_BROADCAST_ROWS) -> DataFrame:
+def encode_urls(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Rows with the dictionary id of their URL; unknown and NULL URLs are dropped.
 
-    The dictionary grows with the site, not with the log: it is broadcast
-    after its row count is checked against ``broadcast_rows``. A larger
-    dictionary is joined with its most viewed URLs salted, so a hot page's
-    rows do not all land in one task.
+    The dictionary is stored as a table first. Spark then knows its size when
+    it plans the join, and can split the rows of a hot page if both sides are
+    shuffled.
     """
-    dictionary = dictionary.select("fullurl", "id")
-    if dictionary.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return log.join(F.broadcast(dictionary), "fullurl", "inner").select(*log.columns, "id")
-    views = log.where(F.col("fullurl").isNotNull()).groupBy("fullurl").agg(F.count(F.lit(1)).alias("n"))
-    spread = [c for c in ("event_id", "timestamp_format", "received_at", "userid") if c in log.columns]
-    return salted_inner_join(log, dictionary, "fullurl", views, spread)
+    stored = work_table(dictionary.select("fullurl", "id"), "dictionary")
+    return log.join(stored, "fullurl").select(*log.columns, "id")
 
 
 def user_paths(encoded: DataFrame) -> DataFrame:
@@ -144,6 +134,6 @@ def page_transitions(cleaned: DataFrame) -> DataFrame:
         F.lead("fullurl").over(w).alias("to_url"),
         F.lead(F.lit(1)).over(w).alias("_has_next"),
     ).where(F.col("_has_next").isNotNull())
-    return steps.groupBy("from_url", "to_url").agg(
-        F.count(F.lit(1)).alias("transitions"), F.count_distinct("userid").alias("users")
-    )
+    # A user has each page once, so every transition is another user's.
+    counted = steps.groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("transitions"))
+    return counted.withColumn("users", F.col("transitions"))

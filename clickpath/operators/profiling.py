@@ -173,12 +173,16 @@ def section_traffic(log: DataFrame) -> DataFrame:
 
 
 def duplicate_events_report(log: DataFrame) -> DataFrame:
-    """Event ids logged more than once: number of copies and of distinct row variants."""
-    variants = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    """Event ids logged more than once: number of copies and of distinct row variants.
+
+    Only the rows of repeated ids are shuffled with all their columns.
+    """
+    ids = log.groupBy(F.col("event_id").alias("_id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = log.join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
+    variants = repeated.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         variants.groupBy("event_id")
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
-        .where(F.col("copies") > 1)
     )
 
 

@@ -17,12 +17,8 @@ from clickpath.functions.columns import (
 )
 from clickpath.operators.clustering import Centers, assign_clusters
 from clickpath.operators.paths import encode_urls, user_paths
-from clickpath.runtime import checked_broadcast
 from clickpath.schema import HISTORY_LENGTH, SEED, TEST_MIN_ROWS, VECTOR_WIDTH
 
-# Cluster paths are one row per cluster; more than this is not a model.
-MAX_CLUSTER_PATHS = 10_000
-
 
 def split_test_users(
     cleaned: DataFrame, min_rows: int = TEST_MIN_ROWS, seed: int = SEED, weights: tuple[int, int] = (1, 2)
@@ -81,12 +77,8 @@ def build_test_set(
 
 
 def attach_cluster_paths(assigned: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each assigned user with their cluster's path; users of a cluster without a path drop out.
-
-    The cluster paths hold one row per cluster, checked before broadcasting.
-    """
-    small = checked_broadcast(routes.select("prediction", "cluster_path"), MAX_CLUSTER_PATHS, "cluster paths")
-    return assigned.join(small, "prediction", "inner")
+    """Each assigned user with their cluster's path; users of a cluster without a path drop out."""
+    return assigned.join(routes.select("prediction", "cluster_path"), "prediction")
 
 
 def predict_cluster_paths(test_set: DataFrame, centers: Centers, routes: DataFrame) -> DataFrame:

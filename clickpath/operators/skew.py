@@ -3,11 +3,10 @@
 Adaptive execution splits skewed partitions only when both join inputs are
 plain shuffles; a semi join against keys counted from the same rows (popular
 pages, active users) has an aggregate on one side, so a hot key (the crawler
-cookie, the home page) would land whole in one task. Here the hot keys -
-those holding at least ``hot_share`` of the rows, so at most 1 / ``hot_share``
-of them - are found from the counts the caller already has, their rows are
-spread over ``salts`` join partitions by a deterministic row hash, and only
-the hot keys of the kept side are replicated once per salt.
+cookie, the home page) would land whole in one task. Here every key is dealt
+out in as many parts as its rows fill shuffle partitions of average size:
+``ceil(n * partitions / total)``. Most keys need one part. Those that need more
+are fewer than the partitions, so the list of them is always small.
 """
 
 from __future__ import annotations
@@ -18,60 +17,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _salted_sides(rows, keep, key, counts, spread_by, hot_share, salts, carry=()):
-    if not 0 < hot_share <= 1:
-        raise ValueError("hot_share must be in (0, 1]")
-    total = counts.agg(F.sum("n")).scalar()
-    # At most 1 / hot_share keys can hold hot_share of the rows each.
-    hot = F.broadcast(counts.where(F.col("n") >= F.lit(hot_share) * total).select(key, F.lit(True).alias("_hot")))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(int(salts))).cast("int")
-    left = rows.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot").isNotNull(), salt).otherwise(F.lit(0))
-    ).drop("_hot")
-    right = keep.select(key, *carry).join(hot, key, "left").select(
-        key,
-        *carry,
-        F.explode(
-            F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(int(salts) - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ).alias("_salt"),
-    )
-    return left, right
+def key_parts(counts: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``_parts`` of the keys that fill more than one average shuffle partition.
+
+    ``counts`` holds ``key`` and ``n``, its number of rows. The result has
+    fewer rows than there are shuffle partitions.
+    """
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("n") * F.lit(partitions) / counts.agg(F.sum("n")).scalar()
+    return counts.where(share > 1).select(key, F.ceil(share).cast("int").alias("_parts"))
 
 
 def salted_semi_join(
-    rows: DataFrame,
-    keep: DataFrame,
-    key: str,
-    counts: DataFrame,
-    spread_by: Sequence[str],
-    hot_share: float = 0.01,
-    salts: int = 64,
+    rows: DataFrame, keep: DataFrame, key: str, counts: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Rows of ``rows`` whose ``key`` is in ``keep``, with hot keys spread over ``salts`` tasks.
+    """Rows of ``rows`` whose ``key`` is in ``keep``, with the rows of hot keys spread over several tasks.
 
     ``counts`` holds ``key`` and ``n`` (rows per key, NULL keys excluded);
-    ``spread_by`` are columns of ``rows`` hashed to pick a row's salt, which
-    keeps the salt the same when a task is retried.
+    ``spread_by`` are columns of ``rows`` hashed to pick a row's part, which
+    keeps the part the same when a task is retried.
     """
-    left, right = _salted_sides(rows, keep, key, counts, spread_by, hot_share, salts)
+    hot = F.broadcast(key_parts(counts, key))
+    parts = F.coalesce("_parts", F.lit(1))
+    left = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts).cast("int"))
+    right = keep.select(key).join(hot, key, "left").select(
+        key, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt")
+    )
     return left.join(right, [key, "_salt"], "left_semi").select(*rows.columns)
-
-
-def salted_inner_join(
-    rows: DataFrame,
-    other: DataFrame,
-    key: str,
-    counts: DataFrame,
-    spread_by: Sequence[str],
-    hot_share: float = 0.01,
-    salts: int = 64,
-) -> DataFrame:
-    """Inner join of ``rows`` with ``other`` (one row per key) on ``key``, hot keys salted.
-
-    Returns the columns of ``rows`` followed by the other columns of ``other``.
-    """
-    carry = [c for c in other.columns if c != key]
-    left, right = _salted_sides(rows, other, key, counts, spread_by, hot_share, salts, carry)
-    return left.join(right, [key, "_salt"], "inner").select(*rows.columns, *carry)

@@ -8,9 +8,9 @@ from clickpath.operators import sessions, sketches
 from clickpath.sources.tables import read_pageviews
 
 
-def sessionize_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visits of each user, split by more than 30 minutes without a view."""
-    return sessions.sessionize_clicks(read_pageviews(spark, tables_dir))
+def sessionize_clicks(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each user, split by more than ``gap_seconds`` without a view."""
+    return sessions.sessionize_clicks(read_pageviews(spark, tables_dir), gap_seconds)
 
 
 def _visits_sql(source: str) -> str:

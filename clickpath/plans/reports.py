@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import cleaning, profiling
+from clickpath.schema import SEGMENT_AREA, SEGMENT_KEYWORD
 from clickpath.sources.tables import read_pageviews
 
 
@@ -190,9 +191,9 @@ FROM v GROUP BY event_id HAVING sum(n) > 1
 """
 
 
-def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per viewing day: rows, rows received over an hour late, and the largest delay."""
-    return profiling.late_arrivals_report(read_pageviews(spark, tables_dir))
+def late_arrivals_report(spark: SparkSession, tables_dir: str, lateness_seconds: int = 3600) -> DataFrame:
+    """Per viewing day: rows, rows received later than ``lateness_seconds``, and the largest delay."""
+    return profiling.late_arrivals_report(read_pageviews(spark, tables_dir), lateness_seconds)
 
 
 LATE_ARRIVALS_REPORT_SQL = """
@@ -205,9 +206,11 @@ FROM r GROUP BY day
 """
 
 
-def filter_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of area 140100 whose URL contains 'info/hunyin'."""
-    return cleaning.filter_segment(read_pageviews(spark, tables_dir))
+def filter_segment(
+    spark: SparkSession, tables_dir: str, area: str = SEGMENT_AREA, keyword: str = SEGMENT_KEYWORD
+) -> DataFrame:
+    """Rows of one area whose URL contains ``keyword`` literally."""
+    return cleaning.filter_segment(read_pageviews(spark, tables_dir), area, keyword)
 
 
 SEGMENT_SQL = """

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpath.functions.sql import register_sql_functions
 from clickpath.operators import cleaning, recommend
 from clickpath.plans.cleaning import clean_log_sql
 from clickpath.plans.clusters import center_lines_sql
 from clickpath.plans.paths import SAVED_DICTIONARY_SQL, encode_sql, interest_sql, paths_sql
-from clickpath.runtime import fresh_dir
+from clickpath.runtime import work_table
 from clickpath.sources.tables import (
     collect_centers,
     read_center_lines,
@@ -129,16 +130,30 @@ FROM recs
 """
 
 
-def evaluate_recommender(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pooled precision of the saved model's recommendations for held-out test users.
+def evaluation(spark: SparkSession, tables_dir: str) -> recommend.Evaluation:
+    """Per-user recommendations of the saved model for held-out test users, and their pooled precision."""
+    result = work_table(recommend.recommend(_predicted(spark, tables_dir)), "recommendations")
+    return recommend.Evaluation(result, recommend.pooled_precision(result))
 
-    The per-user recommendation table is written next to the score under
-    ``out_dir`` (``recommendations/``); the score is returned.
-    """
-    result = recommend.recommend(_predicted(spark, tables_dir))
-    path = f"{out_dir or fresh_dir(spark, 'evaluate_recommender')}/recommendations"
-    result.write.mode("overwrite").parquet(path)
-    return recommend.pooled_precision(spark.read.parquet(path))
+
+def evaluate_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pooled precision alone; see :func:`evaluation` for the per-user table beside it."""
+    return evaluation(spark, tables_dir).score
+
+
+SCORE_WITH_FUNCTIONS = """
+SELECT userid, prediction, clickpath_interest_text(clickpath_count(history), 28) AS interest_text, hits, recommended,
+       clickpath_count(hits) AS n_hits, clickpath_count(recommended) AS n_recommended
+FROM (SELECT userid, prediction, history, clickpath_hits(holdout, cluster_path) AS hits,
+             clickpath_recommend(cluster_path, history) AS recommended
+      FROM {users})
+"""
+
+
+def score_with_sql_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The test users' interest, hits and recommendations, computed in SQL text with the library's functions."""
+    register_sql_functions(spark)
+    return spark.sql(SCORE_WITH_FUNCTIONS, users=_predicted(spark, tables_dir))
 
 
 def pooled_sql(recs: str) -> str:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators.cleaning import filter_segment
 from clickpath.operators.validation import validated_rows
 from clickpath.runtime import fresh_dir
-from clickpath.schema import LOG_COLUMNS
+from clickpath.schema import LOG_COLUMNS, LOG_SCHEMA
 from clickpath.sources.export import append_rows, merge_into_export
-from clickpath.sources.tables import read_log, read_pageviews, table_path
+from clickpath.sources.jdbc import scan_catalog_table
+from clickpath.sources.tables import check_files, read_log, read_pageviews, table_path
 
 
 def load_click_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -22,7 +25,9 @@ def load_click_log(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     rows are returned.
     """
     root = out_dir or fresh_dir(spark, "load_click_log")
-    rows = validated_rows(read_log(spark, table_path(tables_dir, "pageviews")))
+    source = table_path(tables_dir, "pageviews")
+    check_files(spark, source, LOG_SCHEMA)
+    rows = validated_rows(read_log(spark, source))
     rows.write.mode("overwrite").partitionBy("status").parquet(f"{root}/log")
     return spark.read.parquet(f"{root}/log").where(F.col("status") == "valid").select(*LOG_COLUMNS)
 
@@ -71,3 +76,32 @@ def read_export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 READ_EXPORT_TABLE_SQL = "SELECT * FROM segment_export"
+
+
+def catalog_table_profile(spark: SparkSession, tables_dir: str, name: str = "click_log") -> DataFrame:
+    """Save the log as the catalog table ``name`` and profile every column of what reading it by name gives.
+
+    One row per column: its type, the table's rows, its NULLs and its distinct
+    values. Each column is scanned by itself, so no task holds whole rows.
+    """
+    log = read_pageviews(spark, tables_dir)
+    log.write.mode("overwrite").option("path", fresh_dir(spark, name)).saveAsTable(name)
+    table = scan_catalog_table(spark, name)
+    columns = [
+        table.select(F.col(column).alias("value")).agg(
+            F.lit(column).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count(F.lit(1)).alias("clicks"),
+            F.count_if(F.col("value").isNull()).alias("nulls"),
+            F.count_distinct("value").alias("distinct_values"),
+        )
+        for column, kind in table.dtypes
+    ]
+    return reduce(DataFrame.unionByName, columns)
+
+
+CATALOG_TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{column}' AS column_name, '{kind}' AS data_type, count(*)::BIGINT AS clicks, "
+    f"(count(*) - count({column}))::BIGINT AS nulls, count(DISTINCT {column})::BIGINT AS distinct_values FROM pageviews"
+    for column, kind in ((field.name, field.dataType.simpleString()) for field in LOG_SCHEMA)
+)

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, checked broadcasts, lineage cuts."""
+"""Session-level helpers: the shared work folder and lineage cuts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -87,21 +86,3 @@ def work_table(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> int:
-    """Count ``df`` and fail when it holds more than ``max_rows`` rows.
-
-    Guards the few tables the jobs keep whole in every task or on the
-    driver (model centroids, one path per cluster, per-partition counts).
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to broadcast it")
-    return n
-
-
-def checked_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast ``df`` after proving it has at most ``max_rows`` rows."""
-    bounded_rows(df, max_rows, what)
-    return F.broadcast(df)

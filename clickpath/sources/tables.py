@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,13 +25,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def check_schema(df: DataFrame, expected: T.StructType, what: str) -> DataFrame:
-    """Fail when ``df`` lacks a declared column or has it under another type.
+    """Fail unless ``df`` has exactly the declared columns and types; returns them in declared order.
 
-    Columns are selected in declared order; extra columns are dropped.
-    Nothing is coerced.
+    Nothing is coerced or dropped.
     """
     actual = {f.name: f.dataType for f in df.schema.fields}
-    problems = []
+    problems = [f"undeclared column {name}" for name in actual if name not in expected.names]
     for field in expected.fields:
         if field.name not in actual:
             problems.append(f"missing column {field.name}")
@@ -48,6 +49,16 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return check_schema(spark.read.parquet(path), LOG_SCHEMA, path)
 
 
+def check_files(spark: SparkSession, path: str, expected: T.StructType) -> None:
+    """Fail unless every parquet file below ``path`` has exactly the declared columns and types.
+
+    Spark takes the schema of a folder from one of its files and reads a column
+    that another file lacks as NULL. Only the files' footers are read here.
+    """
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda file: check_schema(spark.read.parquet(file), expected, file), spark.read.parquet(path).inputFiles()))
+
+
 def read_pageviews(spark: SparkSession, tables_dir: str, name: str = "pageviews") -> DataFrame:
     """The raw page-view log (or a table of the same shape, such as the export table)."""
     return read_log(spark, table_path(tables_dir, name)).select(*LOG_COLUMNS)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
-from clickpath.operators import cleaning
+from clickpath.operators import cleaning, paths
+from clickpath.operators.skew import key_parts, salted_semi_join
 from clickpath.schema import LOG_SCHEMA
 
 SKEW_CONF = {
@@ -45,30 +47,37 @@ def test_hot_user_is_split_and_kept_whole(spark):
     assert counted.where("count <= 3").count() == 0
 
 
-def test_salted_dictionary_join_matches_broadcast(spark):
-    from clickpath.operators import paths
+def test_parts_follow_the_counts_and_the_partitions(spark):
+    """Made-up counts: a key gets a part for every average partition that its rows fill."""
+    counts = spark.createDataFrame([("hot", 700), ("warm", 150), ("cool", 100), ("cold", 50)], "k string, n bigint")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        found = {}
+        for partitions in (8, 100, 2000):
+            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+            found[partitions] = {r["k"]: r["_parts"] for r in key_parts(counts, "k").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == {
+        8: {"hot": 6, "warm": 2},
+        100: {"hot": 70, "warm": 15, "cool": 10, "cold": 5},
+        2000: {"hot": 1400, "warm": 300, "cool": 200, "cold": 100},
+    }
 
+
+def test_encoding_keeps_every_row_of_a_hot_page(spark):
     base = dt.datetime(2026, 3, 1)
     # Made-up log: one page takes half of the views.
     rows = [(i, f"u{i % 40}", None, "/hot.html" if i % 2 else f"/p/{i % 30}.html", base + dt.timedelta(seconds=i),
              "140100", None, None, base) for i in range(2000)]
     log = spark.createDataFrame(rows, LOG_SCHEMA)
     dictionary = paths.url_dictionary(log)
-    broadcast = paths.encode_urls(log, dictionary)
-    salted = paths.encode_urls(log, dictionary, broadcast_rows=0)
-    plan = salted._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan
-    key = ["event_id", "fullurl", "id"]
-    assert sorted(map(tuple, broadcast.select(*key).collect())) == sorted(map(tuple, salted.select(*key).collect()))
+    ids = {r["fullurl"]: r["id"] for r in dictionary.collect()}
+    encoded = paths.encode_urls(log, dictionary).select("event_id", "fullurl", "id").collect()
+    assert sorted(map(tuple, encoded)) == [(r[0], r[3], ids[r[3]]) for r in rows]
 
 
 def test_salted_semi_join_equals_plain_semi_join(spark):
-    import random
-
-    import pytest
-
-    from clickpath.operators.skew import salted_semi_join
-
     rng = random.Random(3)
     # Made-up keys: key 0 takes about half of the rows.
     rows = spark.createDataFrame(
@@ -76,8 +85,6 @@ def test_salted_semi_join_equals_plain_semi_join(spark):
     )
     counts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     keep = counts.where("n > 60").select("k")
-    salted = salted_semi_join(rows, keep, "k", counts, ["rid"], salts=8)
+    salted = salted_semi_join(rows, keep, "k", counts, ["rid"])
     plain = rows.join(keep, "k", "left_semi").select(*rows.columns)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
-    with pytest.raises(ValueError):
-        salted_semi_join(rows, keep, "k", counts, ["rid"], hot_share=0)
