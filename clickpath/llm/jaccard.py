@@ -99,21 +99,55 @@ def sketch_pieces(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def short_sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the number of shingles at each of SKETCH_BITS places."""
-    return np.packbits(np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+def parity_sketch(shingles: np.ndarray, most_bits: int = 1 << 40) -> bytes:
+    """Parity of the number of shingles at each place; from SKETCH_BITS places up to as many as shingles."""
+    bits = SKETCH_BITS
+    while bits < min(len(shingles), most_bits):
+        bits *= 2
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+class Sketches:
+    """Parity sketches of many rows; a longer one is folded in half to compare it with a shorter one."""
+
+    def __init__(self, data: list[bytes]):
+        self.width = np.array([len(d) for d in data], np.int64)
+        self.row = np.zeros(len(data), np.int64)
+        self.whole, self.folded = {}, {}
+        for width in np.unique(self.width).tolist():
+            rows = np.flatnonzero(self.width == width)
+            self.row[rows] = np.arange(len(rows))
+            whole = np.frombuffer(b"".join(data[k] for k in rows), np.uint64).reshape(len(rows), -1)
+            self.whole[width] = whole
+            self.folded[width // 2] = whole[:, : whole.shape[1] // 2] ^ whole[:, whole.shape[1] // 2 :]
+
+    def apart(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Hamming distance of rows x and y; 0, which rules nothing out, if one is over twice as long."""
+        found = np.zeros(len(x), np.int64)
+        least, most = np.minimum(self.width[x], self.width[y]), np.maximum(self.width[x], self.width[y])
+        for width in np.unique(least).tolist():
+            for other in (width, 2 * width):
+                at = np.flatnonzero((least == width) & (most == other))
+                if not len(at):
+                    continue
+                a, b = x[at], y[at]
+                a, b = np.where(self.width[a] <= self.width[b], a, b), np.where(self.width[a] <= self.width[b], b, a)
+                second = self.whole[width] if other == width else self.folded[width]
+                bits = self.whole[width][self.row[a]] ^ second[self.row[b]]
+                found[at] = np.bitwise_count(bits).sum(1, dtype=np.int64)
+        return found
 
 
 def with_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, node (the id of the shingle set) and its short sketch for each row."""
+    """doc_id, n_shingles, node (the id of the shingle set) and its sketches, a short and a full one, for each row."""
 
-    @F.arrow_udf("struct<n_shingles:long,node:long,sketch:binary>")
+    @F.arrow_udf("struct<n_shingles:long,node:long,sketch:binary,full_sketch:binary>")
     def described(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            sets = [(len(s), set_id(s), short_sketch(s)) for s in shingle_sets(column, words)]
-            fields = zip(*sets) if sets else ((), (), ())
-            arrays = [pa.array(f, t) for f, t in zip(fields, (pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.StructArray.from_arrays(arrays, ["n_shingles", "node", "sketch"])
+            sets = [(len(s), set_id(s), parity_sketch(s, SKETCH_BITS), parity_sketch(s)) for s in shingle_sets(column, words)]
+            fields = zip(*sets) if sets else ((), (), (), ())
+            arrays = [pa.array(f, t) for f, t in zip(fields, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
+            yield pa.StructArray.from_arrays(arrays, ["n_shingles", "node", "sketch", "full_sketch"])
 
     return docs.select("doc_id", described("text").alias("_set")).select("doc_id", "_set.*")
 
@@ -144,9 +178,9 @@ def piece_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(cut, "piece long, node long")
 
 
-def _possible(sketch: np.ndarray, size: np.ndarray, part: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int):
+def _possible(sketch: Sketches, size: np.ndarray, part: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int):
     """Distance of the sketches of rows x and y, and whether they can be linked and are not connected yet."""
-    apart = np.bitwise_count(sketch[x] ^ sketch[y]).sum(1, dtype=np.int64)
+    apart = sketch.apart(x, y)
     both = size[x] + size[y]
     return apart, (part[x] != part[y]) & (apart * (100 + percent) <= (100 - percent) * both)
 
@@ -163,8 +197,7 @@ def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
         def pairs(table: pa.Table) -> pa.RecordBatch:
             table = table.combine_chunks()
             piece, i, j, node, part, size = (table.column(k).to_numpy() for k in range(6))
-            data = b"".join(table.column(6).to_pylist())
-            sketch = np.frombuffer(data, np.uint64).reshape(-1, SKETCH_BITS // 64)
+            sketch = Sketches(table.column(6).to_pylist())
             new = (np.diff(piece, prepend=piece[0]) != 0) | (np.diff(i, prepend=i[0]) != 0) | (np.diff(j, prepend=j[0]) != 0)
             group = np.cumsum(new)
             sizes = np.bincount(group)
@@ -215,10 +248,25 @@ def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
+def possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of the node pairs (a, b) whose full sketches allow a link; the short ones say little about long texts."""
+
+    @F.arrow_udf("long")
+    def apart(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for a, b in batches:
+            rows = np.arange(len(a))
+            yield pa.array(Sketches(a.to_pylist() + b.to_pylist()).apart(rows, rows + len(a)))
+
+    sides = [nodes.select(F.col("node").alias(k), F.col("full_sketch").alias(f"_{k}"), F.col("n_shingles").alias(f"_n{k}"))
+             for k in ("a", "b")]
+    both = pairs.join(sides[0], "a").join(sides[1], "b").withColumn("_apart", apart("_a", "_b"))
+    return both.where(F.col("_apart") * (100 + percent) <= (F.col("_na") + F.col("_nb")) * (100 - percent)).select("a", "b")
+
+
 def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the node pairs (a, b) whose exact sets reach the threshold.
 
-    ``nodes`` gives one document for each node; only their texts are compared.
+    ``nodes`` gives one document and the sketches of each node; only those documents' texts are compared.
     """
 
     @F.arrow_udf("array<long>")
@@ -227,7 +275,7 @@ def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, perc
             sets = [s.astype(np.int64) for s in shingle_sets(column, words)]
             yield pa.array(sets, pa.list_(pa.int64()))
 
-    pairs = work_table(pairs, "candidate-pairs")
+    pairs = work_table(possible_pairs(pairs, nodes, percent), "candidate-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # Written out, so that Spark knows how few they are before it plans the join with the texts.
     wanted = work_table(ends.join(nodes, "node").select("doc_id", "node"), "candidate-documents")
@@ -273,7 +321,7 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     docs = docs.select("doc_id", "text")
     sets = work_table(with_sets(docs, words), "shingle-sets")
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "full_sketch")]
     )
     piece = Window.partitionBy("piece")
     shared = work_table(
@@ -284,14 +332,13 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
         "shared-pieces",
     )
     # A repeated text gives the same rows again.
-    described = shared.distinct().join(nodes.drop("doc_id"), "node")
-    ids = nodes.select("node", "doc_id")
+    described = shared.distinct().join(nodes.drop("doc_id", "full_sketch"), "node")
     first = near_pairs(described.withColumn("part", F.col("node")), percent, nearest=True)
-    links = work_table(linked(first, docs, ids, words, percent), "links")
+    links = work_table(linked(first, docs, nodes, words, percent), "links")
     parts = described.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
     second = near_pairs(parts.drop("component"), percent, nearest=False)
-    links = links.union(linked(second, docs, ids, words, percent))
-    found = sets.drop("sketch").join(components(links), "node", "left").withColumn(
+    links = links.union(linked(second, docs, nodes, words, percent))
+    found = sets.select("doc_id", "n_shingles", "node").join(components(links), "node", "left").withColumn(
         "part", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     )
     least = found.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("_least"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from clickpath.llm import jaccard
@@ -54,5 +55,17 @@ def test_bands_hold_all_possible_partners():
             assert (edges <= small * 100 // percent).sum() <= band + 1
 
 
+def test_sketches_never_overstate_the_difference():
+    draw = np.random.default_rng(1)
+    base = draw.integers(0, 1 << 62, 1100).astype(np.uint64)
+    sets = [np.unique(np.concatenate([base[:n], draw.integers(0, 1 << 62, 20).astype(np.uint64)])) for n in range(300, 1100, 50)]
+    sketches = jaccard.Sketches([jaccard.parity_sketch(s) for s in sets])
+    x, y = (k.ravel() for k in np.indices((len(sets), len(sets))))
+    real = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(x, y)])
+    found = sketches.apart(x, y)
+    assert (found <= real).all()
+    assert found.sum() > 0.3 * real.sum()
+
+
 def test_empty_table(spark):
     assert jaccard.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
