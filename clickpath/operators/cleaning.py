@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickpath.functions.columns import VIEW_ORDER, earliest_row, in_segment
-from clickpath.operators.skew import salted_semi_join
+from clickpath.operators.skew import salted_join, salted_semi_join
 from clickpath.schema import (
     CLICK_COLUMNS,
     PAGE_THRESHOLD,
@@ -175,9 +175,11 @@ def flagged_pairs(
     The per-user window runs over pairs, at most one per distinct page.
     """
     pairs = log.groupBy("userid", "fullurl").agg(F.count(F.lit(1)).alias("n"))
-    views = pairs.where(F.col("fullurl").isNotNull()).groupBy("fullurl").agg(F.sum("n").alias("_views"))
+    views = pairs.where(F.col("fullurl").isNotNull()).groupBy("fullurl").agg(
+        F.sum("n").alias("_views"), F.count(F.lit(1)).alias("n")
+    )
     popular = views.where(F.col("_views") > page_threshold).select("fullurl", F.lit(True).alias("popular"))
-    flagged = pairs.join(popular, "fullurl", "left").select(
+    flagged = salted_join(pairs, popular, "fullurl", views.select("fullurl", "n"), ["userid"], "left").select(
         "userid",
         "fullurl",
         "n",

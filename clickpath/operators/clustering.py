@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions.columns import center_line, nearest_center
+from clickpath.runtime import work_table
 from clickpath.schema import K, SEED
 
 Centers = Sequence[tuple[int, Sequence[float]]]
@@ -99,7 +100,12 @@ def fit_kmeans(
     max_iter: int = 20,
     tol: float = 1e-4,
 ) -> KMeansModel:
-    """Euclidean k-means (k-means|| start) fitted on an array column of the features."""
+    """Euclidean k-means (k-means|| start) fitted on an array column of the features.
+
+    Equal vectors are one row weighted by their number, so the fit iterates
+    over the distinct vectors only. The cost is that of all rows; the model's
+    own summary counts distinct vectors, not rows.
+    """
     if features.limit(1).count() == 0:
         raise ValueError("cannot fit k-means on an empty feature table")
     est = KMeans(
@@ -108,6 +114,7 @@ def fit_kmeans(
         maxIter=max_iter,
         tol=tol,
         featuresCol="features",
+        weightCol="weight",
         predictionCol="prediction",
         distanceMeasure="euclidean",
         initMode="k-means||",
@@ -115,7 +122,8 @@ def fit_kmeans(
         # k centers (few distinct vectors); the block solver does not.
         solver="row",
     )
-    return est.fit(vectors(features, vector).select("features"))
+    distinct = features.groupBy(vector).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return est.fit(work_table(vectors(distinct, vector).select("features", "weight"), "distinct_vectors"))
 
 
 def model_centers(model: KMeansModel) -> list[tuple[int, list[float]]]:

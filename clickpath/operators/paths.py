@@ -53,7 +53,11 @@ def encode_urls(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     it plans the join, and can split the rows of a hot page if both sides are
     shuffled.
     """
-    stored = work_table(dictionary.select("fullurl", "id"), "dictionary")
+    return attach_ids(log, work_table(dictionary.select("fullurl", "id"), "dictionary"))
+
+
+def attach_ids(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like :func:`encode_urls`, for a dictionary that is a stored table already."""
     return log.join(stored, "fullurl").select(*log.columns, "id")
 
 

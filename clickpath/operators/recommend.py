@@ -165,7 +165,14 @@ def recommend_for_visitors(
     cleaned: DataFrame, dictionary: DataFrame, centers: Centers, routes: DataFrame, width: int = VECTOR_WIDTH
 ) -> DataFrame:
     """For every cleaned visitor: their cluster and that cluster's pages they have not visited."""
-    paths = user_paths(encode_urls(cleaned, dictionary)).where(F.size("path") > 0)
+    return recommend_encoded(encode_urls(cleaned, dictionary), centers, routes, width)
+
+
+def recommend_encoded(
+    encoded: DataFrame, centers: Centers, routes: DataFrame, width: int = VECTOR_WIDTH
+) -> DataFrame:
+    """Like :func:`recommend_for_visitors`, for cleaned views that have their page ids."""
+    paths = user_paths(encoded).where(F.size("path") > 0)
     featurized = paths.withColumn("interest", interest_vector(F.size("path"), width))
     assigned = assign_clusters(featurized, centers).drop("distance")
     with_routes = attach_cluster_paths(assigned, routes)

@@ -28,19 +28,29 @@ def key_parts(counts: DataFrame, key: str) -> DataFrame:
     return counts.where(share > 1).select(key, F.ceil(share).cast("int").alias("_parts"))
 
 
-def salted_semi_join(
-    rows: DataFrame, keep: DataFrame, key: str, counts: DataFrame, spread_by: Sequence[str]
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str, counts: DataFrame, spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    """Rows of ``rows`` whose ``key`` is in ``keep``, with the rows of hot keys spread over several tasks.
+    """``rows`` joined with ``other`` on ``key``, with the rows of hot keys spread over several tasks.
 
     ``counts`` holds ``key`` and ``n`` (rows per key, NULL keys excluded);
     ``spread_by`` are columns of ``rows`` hashed to pick a row's part, which
     keeps the part the same when a task is retried.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(key_parts(counts, key))
     parts = F.coalesce("_parts", F.lit(1))
-    left = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts).cast("int"))
-    right = keep.select(key).join(hot, key, "left").select(
-        key, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt")
+    # Rows without a key match nothing; an outer join still has to spread them.
+    own_parts = F.when(F.col(key).isNull(), F.lit(partitions)).otherwise(parts)
+    left = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), own_parts).cast("int"))
+    right = other.join(hot, key, "left").select(
+        *other.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt")
     )
-    return left.join(right, [key, "_salt"], "left_semi").select(*rows.columns)
+    return left.join(right, [key, "_salt"], how).drop("_salt", "_parts")
+
+
+def salted_semi_join(
+    rows: DataFrame, keep: DataFrame, key: str, counts: DataFrame, spread_by: Sequence[str]
+) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is in ``keep``; see :func:`salted_join`."""
+    return salted_join(rows, keep.select(key), key, counts, spread_by, "left_semi").select(*rows.columns)

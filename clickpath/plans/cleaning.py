@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import cleaning, profiling
 from clickpath.runtime import fresh_dir
-from clickpath.sources.tables import read_pageviews
+from clickpath.sources.tables import read_pageviews, read_views
 
 
 def first_visit_sql(source: str) -> str:
@@ -124,7 +124,7 @@ FROM s4
 
 def path_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per number of cleaned rows, with the cumulative share."""
-    return profiling.path_length_histogram(cleaning.clean_clicks(read_pageviews(spark, tables_dir)))
+    return profiling.path_length_histogram(cleaning.clean_clicks(read_views(spark, tables_dir)))
 
 
 PATH_LENGTH_HISTOGRAM_SQL = f"""

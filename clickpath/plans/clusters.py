@@ -9,12 +9,12 @@ from clickpath.plans.cleaning import clean_log_sql
 from clickpath.plans.paths import features_sql
 from clickpath.runtime import fresh_dir
 from clickpath.sources.artifacts import write_center_lines as write_lines
-from clickpath.sources.tables import collect_centers, read_center_lines, read_centers, read_pageviews
+from clickpath.sources.tables import collect_centers, read_center_lines, read_centers, read_views
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Featurized users of the cleaned log (28 views, width 28)."""
-    return paths.featurize(cleaning.clean_clicks(read_pageviews(spark, tables_dir)), 28, 28)[1]
+    return paths.featurize(cleaning.clean_clicks(read_views(spark, tables_dir)), 28, 28)[1]
 
 
 def _assigned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ PARSE_CENTER_LINES_SQL = center_lines_sql("center_lines")
 
 def cluster_section_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each site section in the featurized views of each saved cluster's members."""
-    kept = paths.kept_views(cleaning.clean_clicks(read_pageviews(spark, tables_dir)), 28)
+    kept = paths.kept_views(cleaning.clean_clicks(read_views(spark, tables_dir)), 28)
     centers = collect_centers(read_centers(spark, tables_dir))
     assigned = clustering.assign_clusters(paths.featurize_kept(kept, 28)[1], centers)
     return clustering.cluster_section_mix(kept, assigned)

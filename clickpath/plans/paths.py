@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpath.operators import cleaning, paths
 from clickpath.plans.cleaning import clean_log_sql, first_n_sql
 from clickpath.runtime import fresh_dir
-from clickpath.sources.tables import read_pageviews, read_url_ids
+from clickpath.schema import VIEW_COLUMNS
+from clickpath.sources.tables import read_pageviews, read_url_ids, read_views
 from clickpath.sources.artifacts import save_dictionary, load_dictionary
 
 
@@ -86,7 +87,7 @@ feats AS (SELECT userid, path, {interest_sql('len(path)', width)} AS interest FR
 def _featurize_job(
     spark: SparkSession, log: DataFrame, cap: int, width: int, out_dir: str | None, name: str
 ) -> DataFrame:
-    dictionary, features = paths.featurize(cleaning.clean_clicks(log), cap, width)
+    dictionary, features = paths.featurize(cleaning.clean_clicks(log.select(*VIEW_COLUMNS)), cap, width)
     root = out_dir or fresh_dir(spark, name)
     save_dictionary(dictionary, f"{root}/url_dictionary")
     features.write.mode("overwrite").parquet(f"{root}/features")
@@ -123,7 +124,7 @@ FROM feats
 
 def save_url_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The training run's dictionary (cleaned log, first 28 views per user), saved and read back."""
-    kept = cleaning.first_n_clicks(cleaning.clean_clicks(read_pageviews(spark, tables_dir)), 28)
+    kept = cleaning.first_n_clicks(cleaning.clean_clicks(read_views(spark, tables_dir)), 28)
     path = f"{out_dir or fresh_dir(spark, 'save_url_dictionary')}/url_dictionary"
     save_dictionary(paths.url_dictionary(kept), path)
     return load_dictionary(spark, path)
@@ -137,7 +138,7 @@ SELECT fullurl, id FROM newdict
 
 def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of consecutive page pairs over users' cleaned paths."""
-    return paths.page_transitions(cleaning.clean_clicks(read_pageviews(spark, tables_dir)))
+    return paths.page_transitions(cleaning.clean_clicks(read_views(spark, tables_dir)))
 
 
 PAGE_TRANSITIONS_SQL = f"""

@@ -15,12 +15,13 @@ from clickpath.sources.tables import (
     read_center_lines,
     read_centers,
     read_pageviews,
+    read_views,
     read_url_ids,
 )
 
 
 def _cleaned(spark: SparkSession, tables_dir: str, table: str = "pageviews") -> DataFrame:
-    return cleaning.clean_clicks(read_pageviews(spark, tables_dir, table))
+    return cleaning.clean_clicks(read_views(spark, tables_dir, table))
 
 
 def split_test_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ SPLIT_TEST_USERS_SQL = f"WITH {clean_log_sql('pageviews')} {split_sql('s4')}"
 
 def test_cohort_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned views of the test users."""
-    return recommend.test_cohort_clicks(_cleaned(spark, tables_dir))
+    return recommend.test_cohort_clicks(cleaning.clean_clicks(read_pageviews(spark, tables_dir)))
 
 
 TEST_COHORT_CLICKS_SQL = f"""

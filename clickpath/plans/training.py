@@ -17,14 +17,14 @@ from clickpath.operators import clustering, recommend
 from clickpath.operators.cleaning import clean_clicks
 from clickpath.operators.paths import featurize
 from clickpath.runtime import fresh_dir, work_table
-from clickpath.schema import FULL_LOG_CAP, K, PATH_CAP, SEED, VECTOR_WIDTH
+from clickpath.schema import FULL_LOG_CAP, K, PATH_CAP, SEED, VECTOR_WIDTH, VIEW_COLUMNS
 from clickpath.sources.artifacts import (
     load_model,
     save_dictionary,
     save_model,
     write_center_lines,
 )
-from clickpath.sources.tables import read_pageviews
+from clickpath.sources.tables import read_pageviews, read_views
 
 
 class TrainedModel(NamedTuple):
@@ -66,7 +66,7 @@ def _route_summary(trained: TrainedModel) -> DataFrame:
 
 
 def _train_job(spark, log, cap, width, out_dir, name) -> DataFrame:
-    trained = train(clean_clicks(log), cap, width)
+    trained = train(clean_clicks(log.select(*VIEW_COLUMNS)), cap, width)
     root = out_dir or fresh_dir(spark, name)
     save_training(spark, trained, root, {"cap": cap, "width": width, "k": K, "seed": SEED})
     return _route_summary(trained)
@@ -90,28 +90,26 @@ def train_full_log_model(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means (k 10, seed 100) on the cleaned log's width-28 interest vectors: one row per centroid."""
-    _, features = featurize(clean_clicks(read_pageviews(spark, tables_dir)), PATH_CAP, VECTOR_WIDTH)
+    _, features = featurize(clean_clicks(read_views(spark, tables_dir)), PATH_CAP, VECTOR_WIDTH)
     features = work_table(features, "features")
     model = clustering.fit_kmeans(features, K, SEED)
-    sizes = model.summary.clusterSizes
-    rows = [(i, int(sizes[i]), c) for i, c in clustering.model_centers(model)]
-    return spark.createDataFrame(rows, "cluster int, users long, center array<double>")
+    centers = spark.createDataFrame(clustering.model_centers(model), "cluster int, center array<double>")
+    sizes = clustering.cluster_sizes(clustering.predict(model, features), centers)
+    return centers.join(sizes, F.col("cluster") == F.col("prediction")).select("cluster", "users", "center")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit, save (replacing a saved model), reload, and predict with both models."""
-    _, features = featurize(clean_clicks(read_pageviews(spark, tables_dir)), PATH_CAP, VECTOR_WIDTH)
+    _, features = featurize(clean_clicks(read_views(spark, tables_dir)), PATH_CAP, VECTOR_WIDTH)
     features = work_table(features, "features")
     model = clustering.fit_kmeans(features, K, SEED)
     path = f"{out_dir or fresh_dir(spark, 'model_roundtrip')}/model"
     save_model(model, path)
     save_model(model, path)  # a second save must replace the first
     reloaded = load_model(path)
-    fitted = clustering.predict(model, features).select("userid", F.col("prediction").alias("prediction_fitted"))
-    again = clustering.predict(reloaded, features).select(
-        "userid", F.col("prediction").alias("prediction_reloaded")
-    )
-    return fitted.join(again, "userid")
+    fitted = clustering.predict(model, features).withColumnRenamed("prediction", "prediction_fitted")
+    again = clustering.predict(reloaded, fitted)
+    return again.select("userid", "prediction_fitted", F.col("prediction").alias("prediction_reloaded"))
 
 
 def choose_k_sweep(spark: SparkSession, tables_dir: str, ks=range(2, 21)) -> DataFrame:
@@ -120,7 +118,7 @@ def choose_k_sweep(spark: SparkSession, tables_dir: str, ks=range(2, 21)) -> Dat
     ``clusters`` is the number of centroids actually returned, which can be
     below k when the data have fewer distinct vectors.
     """
-    _, features = featurize(clean_clicks(read_pageviews(spark, tables_dir)), PATH_CAP, VECTOR_WIDTH)
+    _, features = featurize(clean_clicks(read_views(spark, tables_dir)), PATH_CAP, VECTOR_WIDTH)
     features = work_table(features, "features")
     rows = []
     for k in ks:
@@ -136,7 +134,7 @@ def out_of_sample_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     who is not a test user, with its own dictionary; test users are encoded
     with that dictionary and scored against its cluster paths.
     """
-    cleaned = work_table(clean_clicks(read_pageviews(spark, tables_dir)), "cleaned")
+    cleaned = work_table(clean_clicks(read_views(spark, tables_dir)), "cleaned")
     test_users = recommend.split_test_users(cleaned).where("is_test").select("userid")
     rows = []
     for setting, train_rows in (

@@ -34,6 +34,9 @@ LOG_SCHEMA = T.StructType(
 # Columns kept by the attribute cut (user, URL, time, plus the tie-breaker).
 CLICK_COLUMNS = ["event_id", "userid", "fullurl", "timestamp_format"]
 
+# What cleaning itself reads: user, URL and the columns that order views.
+VIEW_COLUMNS = [*CLICK_COLUMNS, "received_at"]
+
 URL_IDS_SCHEMA = T.StructType(
     [
         T.StructField("fullurl", T.StringType(), True),

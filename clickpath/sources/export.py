@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.columns import greatest_row, unpack_row
-from clickpath.runtime import cut_lineage
+from clickpath.runtime import work_table
 from clickpath.schema import LOG_COLUMNS
 from clickpath.sources.tables import read_log
 
@@ -47,9 +47,10 @@ def merged_export(target: DataFrame, updates: DataFrame) -> DataFrame:
 def merge_into_export(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
     """Merge ``updates`` into the parquet export table at ``path`` and rewrite it in place.
 
-    The merged rows are first checkpointed to the shared work folder, so the
-    rewrite no longer reads the files it replaces.
+    The merged rows are first written as a table in the shared work folder, so
+    the rewrite does not read the files it replaces. That table stays: if the
+    rewrite is cut off, the merged rows can be taken from it.
     """
-    merged = cut_lineage(merged_export(read_log(spark, path), updates))
+    merged = work_table(merged_export(read_log(spark, path), updates), "merged_export")
     merged.write.mode("overwrite").parquet(path)
     return read_log(spark, path)

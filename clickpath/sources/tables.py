@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpath.functions.columns import parse_center_line
-from clickpath.schema import LOG_COLUMNS, LOG_SCHEMA
+from clickpath.schema import LOG_COLUMNS, LOG_SCHEMA, VIEW_COLUMNS
 
 # The most centroids a model may have for them to be inlined into every task.
 MAX_CENTERS = 10_000
@@ -64,6 +64,11 @@ def read_pageviews(spark: SparkSession, tables_dir: str, name: str = "pageviews"
     return read_log(spark, table_path(tables_dir, name)).select(*LOG_COLUMNS)
 
 
+def read_views(spark: SparkSession, tables_dir: str, name: str = "pageviews") -> DataFrame:
+    """The log's :data:`VIEW_COLUMNS`, for jobs that do not return whole log rows."""
+    return read_pageviews(spark, tables_dir, name).select(*VIEW_COLUMNS)
+
+
 def saved_dictionary(url_ids: DataFrame) -> DataFrame:
     """A stored URL dictionary as ``fullurl string, id bigint``, one row per URL.
 

@@ -1,9 +1,9 @@
 """Streaming traffic counts: page views per viewing hour and distinct users per viewing day.
 
-Both keep a compacted state per viewing day (pre-aggregated rows), merge
-each micro-batch into the days it touches and recompute only those days.
-Late rows therefore update the right hour or day whenever they arrive, and
-distinct counts stay exact.
+Spark's deduplication state remembers which users a period has had, so each
+batch adds only its new users, and views are sums over batches. Late rows
+therefore count in the right period whenever they arrive, and distinct counts
+stay exact.
 """
 
 from __future__ import annotations
@@ -11,29 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.streaming.common import BucketState, log_stream, run_to_completion, touched_values
+from clickpath.streaming.common import log_stream, run_to_completion, write_batch
 
-def _epoch() -> F.Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+HOUR_SUMS = "window_start timestamp_ntz, views bigint, dropped bigint, newest timestamp_ntz, batch_id int"
+HOUR_USERS = "window_start timestamp_ntz, users bigint, batch_id int"
+DAY_USERS = "day date, users bigint, batch_id int"
 
 
 def _hour_start(ts: F.Column) -> F.Column:
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", _epoch(), ts), _epoch())
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, ts), epoch)
 
 
-HOURLY_STATE = "bucket int, window_start timestamp_ntz, userid string, counted boolean, n bigint"
-HOURLY_RESULT = "bucket int, window_start timestamp_ntz, views bigint, users bigint, dropped bigint"
-DAILY_STATE = "bucket int, day date, userid string"
-DAILY_RESULT = "bucket int, day date, users bigint"
+def _sum_batches(rows: DataFrame, period: str, sums: list[F.Column], out_dir: str, name: str) -> None:
+    """Aggregate each micro-batch per period and add the result to the table ``name``."""
+    query = (
+        rows.writeStream.foreachBatch(
+            lambda batch, batch_id: write_batch(batch.groupBy(period).agg(*sums), f"{out_dir}/{name}", batch_id)
+        )
+        .option("checkpointLocation", f"{out_dir}/checkpoint_{name}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_completion(query)
 
 
-def hourly_counts(state: DataFrame) -> DataFrame:
-    """Per hour: counted views, distinct users among them, and rows dropped as too late."""
-    return state.groupBy("bucket", "window_start").agg(
-        F.coalesce(F.sum(F.when(F.col("counted"), F.col("n"))), F.lit(0)).cast("long").alias("views"),
-        F.count_distinct(F.when(F.col("counted"), F.col("userid"))).alias("users"),
-        F.coalesce(F.sum(F.when(~F.col("counted"), F.col("n"))), F.lit(0)).cast("long").alias("dropped"),
-    )
+def _add_new_users(rows: DataFrame, period: str, out_dir: str) -> None:
+    """Count in each micro-batch the users that their period has not had before."""
+    new = rows.where(F.col("userid").isNotNull()).select(period, "userid").dropDuplicates([period, "userid"])
+    _sum_batches(new, period, [F.count(F.lit(1)).alias("users")], out_dir, "users")
 
 
 def stream_page_views_hourly(
@@ -42,95 +48,41 @@ def stream_page_views_hourly(
     out_dir: str,
     allowed_lateness_hours: int = 1,
     max_files_per_trigger: int | None = None,
-    days_per_bucket: int = 7,
+    input_ended: bool = True,
 ) -> DataFrame:
     """Views per viewing hour; a row counts only if received before the hour's end plus the lateness.
 
-    Rows received later are counted as ``dropped`` in their hour. The state,
-    kept per span of ``days_per_bucket`` viewing days, is one row per (hour,
-    user, counted) with its row count; a batch merges its rows into the spans
-    it touches and rewrites their hourly rows, so an hour's row is replaced
-    whenever rows for it arrive.
+    Rows received later are counted as ``dropped`` in their hour. The log
+    arrives in ``received_at`` order, so an hour's views and users are final
+    once a row received after that limit has arrived. With ``input_ended`` the
+    hours still open are returned as well; otherwise they are left out until
+    they are final.
     """
-    state = BucketState(spark, f"{out_dir}/state", HOURLY_STATE)
-    result = BucketState(spark, f"{out_dir}/hourly", HOURLY_RESULT)
     rows = log_stream(spark, source_dir, max_files_per_trigger).where(F.col("timestamp_format").isNotNull())
-    start = _hour_start(F.col("timestamp_format"))
-    limit = F.timestamp_add("HOUR", F.lit(1 + allowed_lateness_hours), start)
-    tagged = rows.select(
-        F.floor(F.timestamp_diff("HOUR", _epoch(), F.col("timestamp_format")) / (24 * days_per_bucket))
-        .cast("int")
-        .alias("bucket"),
-        start.alias("window_start"),
-        "userid",
-        (F.col("received_at") < limit).alias("counted"),
-    )
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        compact = batch.groupBy("bucket", "window_start", "userid", "counted").agg(F.count(F.lit(1)).alias("n"))
-        compact = compact.persist()
-        touched = touched_values(compact, "bucket")
-        if touched:
-            merged = (
-                state.read(touched, before=batch_id)
-                .unionByName(compact)
-                .groupBy("bucket", "window_start", "userid", "counted")
-                .agg(F.sum("n").alias("n"))
-                .persist()
-            )
-            state.write(merged, batch_id, touched)
-            result.write(hourly_counts(merged), batch_id, touched)
-            merged.unpersist()
-        compact.unpersist()
-
-    query = (
-        tagged.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    return result.read().select("window_start", "views", "users", "dropped")
+    limit = F.timestamp_add("HOUR", F.lit(1 + allowed_lateness_hours), F.col("window_start"))
+    rows = rows.select(_hour_start(F.col("timestamp_format")).alias("window_start"), "userid", "received_at")
+    rows = rows.withColumn("counted", F.col("received_at") < limit)
+    sums = [
+        F.count_if("counted").alias("views"),
+        F.count_if(~F.col("counted")).alias("dropped"),
+        F.max("received_at").alias("newest"),
+    ]
+    # Users come second: they have then seen every row that closed an hour.
+    _sum_batches(rows, "window_start", sums, out_dir, "views")
+    _add_new_users(rows.where("counted"), "window_start", out_dir)
+    views = spark.read.schema(HOUR_SUMS).parquet(f"{out_dir}/views")
+    users = spark.read.schema(HOUR_USERS).parquet(f"{out_dir}/users")
+    hours = views.groupBy("window_start").agg(F.sum("views").alias("views"), F.sum("dropped").alias("dropped"))
+    if not input_ended:
+        hours = hours.where(limit <= views.agg(F.max("newest")).scalar())
+    found = hours.join(users.groupBy("window_start").agg(F.sum("users").alias("users")), "window_start", "left")
+    return found.select("window_start", "views", F.coalesce("users", F.lit(0)).alias("users"), "dropped")
 
 
 def stream_daily_active_users(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    max_files_per_trigger: int | None = None,
-    days_per_bucket: int = 7,
+    spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Exact distinct users per viewing day, updated when late rows for a day arrive.
-
-    The state is the distinct (day, user) pairs, kept per span of
-    ``days_per_bucket`` days; a batch merges its pairs into the spans it
-    touches and recounts only their days.
-    """
-    state = BucketState(spark, f"{out_dir}/state", DAILY_STATE)
-    result = BucketState(spark, f"{out_dir}/daily", DAILY_RESULT)
-    rows = log_stream(spark, source_dir, max_files_per_trigger).where(
-        F.col("timestamp_format").isNotNull() & F.col("userid").isNotNull()
-    )
-    day = F.to_date("timestamp_format")
-    span = F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / days_per_bucket).cast("int")
-    pairs = rows.select(span.alias("bucket"), day.alias("day"), "userid")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct().persist()
-        touched = touched_values(fresh, "bucket")
-        if touched:
-            merged = state.read(touched, before=batch_id).unionByName(fresh).distinct().persist()
-            state.write(merged, batch_id, touched)
-            counts = merged.groupBy("bucket", "day").agg(F.count(F.lit(1)).alias("users"))
-            result.write(counts, batch_id, touched)
-            merged.unpersist()
-        fresh.unpersist()
-
-    query = (
-        pairs.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    return result.read().select("day", "users")
+    """Exact distinct users per viewing day, updated when late rows for a day arrive."""
+    rows = log_stream(spark, source_dir, max_files_per_trigger).where(F.col("timestamp_format").isNotNull())
+    _add_new_users(rows.withColumn("day", F.to_date("timestamp_format")), "day", out_dir)
+    return spark.read.schema(DAY_USERS).parquet(f"{out_dir}/users").groupBy("day").agg(F.sum("users").alias("users"))

@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: the log source, idempotent batch writes, partition refresh.
+"""Shared pieces of the streaming jobs: the log source and tables written batch by batch.
 
 Exactly-once output across stops and restarts comes from two rules:
 
@@ -6,10 +6,10 @@ Exactly-once output across stops and restarts comes from two rules:
   reuses on restart;
 * every micro-batch writes only partitions tagged with its batch id, with
   dynamic partition overwrite, so a batch replayed after a failure replaces
-  its own earlier output instead of adding to it;
-* jobs that keep state between batches keep it compacted per bucket
-  (:class:`BucketState`) and read only the newest version of the buckets a
-  batch touches.
+  its own earlier output instead of adding to it.
+
+A batch writes only what it adds or changes. A later row of a key replaces an
+earlier one when the table is read (:func:`newest_rows`).
 """
 
 from __future__ import annotations
@@ -22,10 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpath.schema import LOG_SCHEMA
 
-# More distinct partition values than this in one micro-batch is not a
-# partition refresh any more; the job then recomputes everything.
-MAX_TOUCHED_PARTITIONS = 100_000
-
 
 def log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The page-view log arriving as parquet files in ``source_dir`` (declared schema, no inference)."""
@@ -59,73 +55,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     )
 
 
-def touched_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a partition column in a micro-batch (bounded by the partitioning)."""
-    values = df.select(column).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(values) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"a micro-batch touches more than {MAX_TOUCHED_PARTITIONS} partitions of {column}")
-    return [r[0] for r in values]
-
-
 def read_result(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The rows of a table written batch by batch with :func:`write_batch`."""
     return spark.read.parquet(path).select(*columns)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def create_table(spark: SparkSession, path: str, schema: str) -> None:
+    """Make the folder of a table written batch by batch; one that exists keeps its rows."""
+    write_batch(spark.createDataFrame([], schema), path, -1)
 
 
-class BucketState:
-    """Compacted per-bucket state of a streaming job, versioned by batch id.
+def rows_upto(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows that batches up to ``batch_id`` wrote, with their ``batch_id``."""
+    return spark.read.schema(f"{schema}, batch_id int").parquet(path).where(F.col("batch_id") <= batch_id)
 
-    ``data/bucket=<b>/version=<batch>`` holds a bucket's state as of a batch;
-    ``manifest/batch_id=<batch>`` lists the buckets that batch wrote. Readers
-    take, per bucket, the newest version below a batch id, so a batch reads
-    only the current state of the buckets it touches - never the whole
-    history - and a replayed batch rewrites exactly its own version.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.data = f"{path}/data"
-        self.manifest = f"{path}/manifest"
-        self.schema = schema
-
-    def _versions(self, before: int | None) -> dict[int, int]:
-        """Newest version per bucket (one row per bucket, collected)."""
-        if not _exists(self.spark, self.manifest):
-            return {}
-        m = self.spark.read.parquet(self.manifest)
-        if before is not None:
-            m = m.where(F.col("batch_id") < before)
-        rows = m.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect()
-        return {int(r.bucket): int(r.v) for r in rows}
-
-    def read(self, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
-        versions = self._versions(before)
-        if buckets is not None:
-            versions = {b: v for b, v in versions.items() if b in set(buckets)}
-        empty = self.spark.createDataFrame([], self.schema)
-        if not versions:
-            return empty
-        cond = F.lit(False)
-        for b, v in versions.items():
-            cond = cond | ((F.col("bucket") == b) & (F.col("version") == v))
-        rows = self.spark.read.schema(f"{self.schema}, version int").parquet(self.data).where(cond)
-        return rows.select(*empty.columns)
-
-    def write(self, rows: DataFrame, batch_id: int, buckets: list[int]) -> None:
-        """Write the new state of ``buckets`` as version ``batch_id``, then record it."""
-        (
-            rows.withColumn("version", F.lit(int(batch_id)))
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "version")
-            .parquet(self.data)
-        )
-        listed = self.spark.createDataFrame([(int(b),) for b in buckets], "bucket int")
-        write_batch(listed.coalesce(1), self.manifest, batch_id)
+def newest_rows(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """For each key the row that the latest batch wrote."""
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*columns), "batch_id").alias("_row"))
+    return newest.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns])

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators.cleaning import filter_segment
-from clickpath.schema import LOG_COLUMNS, SEGMENT_AREA, SEGMENT_KEYWORD
+from clickpath.schema import LOG_COLUMNS, LOG_SCHEMA, SEGMENT_AREA, SEGMENT_KEYWORD
 from clickpath.sources.tables import read_log
-from clickpath.streaming.common import log_stream, read_result, run_to_completion, write_batch
+from clickpath.streaming.common import create_table, log_stream, rows_upto, run_to_completion, write_batch
 
 
 def stream_segment_export(
@@ -44,34 +44,43 @@ def stream_dedup_clicks(
 ) -> DataFrame:
     """Pass each event id of the log stream on once, into the clean log ``out_dir/clean_log``.
 
-    A streaming aggregation keeps, per event id, the least row by
-    (``received_at``, other columns in table order) in the state store,
-    together with the batch time it was first and last seen. Each
-    micro-batch appends the event ids first seen in it; copies arriving later
-    only touch the state. The input arrives in ``received_at`` order, so the
-    first batch holding an event id holds its earliest copy.
+    Of the rows with one event id, the least by ``received_at`` and then the
+    other columns in table order (NULL lowest) stays. The input arrives in
+    ``received_at`` order, so a row is settled as soon as a later one has
+    arrived. Rows received at the newest time so far are marked ``waiting``:
+    the next batch takes them up again, with any copies received at the same
+    time. The result includes those of the last batch.
     """
     order = ["received_at", *[c for c in LOG_COLUMNS if c != "received_at"]]
-    stream = log_stream(spark, source_dir, max_files_per_trigger).withColumn("_seen", F.current_timestamp())
-    best = stream.groupBy("event_id").agg(
-        F.min(F.struct(*order)).alias("_row"),
-        F.min("_seen").alias("_first"),
-        F.max("_seen").alias("_last"),
-    )
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in LOG_SCHEMA)}, waiting boolean"
     target = f"{out_dir}/clean_log"
+    create_table(spark, target, schema)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("_first") == F.col("_last")).select(
-            *[F.col(f"_row.{c}").alias(c) for c in LOG_COLUMNS]
+        before = rows_upto(spark, target, schema, batch_id - 1)
+        waiting = before.where(F.col("waiting") & (F.col("batch_id") == batch_id - 1))
+        rows = waiting.select(*LOG_COLUMNS).union(batch.select(*LOG_COLUMNS))
+        least = rows.groupBy("event_id").agg(F.min(F.struct(*order)).alias("_row"))
+        least = least.select(*[F.col(f"_row.{c}").alias(c) for c in LOG_COLUMNS]).persist()
+        # Only ids of this batch are looked up, so the clean log itself need not be shuffled.
+        ids = least.select(F.col("event_id").alias("_id"))
+        settled = before.where(~F.col("waiting")).select(F.col("event_id").alias("_known"))
+        known = settled.join(ids, F.col("_known").eqNullSafe(F.col("_id")), "left_semi")
+        newest = least.agg(F.max("received_at")).scalar()
+        fresh = least.join(known, F.col("event_id").eqNullSafe(F.col("_known")), "left_anti").withColumn(
+            "waiting", F.coalesce(F.col("received_at") >= newest, F.lit(False))
         )
         write_batch(fresh, target, batch_id)
+        least.unpersist()
 
     query = (
-        best.writeStream.outputMode("update")
-        .foreachBatch(append_new)
+        log_stream(spark, source_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(append_new)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_to_completion(query)
-    return read_result(spark, target, LOG_COLUMNS)
+    found = spark.read.schema(f"{schema}, batch_id int").parquet(target)
+    last = found.agg(F.max("batch_id")).scalar()
+    return found.where(~F.col("waiting") | (F.col("batch_id") == last)).select(*LOG_COLUMNS)

@@ -1,12 +1,10 @@
-"""Streaming per-visitor tables: page paths and served recommendations, upserted per user bucket.
-
-Users are spread over ``buckets`` hash buckets. Each job keeps a compacted
-state per bucket (each user's first view of each page), versioned by batch
-id; a micro-batch merges its rows into the state of the buckets it touches
-and writes those buckets' new results as a new version. A user's row
-therefore always equals the batch computation over all of their rows so
-far, whatever order their views arrived in, and a replayed batch rewrites
-exactly its own version.
+"""Streaming per-visitor tables: page paths and served recommendations, kept current as views arrive.
+
+Each micro-batch adds its first view of every (user, page) to a table of
+views. Only users whose result can have changed are computed again, from all
+of their views so far, and only their rows are written. A user's newest row
+therefore equals the batch computation over all of their rows, whatever order
+they arrived in, and a replayed batch replaces exactly its own rows.
 """
 
 from __future__ import annotations
@@ -14,45 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators.cleaning import clean_clicks, first_visit_dedup
+from clickpath.operators.cleaning import clean_clicks, first_visit_dedup, url_views
 from clickpath.operators.clustering import Centers
-from clickpath.operators.paths import encode_urls, user_paths
-from clickpath.operators.recommend import recommend_for_visitors
-from clickpath.schema import LOG_COLUMNS, PAGE_THRESHOLD
-from clickpath.streaming.common import (
-    BucketState,
-    log_stream,
-    run_to_completion,
-    touched_values,
-    write_batch,
-)
-
-
-def user_bucket(userid: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(userid), F.lit(int(buckets))).cast("int")
-
-
-PATH_STATE = "bucket int, userid string, id bigint, timestamp_format timestamp_ntz, event_id bigint"
-PATH_RESULT = "bucket int, userid string, path array<bigint>, path_text string"
-VIEW_STATE = (
-    "bucket int, event_id bigint, userid string, pagetitle string, fullurl string, "
-    "timestamp_format timestamp_ntz, realareacode string, useragent string, referrer string, "
-    "received_at timestamp_ntz"
-)
-VISITOR_RESULT = "bucket int, userid string, prediction int, recommended array<bigint>"
-
-
-def _first_views(rows: DataFrame) -> DataFrame:
-    """Each (bucket, user, page)'s first view by (time, event id)."""
-    return (
-        rows.groupBy("bucket", "userid", "id")
-        .agg(F.min(F.struct("timestamp_format", "event_id")).alias("at"))
-        .select(
-            "bucket", "userid", "id",
-            F.col("at.timestamp_format").alias("timestamp_format"),
-            F.col("at.event_id").alias("event_id"),
-        )
+from clickpath.operators.paths import attach_ids, user_paths
+from clickpath.operators.recommend import recommend_encoded
+from clickpath.runtime import work_table
+from clickpath.schema import PAGE_THRESHOLD, VIEW_COLUMNS
+from clickpath.streaming.common import log_stream, newest_rows, rows_upto, run_to_completion, write_batch
+
+ENCODED_VIEWS = "userid string, id bigint, timestamp_format timestamp_ntz, event_id bigint"
+VIEWS = "event_id bigint, userid string, fullurl string, timestamp_format timestamp_ntz, received_at timestamp_ntz"
+URL_VIEWS = "fullurl string, n bigint"
+PATHS = "userid string, path array<bigint>, path_text string"
+VISITORS = "userid string, prediction int, recommended array<bigint>"
+
+
+def _run(stream: DataFrame, per_batch, out_dir: str) -> None:
+    query = (
+        stream.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
+    run_to_completion(query)
+
+
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest row of every user."""
+    rows = spark.read.schema(f"{schema}, batch_id int").parquet(path)
+    return newest_rows(rows, "userid", [c for c in rows.columns if c not in ("userid", "batch_id")])
 
 
 def incremental_user_paths(
@@ -60,41 +48,27 @@ def incremental_user_paths(
     source_dir: str,
     dictionary: DataFrame,
     out_dir: str,
-    buckets: int = 16,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A table of user paths (``out_dir/paths``) kept current as views stream in.
 
-    The state is each (user, page)'s first view, compacted per user bucket.
-    A batch merges its own first views into the state of the buckets it
-    touches and rebuilds those buckets' paths, so a late view that belongs
-    before earlier-received ones lands in its place, and the work per batch
-    is bounded by the state of the touched buckets, not by the history.
+    A batch rebuilds the paths of its own users only. A late view that belongs
+    before earlier-received ones lands in its place.
     """
-    state = BucketState(spark, f"{out_dir}/state", PATH_STATE)
-    paths = BucketState(spark, f"{out_dir}/paths", PATH_RESULT)
+    stored = work_table(dictionary.select("fullurl", "id"), "dictionary")
     stream = log_stream(spark, source_dir, max_files_per_trigger).where(F.col("userid").isNotNull())
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        encoded = encode_urls(batch, dictionary).withColumn("bucket", user_bucket(F.col("userid"), buckets))
-        fresh = _first_views(encoded).persist()
-        touched = touched_values(fresh, "bucket")
-        if touched:
-            merged = _first_views(state.read(touched, before=batch_id).unionByName(fresh)).persist()
-            state.write(merged, batch_id, touched)
-            rebuilt = user_paths(merged).withColumn("bucket", user_bucket(F.col("userid"), buckets))
-            paths.write(rebuilt.select("bucket", "userid", "path", "path_text"), batch_id, touched)
-            merged.unpersist()
-        fresh.unpersist()
+        first = attach_ids(batch, stored).groupBy("userid", "id").agg(
+            F.min(F.struct("timestamp_format", "event_id")).alias("at")
+        )
+        write_batch(first.select("userid", "id", "at.*"), f"{out_dir}/views", batch_id)
+        views = rows_upto(spark, f"{out_dir}/views", ENCODED_VIEWS, batch_id)
+        changed = views.where(F.col("batch_id") == batch_id).select("userid").distinct()
+        write_batch(user_paths(views.join(changed, "userid", "left_semi")), f"{out_dir}/paths", batch_id)
 
-    query = (
-        stream.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    return paths.read().select("userid", "path", "path_text")
+    _run(stream, per_batch, out_dir)
+    return _table(spark, f"{out_dir}/paths", PATHS)
 
 
 def stream_recommendations(
@@ -104,68 +78,37 @@ def stream_recommendations(
     centers: Centers,
     routes: DataFrame,
     out_dir: str,
-    buckets: int = 16,
     page_threshold: int = PAGE_THRESHOLD,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A visitor table (``out_dir/visitors``) of served recommendations kept current as views stream in.
 
-    The state is each (user, page)'s first view (the row cleaning keeps),
-    compacted per user bucket. Page popularity is global, so view counts per
-    URL are kept per batch, together with the buckets each URL was seen in.
-    A batch touches the buckets of its own users and, when a URL becomes
-    popular in it, the buckets of that URL's earlier viewers; those buckets
-    are cleaned and scored again with the updated popular pages.
+    Page popularity is global, so views per URL are summed over batches. A
+    batch changes the results of its own users and, when a page becomes
+    popular in it, those of everyone who saw that page before. Popularity and
+    visits only grow, so a visitor once served stays in the table.
     """
-    url_counts = f"{out_dir}/url_counts"
-    url_buckets = f"{out_dir}/url_buckets"
-    state = BucketState(spark, f"{out_dir}/state", VIEW_STATE)
-    visitors = BucketState(spark, f"{out_dir}/visitors", VISITOR_RESULT)
+    stored = work_table(dictionary.select("fullurl", "id"), "dictionary")
     stream = log_stream(spark, source_dir, max_files_per_trigger)
 
-    def counts_upto(batch_id: int) -> DataFrame:
-        return spark.read.parquet(url_counts).where(F.col("batch_id") <= batch_id)
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        counts = batch.where(F.col("fullurl").isNotNull()).groupBy("fullurl").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(counts, url_counts, batch_id)
-        # Cleaning keeps only each (user, page)'s earliest view, so the state
-        # keeps just that, bounded by the pages a user saw.
-        fresh = first_visit_dedup(batch.where(F.col("userid").isNotNull()).select(*LOG_COLUMNS)).withColumn(
-            "bucket", user_bucket(F.col("userid"), buckets)
-        ).persist()
-        write_batch(fresh.select("fullurl", "bucket").distinct(), url_buckets, batch_id)
-        totals = counts_upto(batch_id).groupBy("fullurl").agg(
-            F.sum("n").alias("after"),
-            F.sum(F.when(F.col("batch_id") < batch_id, F.col("n")).otherwise(0)).alias("before"),
+        write_batch(url_views(batch), f"{out_dir}/url_views", batch_id)
+        fresh = first_visit_dedup(batch.where(F.col("userid").isNotNull()).select(*VIEW_COLUMNS))
+        write_batch(fresh, f"{out_dir}/views", batch_id)
+        own = F.col("batch_id") == batch_id
+        totals = rows_upto(spark, f"{out_dir}/url_views", URL_VIEWS, batch_id).groupBy("fullurl").agg(
+            F.sum("n").alias("now"), F.sum(F.when(own, 0).otherwise(F.col("n"))).alias("before")
         )
-        popular = totals.where(F.col("after") > page_threshold).select("fullurl")
-        crossed = totals.where((F.col("before") <= page_threshold) & (F.col("after") > page_threshold))
-        earlier = (
-            spark.read.parquet(url_buckets)
-            .where(F.col("batch_id") < batch_id)
-            .join(crossed.select("fullurl"), "fullurl", "left_semi")
-            .select("bucket")
+        popular = totals.where(F.col("now") > page_threshold)
+        risen = popular.where(F.col("before") <= page_threshold).select("fullurl")
+        views = rows_upto(spark, f"{out_dir}/views", VIEWS, batch_id)
+        changed = (
+            views.where(own).select("userid").union(views.join(risen, "fullurl", "left_semi").select("userid")).distinct()
         )
-        touched = touched_values(fresh.select("bucket").unionByName(earlier), "bucket")
-        if touched:
-            previous = state.read(touched, before=batch_id)
-            merged = first_visit_dedup(previous.unionByName(fresh.select(*previous.columns))).persist()
-            state.write(merged, batch_id, touched)
-            cleaned = clean_clicks(merged.select(*LOG_COLUMNS), page_threshold, popular=popular)
-            recs = recommend_for_visitors(cleaned, dictionary, centers, routes)
-            out = recs.select(user_bucket(F.col("userid"), buckets).alias("bucket"), "userid", "prediction", "recommended")
-            visitors.write(out, batch_id, touched)
-            merged.unpersist()
-        fresh.unpersist()
-        batch.unpersist()
+        rows = views.join(changed, "userid", "left_semi").select(*VIEW_COLUMNS)
+        cleaned = clean_clicks(rows, page_threshold, popular=popular.select("fullurl"))
+        served = recommend_encoded(attach_ids(cleaned, stored), centers, routes)
+        write_batch(served, f"{out_dir}/visitors", batch_id)
 
-    query = (
-        stream.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    return visitors.read().select("userid", "prediction", "recommended")
+    _run(stream, per_batch, out_dir)
+    return _table(spark, f"{out_dir}/visitors", VISITORS)

@@ -8,7 +8,8 @@ import random
 from pyspark.sql import functions as F
 
 from clickpath.operators import cleaning, paths
-from clickpath.operators.skew import key_parts, salted_semi_join
+from clickpath.operators.skew import key_parts, salted_semi_join, salted_join
+from clickpath.plans.cleaning import path_length_histogram
 from clickpath.schema import LOG_SCHEMA
 
 SKEW_CONF = {
@@ -88,3 +89,21 @@ def test_salted_semi_join_equals_plain_semi_join(spark):
     salted = salted_semi_join(rows, keep, "k", counts, ["rid"])
     plain = rows.join(keep, "k", "left_semi").select(*rows.columns)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_jobs_on_views_do_not_read_page_titles(spark, tables_root):
+    plan = path_length_histogram(spark, f"{tables_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "fullurl" in plan
+    reads = plan.split("Relation")[0]
+    assert not any(column in reads for column in ("pagetitle", "useragent", "referrer"))
+
+
+def test_funnel_spreads_a_page_that_every_user_saw(spark):
+    rows = spark.range(4000).selectExpr(
+        "string(id) userid", "if(id % 4 = 0, null, '/home.html') fullurl", "1L n"
+    )
+    views = rows.where("fullurl is not null").groupBy("fullurl").count().withColumnRenamed("count", "n")
+    popular = views.selectExpr("fullurl", "true popular")
+    found = salted_join(rows.repartition(8), popular, "fullurl", views, ["userid"], "left")
+    assert found.count() == 4000 and found.where("popular").count() == 3000
+    assert found.columns == ["fullurl", "userid", "n", "popular"]

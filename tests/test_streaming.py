@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickpath.operators import cleaning, paths, recommend
+from clickpath.schema import LOG_SCHEMA
 from clickpath.sources.tables import collect_centers, read_center_lines, read_centers, read_pageviews, read_url_ids
 from clickpath.streaming import aggregates, exports, visitors
 from tests.compare import spark_rows
@@ -80,8 +82,7 @@ def test_incremental_paths_equal_batch_paths(spark, log, tables):
     dictionary = read_url_ids(spark, tables)
     got = run_twice(
         log,
-        lambda src, out: visitors.incremental_user_paths(spark, src, dictionary, out, buckets=4,
-                                                         max_files_per_trigger=1),
+        lambda src, out: visitors.incremental_user_paths(spark, src, dictionary, out, max_files_per_trigger=1),
     )
     assert spark_rows(got) == spark_rows(paths.user_paths(paths.encode_urls(log, dictionary)))
 
@@ -93,8 +94,46 @@ def test_streamed_recommendations_equal_batch(spark, log, tables):
     got = run_twice(
         log,
         lambda src, out: visitors.stream_recommendations(
-            spark, src, dictionary, centers, routes, out, buckets=4, max_files_per_trigger=1
+            spark, src, dictionary, centers, routes, out, max_files_per_trigger=1
         ),
     )
     want = recommend.recommend_for_visitors(cleaning.clean_clicks(log), dictionary, centers, routes)
     assert spark_rows(got) == spark_rows(want)
+
+
+def _view(event_id, userid, viewed, received):
+    """A made-up log row."""
+    at = [datetime.fromisoformat(f"2024-05-01 {t}") for t in (viewed, received)]
+    return (event_id, userid, "title", "/a.html", at[0], "140100", "agent", None, at[1])
+
+
+def _in_batches(spark, batches, job):
+    """Run ``job`` after each batch of rows; returns the rows of every run."""
+    root, results = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    for rows in batches:
+        spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+        results.append([tuple(r) for r in job(f"{root}/landing", f"{root}/job").collect()])
+    return results
+
+
+def test_dedup_keeps_the_least_of_tied_copies_in_different_batches(spark):
+    batches = [
+        [_view(1, "b", "10:00", "10:05"), _view(2, "z", "10:00", "10:01")],
+        [_view(1, "a", "10:00", "10:05"), _view(2, "a", "10:00", "10:06")],
+        [_view(1, "0", "10:00", "10:07")],
+    ]
+    runs = _in_batches(spark, batches, lambda src, out: exports.stream_dedup_clicks(spark, src, out))
+    assert [sorted(r[:2] for r in run) for run in runs] == [[(1, "b"), (2, "z")], [(1, "a"), (2, "z")], [(1, "a"), (2, "z")]]
+
+
+def test_hours_are_returned_once_final(spark):
+    batches = [
+        [_view(1, "a", "10:00", "10:01"), _view(2, "a", "10:59", "11:59")],
+        [_view(3, "b", "10:10", "11:59"), _view(4, "b", "10:10", "12:00"), _view(5, None, "11:10", "12:00")],
+        [_view(6, "c", "10:20", "12:30")],
+    ]
+    runs = _in_batches(
+        spark, batches, lambda src, out: aggregates.stream_page_views_hourly(spark, src, out, input_ended=False)
+    )
+    ten = datetime(2024, 5, 1, 10)
+    assert runs == [[], [(ten, 3, 2, 1)], [(ten, 3, 2, 2)]]
