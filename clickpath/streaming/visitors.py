@@ -85,8 +85,9 @@ def stream_recommendations(
 
     Page popularity is global, so views per URL are summed over batches. A
     batch changes the results of its own users and, when a page becomes
-    popular in it, those of everyone who saw that page before. Popularity and
-    visits only grow, so a visitor once served stays in the table.
+    popular in it, those of everyone who saw that page before. A changed user
+    without a result, such as one who moved to a cluster that has no path, gets
+    a row without a cluster, which takes them out of the returned table.
     """
     stored = work_table(dictionary.select("fullurl", "id"), "dictionary")
     stream = log_stream(spark, source_dir, max_files_per_trigger)
@@ -108,7 +109,7 @@ def stream_recommendations(
         rows = views.join(changed, "userid", "left_semi").select(*VIEW_COLUMNS)
         cleaned = clean_clicks(rows, page_threshold, popular=popular.select("fullurl"))
         served = recommend_encoded(attach_ids(cleaned, stored), centers, routes)
-        write_batch(served, f"{out_dir}/visitors", batch_id)
+        write_batch(changed.join(served, "userid", "left"), f"{out_dir}/visitors", batch_id)
 
     _run(stream, per_batch, out_dir)
-    return _table(spark, f"{out_dir}/visitors", VISITORS)
+    return _table(spark, f"{out_dir}/visitors", VISITORS).where(F.col("prediction").isNotNull())
