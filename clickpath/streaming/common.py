@@ -55,11 +55,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     )
 
 
-def read_result(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The rows of a table written batch by batch with :func:`write_batch`."""
-    return spark.read.parquet(path).select(*columns)
-
-
 def create_table(spark: SparkSession, path: str, schema: str) -> None:
     """Make the folder of a table written batch by batch; one that exists keeps its rows."""
     write_batch(spark.createDataFrame([], schema), path, -1)
