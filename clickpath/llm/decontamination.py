@@ -1,12 +1,12 @@
 """Finding documents that contain benchmark items, also edited or paraphrased ones.
 
-Runs of four words of the benchmark are looked up in every document. Those that
-are common phrases are left out, judged against the other runs of the same item:
-when a whole item was copied often, all its runs are frequent and stay. Around
-the places where a rare run occurs, the item and the document are aligned word
-by word (Smith-Waterman: +1 for an equal word, -1/2 for a different, missing or
-extra one). The score is the best alignment's sum divided by the item's length,
-so 1 is an exact copy and 0.5 has about two thirds of the words in place.
+Runs of four words of the benchmark are looked up in every document, however
+often they occur. Around each place where a run occurs, the item and the document
+are aligned word by word (Smith-Waterman: +1 for an equal word, -1/2 for a
+different, missing or extra one). The score is the best alignment's sum divided
+by the item's length, so 1 is an exact copy and 0.5 has about two thirds of the
+words in place. Where a common phrase is all they share, too few of the item's
+words are near to reach the least score, and no alignment is needed.
 
 Edge cases: null texts and texts without words match nothing. An item with
 fewer than four words is searched for as a whole. Repeated rows give one result
@@ -127,13 +127,9 @@ def contaminated(
     hits = touched.select("row", F.explode(F.arrays_zip("grams", "places")).alias("_hit")).select(
         "row", F.col("_hit.grams").alias("gram"), F.col("_hit.places").alias("at")
     )
-    often = hits.groupBy("gram").count()
-    counted = seeds.select("item_id", "gram", "place").join(often, "gram", "left").fillna(0, ["count"])
-    usual = counted.groupBy("item_id").agg(F.percentile_approx("count", 0.25).alias("usual"))
-    rare = counted.join(usual, "item_id").where("count <= 10 * usual + 10 and count > 0")
     shift = F.col("at") - F.col("place")
     near = (
-        hits.join(rare.select("gram", "item_id", "place"), "gram")
+        hits.join(seeds.select("gram", "item_id", "place"), "gram")
         .select("row", "item_id", F.floor(shift / _REACH).alias("part"))
         .distinct()
     )
@@ -147,6 +143,9 @@ def contaminated(
                 spare = len(item) // 2 + 8
                 start = max(0, part * _REACH - spare)
                 passage = words[start : (part + 1) * _REACH + len(item) + spare]
+                if np.isin(item, passage).sum() < least_score * len(item):
+                    found.append((None, None, None))
+                    continue
                 total, end = align(item, passage)
                 back = align(item[::-1], passage[:end][::-1])[1]
                 found.append((total / len(item), start + end - back, start + end - 1))

@@ -38,6 +38,28 @@ def test_finds_copies_and_leaves_the_rest(spark):
     assert 0.7 < rows[2, 10].score < 1
 
 
+def test_finds_edited_items_in_many_documents(spark):
+    """Made-up items: a long one with every ninth word changed, and a short one with a single run of words left."""
+    edited = " ".join(w if k % 9 else "other" for k, w in enumerate(ITEM))
+    docs = [(k, f"{filler(20)} {edited} {filler(20)}") for k in range(60)]
+    docs += [(100 + k, f"{filler(20)} one two three four other six seven eight") for k in range(60)]
+    items = [(10, " ".join(ITEM)), (11, "one two three four five six seven eight")]
+    found = contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k + 100 * n, 10 + n) for k in range(60) for n in (0, 1)}
+    assert all(r.score > 0.7 for r in found)
+
+
+def test_common_phrases_are_no_copies(spark):
+    docs = [(k, f"{' '.join(ITEM[:6])} {filler(100)}") for k in range(60)]
+    found = contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(10, " ".join(ITEM))], "item_id long, text string"),
+    )
+    assert found.count() == 0
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
