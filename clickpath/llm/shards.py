@@ -89,10 +89,19 @@ def pack(sizes: list[int], capacity: int) -> list[int]:
 
 
 def pack_evenly(sizes: list[int], shards: int, precision: float = 1e-4) -> list[int]:
-    """Pack into at most ``shards`` bins with the smallest capacity that allows it."""
+    """Pack into at most ``shards`` bins with the smallest capacity that allows it.
+
+    The search starts from an even share of what is left once each item larger
+    than that share has a bin to itself.
+    """
     if not sizes:
         return []
-    low = max(1, math.ceil(sum(sizes) / shards))
+    rest, left = sum(sizes), shards
+    for size in sorted(sizes, reverse=True):
+        if left == 1 or size * left <= rest:
+            break
+        rest, left = rest - size, left - 1
+    low = max(1, math.ceil(rest / left))
     high, best = low, pack(sizes, low)
     while max(best) >= shards:
         low, high = high, math.ceil(high * 1.1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickpath.llm import chat, fingerprints, shards
@@ -26,6 +27,17 @@ def test_packing_is_tight_and_whole():
     assert sorted(shards.pack(sizes, 5000)) == sorted(expected)
 
 
+@pytest.mark.parametrize("share", [3, 10])
+def test_a_large_group_leaves_no_shard_empty(share):
+    draw = random.Random(6)
+    small = [draw.randint(1, 1000) for _ in range(10_000)]
+    large = sum(small) // (share - 1)
+    bins = shards.pack_evenly([large, *small], 40)
+    loads = [sum(s for s, b in zip(small, bins[1:]) if b == k) for k in range(40) if k != bins[0]]
+    assert bins[0] not in bins[1:]
+    assert max(loads) - min(loads) <= 0.01 * sum(small) / 39
+
+
 def test_shards_keep_groups_and_number_rows(spark):
     rows = spark.range(5000).select(
         F.col("id"), F.when(F.col("id") < 1500, 7).otherwise(F.col("id")).cast("long").alias("g"), F.lit(10).alias("n")
