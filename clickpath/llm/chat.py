@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickpath.runtime import work_table
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
@@ -49,12 +51,11 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """Ids of the conversations that are no prefix of another, with n_turns and n_copies (equal ones)."""
     keys = ["place", "first_hash", "second_hash"]
-    found = turn_prefixes(turns).groupBy(keys).agg(
-        F.min(F.when(F.col("last"), F.col("conv_id"))).alias("conv_id"),
-        F.count_if("last").alias("n_copies"),
-        F.bool_or(~F.col("last")).alias("_goes_on"),
-    )
-    return found.where("conv_id is not null and not _goes_on").select(
+    placed = work_table(turn_prefixes(turns), "turn-prefixes")
+    whole = placed.where("last").groupBy(keys).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    # Distinct, so that a start which many conversations share is one row of the join.
+    continued = placed.where("not last").select(*keys).distinct()
+    return whole.join(continued, keys, "left_anti").select(
         "conv_id", F.col("place").cast("long").alias("n_turns"), "n_copies"
     )
 

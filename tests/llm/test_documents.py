@@ -50,7 +50,7 @@ def test_shards_keep_groups_and_number_rows(spark):
     assert shards.with_slots(shards.with_shards(empty, "g", "n", 8), ["id"]).count() == 0
 
 
-def test_only_full_conversations_stay(spark):
+def test_only_full_conversations_stay(spark, capsys):
     """Invented chats: 1 is a start of 2, 3 equals 2, 4 differs in its first turn, 5 has odd rows."""
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello")]
     turns += [(c, k, r, t) for c in (2, 3) for k, r, t in [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "bye")]]
@@ -59,6 +59,8 @@ def test_only_full_conversations_stay(spark):
     table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").withColumn("place", F.lit(1))
     kept = {r.conv_id: (r.n_turns, r.n_copies) for r in chat.maximal_conversations(table).collect()}
     assert kept == {2: (3, 2), 4: (2, 1), 5: (2, 1)}
+    chat.maximal_conversations(table).explain()
+    assert "LeftAnti" in capsys.readouterr().out
     texts = {r.conv_id: r.text for r in chat.render(table).collect()}
     assert texts[1] == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
     assert texts[5] == "<|im_start|>user\n<|im_end|>\n<|im_start|>user\nx<|im_end|>\n"
