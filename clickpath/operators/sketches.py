@@ -2,22 +2,18 @@
 
 Distinct counts use Spark's HyperLogLog++ aggregate (a fixed-size register
 array per group, merged map-side); quantiles use Spark's Greenwald-Khanna
-summary. Heavy pages use mergeable Misra-Gries summaries: every task keeps
-at most ``capacity`` counters over its rows, the summaries are merged by a
-``groupBy`` over at most ``capacity`` rows per task, and one pass over the
-log suffices.
+summary. Heavy pages are found by Spark's frequent-items sketch and then
+counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.operators.profiling import clicks_per_user, view_day
-from clickpath.runtime import work_table
 
 
 def approx_distinct_users_per_page(log: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -58,49 +54,18 @@ def approx_clicks_per_user_quantiles(
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-task Misra-Gries summary of ``fullurl`` over Arrow batches.
-
-    Each batch is counted exactly, added to the running counters, and when
-    more than ``capacity`` counters remain the (capacity+1)-th largest count
-    is subtracted from all of them and non-positive ones are dropped. Every
-    estimate undercounts by at most (rows seen) / (capacity + 1). The task's
-    row total travels along in one extra row with a NULL URL. The Pandas
-    step is the only Python in the job and sees each row once.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            urls = batch["fullurl"].dropna()
-            if urls.empty:
-                continue
-            counters = counters.add(urls.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"fullurl": counters.index.astype(object), "n": counters.values.astype("int64")})
-        total = pd.DataFrame({"fullurl": [None], "n": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
 def approx_heavy_pages(log: DataFrame, share: float = 0.01, capacity: int = 2000) -> DataFrame:
-    """URLs with at least ``share`` of all views, with estimated view counts.
+    """URLs with at least ``share`` of all views, with their view counts.
 
-    Merged estimates undercount by at most N / (capacity + 1); with the
-    default capacity that is below 0.0005 N. A URL is listed when its estimate
-    reaches 0.75 * share * N, so every URL at or above ``share`` is listed
-    and none below half of it is.
+    Spark's frequent-items sketch, which tracks at most ``capacity`` URLs, finds
+    the candidates; a second pass counts them, as the sketch's own counts may be
+    too high. With the default values no URL at or above ``share`` is missed; a
+    capacity below 10 / ``share`` may miss some.
     """
-    summaries = log.select("fullurl").mapInPandas(_misra_gries(capacity), "fullurl string, n long")
-    # Materialized so that the total and the listing read the merged
-    # summaries (at most ``capacity`` rows per task), not the log, again.
-    merged = work_table(summaries.groupBy("fullurl").agg(F.sum("n").alias("n")), "heavy_page_summaries")
-    total = merged.where(F.col("fullurl").isNull()).agg(F.sum("n")).scalar()
-    return merged.where(
-        F.col("fullurl").isNotNull() & (F.col("n") >= F.lit(0.75 * share) * total)
-    ).select("fullurl", F.col("n").alias("views_est"))
+    most = min(capacity, math.ceil(2 / share))
+    urls = log.select("fullurl").where(F.col("fullurl").isNotNull())
+    top = urls.agg(F.expr(f"approx_top_k(fullurl, {most}, {capacity})").alias("top"))
+    candidates = top.select(F.explode("top.item").alias("fullurl"))
+    total = log.agg(F.count("*")).scalar()
+    counted = urls.join(F.broadcast(candidates), "fullurl").groupBy("fullurl").agg(F.count("*").alias("views_est"))
+    return counted.where(F.col("views_est") >= F.lit(share) * total)

@@ -72,3 +72,10 @@ def test_heavy_pages_bound_holds_with_tiny_summaries(log):
     got = {r.fullurl: r.views_est for r in sketches.approx_heavy_pages(many_tasks, capacity=capacity).collect()}
     for u, v in got.items():
         assert exact[u] - n / (capacity + 1) <= v <= exact[u]
+
+
+def test_heavy_pages_are_counted_and_cut_at_the_share(spark):
+    """Page a has 2% of the views and b 0.8%; every other page has one view."""
+    url = "case when id % 50 = 0 then 'a' when id % 125 = 1 then 'b' else string(id) end as fullurl"
+    log = spark.range(100_000).selectExpr(url)
+    assert [tuple(r) for r in sketches.approx_heavy_pages(log).collect()] == [("a", 2000)]
