@@ -114,6 +114,20 @@ def url_section(url: Column) -> Column:
     return F.regexp_extract(url, r"^[^/]*/[^/]*/[^/]*/([^/?#]*)", 1)
 
 
+def page_of(url: Column) -> Column:
+    """The page a URL variant belongs to: no query, anchor or outer spaces, and '.html' in lower case.
+
+    Everything else stays as it is. A page is its own page.
+    """
+    page = F.trim(F.regexp_extract(url, r"^[^?#]*", 0))
+    return F.regexp_replace(page, r"(?i)\.html\z", ".html")
+
+
+def source_site(referrer: Column) -> Column:
+    """The host a referrer names, in lower case; NULL without a '://'."""
+    return F.when(F.contains(referrer, F.lit("://")), F.lower(F.regexp_extract(referrer, "://([^/?#]*)", 1)))
+
+
 def hash_bucket(key: Column, seed: int) -> Column:
     """The first 8 hex digits of md5('seed:key') read as a number (0 to 2^32 - 1)."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickpath.functions.columns import interest_vector, join_numbers, view_order_columns
+from clickpath.functions.columns import interest_vector, join_numbers, page_of, view_order_columns
 from clickpath.runtime import cut_lineage, work_table
 from clickpath.schema import PATH_CAP, VECTOR_WIDTH
 
@@ -141,3 +141,66 @@ def page_transitions(cleaned: DataFrame) -> DataFrame:
     # A user has each page once, so every transition is another user's.
     counted = steps.groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("transitions"))
     return counted.withColumn("users", F.col("transitions"))
+
+
+def view_places(rows: DataFrame, name: str = "pos") -> DataFrame:
+    """``rows`` with the 0-based place of each row in its user's view order (ties: event id, then URL).
+
+    Rows are placed within one user's day, and the days before it are counted
+    in one row each, so a user with very many views is spread over many tasks.
+    """
+    # Rows without a time come first in view order; this date is before any view.
+    day = F.coalesce(F.to_date("timestamp_format"), F.lit("0001-01-01").cast("date"))
+    dated = rows.withColumn("_day", day)
+    in_day = Window.partitionBy("userid", "_day").orderBy(
+        F.col("timestamp_format").asc_nulls_first(), F.col("event_id").asc_nulls_first(), F.col("fullurl").asc_nulls_first()
+    )
+    before = Window.partitionBy("userid").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy("userid", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    days = days.select("userid", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    placed = dated.withColumn("_place", F.row_number().over(in_day)).join(days, ["userid", "_day"])
+    return placed.select(*rows.columns, (F.col("_before") + F.col("_place") - 1).cast("int").alias(name))
+
+
+def page_interest(cleaned: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Interest vectors that carry page identity, as their non-zero values: userid, id, interest.
+
+    A vector is as wide as the site has pages. The first page of a user weighs
+    one more than the width, every later page one less than the page before.
+    ``dictionary`` is a stored table with the id of every page.
+    """
+    width = dictionary.agg(F.count(F.lit(1))).scalar()
+    return attach_ids(view_places(cleaned), dictionary).select(
+        "userid", "id", (width - F.col("pos") + 1).cast("double").alias("interest")
+    )
+
+
+def extend_dictionary(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """A stored dictionary with the pages of ``cleaned`` that it lacks, numbered after its largest id.
+
+    Every old pair of URL and id stays, so what refers to old ids stays valid.
+    ``is_new`` tells the added pages, which are numbered in binary order.
+    """
+    old = stored.select("fullurl", "id").distinct()
+    new = url_dictionary(cleaned.select("fullurl").join(old, "fullurl", "left_anti"))
+    first = F.coalesce(old.agg(F.max("id")).scalar() + 1, F.lit(0))
+    return old.withColumn("is_new", F.lit(False)).union(
+        new.select("fullurl", (first + F.col("id")).alias("id"), F.lit(True).alias("is_new"))
+    )
+
+
+def url_variants(log: DataFrame) -> DataFrame:
+    """Every distinct URL of the log with the page it belongs to, as ``fullurl, page``."""
+    return log.where("fullurl is not null").select("fullurl").distinct().withColumn("page", page_of(F.col("fullurl")))
+
+
+def merged_pages(log: DataFrame) -> DataFrame:
+    """Traffic per page with all its URL variants: variants, views, users, and views of other than '.html' URLs it regains."""
+    views = log.where("fullurl is not null").withColumn("page", page_of(F.col("fullurl")))
+    regained = F.col("page").endswith(".html") & ~F.col("fullurl").endswith(".html")
+    return views.groupBy("page").agg(
+        F.count_distinct("fullurl").alias("variants"),
+        F.count(F.lit(1)).alias("views"),
+        F.count_distinct("userid").alias("users"),
+        F.count_if(regained).alias("regained_views"),
+    )

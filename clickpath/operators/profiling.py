@@ -214,3 +214,20 @@ def path_length_histogram(cleaned: DataFrame) -> DataFrame:
         "users",
         F.try_divide(F.sum("users").over(upto).cast("double"), total.cast("double")).alias("cum_share"),
     )
+
+
+def visitor_retention(log: DataFrame) -> DataFrame:
+    """Users who come back, by the week of their first view and the weeks since; weeks start on Monday.
+
+    A user is one row with the few weeks they were seen in, so late and repeated rows change nothing.
+    """
+    day = F.to_date("timestamp_format")
+    seen = log.where("userid is not null and timestamp_format is not null").select(
+        "userid", F.date_sub(day, F.weekday(day)).alias("week")
+    )
+    users = seen.groupBy("userid").agg(F.min("week").alias("first_week"), F.collect_set("week").alias("_weeks"))
+    later = users.select("first_week", F.explode("_weeks").alias("week")).groupBy(
+        "first_week", (F.date_diff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    ).agg(F.count(F.lit(1)).alias("users"))
+    everyone = F.max("users").over(Window.partitionBy("first_week"))  # all are there in their first week
+    return later.withColumn("share", F.col("users") / everyone)

@@ -17,6 +17,7 @@ from clickpath.functions.columns import (
 )
 from clickpath.operators.clustering import Centers, assign_clusters
 from clickpath.operators.paths import encode_urls, user_paths
+from clickpath.runtime import work_table
 from clickpath.schema import HISTORY_LENGTH, SEED, TEST_MIN_ROWS, VECTOR_WIDTH
 
 
@@ -181,6 +182,75 @@ def recommend_encoded(
     )
 
 
+def visit_recommendations(
+    encoded: DataFrame, visits: DataFrame, centers: Centers, routes: DataFrame, width: int = VECTOR_WIDTH
+) -> DataFrame:
+    """How well each visit is foretold from the user's earlier visits: one row per visit that has any.
+
+    ``encoded`` has cleaned views with page ids, ``visits`` the visit of each
+    view instant. A page counts in the first visit that has it. Only the number
+    of earlier pages decides on a cluster, and only pages in some cluster path
+    can be hits, so no list grows with a user's history.
+    """
+    first = encoded.join(visits, ["userid", "timestamp_format"]).groupBy("userid", "id").agg(
+        F.min("visit_no").alias("visit_no")
+    )
+    first = work_table(first, "first_visits")
+    earlier = Window.partitionBy("userid").orderBy("visit_no").rowsBetween(Window.unboundedPreceding, -1)
+    found = first.groupBy("userid", "visit_no").agg(F.count(F.lit(1)).alias("_new"))
+    found = found.withColumn("_before", F.sum("_new").over(earlier)).where("_before > 0")
+
+    # Histories longer than the vector look alike, so there are ``width`` cases.
+    cases = encoded.sparkSession.range(1, width + 1).select(F.col("id").alias("_case"))
+    cases = cases.withColumn("interest", interest_vector(F.col("_case"), width))
+    cases = attach_cluster_paths(assign_clusters(cases, centers), routes).drop("interest", "distance")
+    found = found.withColumn("_case", F.least("_before", F.lit(width))).join(F.broadcast(cases), "_case")
+
+    in_paths = routes.select(F.explode("cluster_path").alias("id")).distinct()
+    met = first.join(in_paths, "id").groupBy("userid").agg(F.collect_list(F.struct("visit_no", "id")).alias("_met"))
+    own = F.filter("_met", lambda m: F.array_contains("cluster_path", m["id"]))
+    found = found.join(met, "userid", "left").withColumn("_met", F.coalesce(own, F.array()))
+    scored = found.select(
+        "userid",
+        "visit_no",
+        "prediction",
+        F.size(F.filter("_met", lambda m: m["visit_no"] == F.col("visit_no"))).alias("n_hits"),
+        (F.size("cluster_path") - F.size(F.filter("_met", lambda m: m["visit_no"] < F.col("visit_no")))).alias("n_recommended"),
+    )
+    return scored.withColumn("precision_pct", F.try_divide(F.lit(100.0) * F.col("n_hits"), F.col("n_recommended").cast("double")))
+
+
+def page_viewers(encoded: DataFrame) -> DataFrame:
+    """Distinct users per page id, as ``id, viewers``."""
+    return encoded.select("userid", "id").distinct().groupBy("id").agg(F.count(F.lit(1)).alias("viewers"))
+
+
+def compare_with_most_viewed(predicted: DataFrame, viewers: DataFrame) -> DataFrame:
+    """Precision of the cluster paths next to that of as many of the most viewed pages.
+
+    ``predicted`` is a stored table with each user's history, holdout and
+    cluster path. Nobody is recommended more pages than their path has, so the
+    ranking is cut at the longest path and history together.
+    """
+    own = F.array_except("cluster_path", "history")
+    depth = predicted.agg(F.max(F.size("cluster_path") + F.size("history"))).first()[0] or 0
+    top = viewers.orderBy(F.desc("viewers"), "id").limit(depth)
+    ranked = top.agg(F.sort_array(F.collect_list(F.struct((-F.col("viewers")).alias("order"), "id"))).alias("r"))
+    ranking = ranked.select(F.transform("r", lambda p: p["id"])).scalar()
+    lists = predicted.select("history", "holdout", own.alias("cluster_path"), ranking.alias("_ranking")).withColumn(
+        "most_viewed", F.slice(F.array_except("_ranking", "history"), 1, F.size("cluster_path"))
+    )
+    methods = ["cluster_path", "most_viewed"]
+    sums = [F.count(F.lit(1)).alias("users")]
+    for method in methods:
+        hits = F.size(F.array_intersect(method, "holdout"))
+        sums += [F.coalesce(F.sum(hits), F.lit(0)).alias(f"{method}_good"), F.coalesce(F.sum(F.size(method)), F.lit(0)).alias(f"{method}_all")]
+    rows = [F.struct(F.lit(m).alias("method"), F.col("users"), F.col(f"{m}_good").alias("good"), F.col(f"{m}_all").alias("allurl")) for m in methods]
+    return lists.agg(*sums).select(F.inline(F.array(*rows))).withColumn(
+        "precision_pct", F.try_divide(F.lit(100.0) * F.col("good"), F.col("allurl").cast("double"))
+    )
+
+
 def recommendation_coverage(served: DataFrame) -> DataFrame:
     """One row on served recommendations: visitors, those with at least one page and
     their share, distinct pages used across all lists, and the mean list length."""

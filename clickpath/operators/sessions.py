@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickpath.functions.columns import VIEW_ORDER, earliest_row
+from clickpath.functions.columns import VIEW_ORDER, earliest_row, source_site
 
 def _epoch() -> F.Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -112,8 +112,11 @@ def sessionize_clicks(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 
 def visit_dedup(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """The first view of each page within each visit (views without a URL are left out)."""
-    rows = with_visits(log.where(F.col("fullurl").isNotNull()), gap_seconds)
+    """The first view of each page within each visit.
+
+    Views without a URL keep a visit going like any other, but are no page themselves.
+    """
+    rows = with_visits(log, gap_seconds).where(F.col("fullurl").isNotNull())
     first = rows.groupBy("userid", "visit_no", "fullurl").agg(earliest_row(log.columns, VIEW_ORDER).alias("f"))
     return first.select(
         "userid", "visit_no", "fullurl", F.col("f.event_id").alias("event_id"),
@@ -121,7 +124,6 @@ def visit_dedup(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
 
 
-
 def visit_paths(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each visit's page path: its distinct pages in the order first viewed within the visit.
 
@@ -140,3 +142,21 @@ def visit_paths(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
             F.transform("_seq", lambda s: s["fullurl"]).alias("path"),
         )
     )
+
+
+def visit_sources(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits, users, views and single-page visits per site that visits come from.
+
+    A visit belongs to the referrer of its first view; NULL stands for visits without one.
+    """
+    visits = with_visits(log, gap_seconds).groupBy("userid", "visit_no").agg(
+        F.min(F.struct("timestamp_format", "event_id", "referrer"))["referrer"].alias("referrer"),
+        F.count(F.lit(1)).alias("views"),
+        F.count_distinct("fullurl").alias("pages"),
+    )
+    return visits.groupBy(source_site(F.col("referrer")).alias("source")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_distinct("userid").alias("users"),
+        F.sum("views").alias("views"),
+        F.count_if(F.col("pages") <= 1).alias("single_page_visits"),
+    )

@@ -1,7 +1,8 @@
-"""Validating the raw log: rows missing a key go to quarantine, repeated rows collapse."""
+"""Validating the raw log and the saved model: bad rows go to quarantine, misfits between artifacts are listed."""
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,3 +52,39 @@ def validate_log(log: DataFrame) -> Validated:
     good = tagged.where(F.col("reason").isNull()).select(*LOG_COLUMNS).distinct()
     bad = tagged.where(F.col("reason").isNotNull())
     return Validated(good, bad)
+
+
+def model_findings(dictionary: DataFrame, centers: DataFrame, routes: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """What does not fit between a saved dictionary, centroids, cluster paths and today's cleaned log.
+
+    One row per finding: ``problem``, ``item`` (a URL or a number as text) and,
+    for a page that the dictionary lacks, the ``users`` who saw it.
+    ``dictionary`` has every stored pair of ``fullurl`` and ``id``.
+    """
+    pairs = dictionary.select("fullurl", "id").distinct()
+    path_ids = routes.select(F.explode("cluster_path").alias("id")).distinct()
+    viewers = cleaned.groupBy("fullurl").agg(F.count_distinct("userid").alias("users"))
+    visited = pairs.join(viewers, "fullurl", "left_semi")
+    lines = routes.groupBy(F.col("prediction").alias("cluster")).agg(F.count(F.lit(1)).alias("n"))
+    clusters = centers.select("cluster").distinct()
+
+    def repeated(key):
+        return pairs.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+
+    findings = {
+        "url_with_several_ids": repeated("fullurl").select("fullurl"),
+        "id_with_several_urls": repeated("id").select("id"),
+        "unknown_path_id": path_ids.join(pairs, "id", "left_anti"),
+        "unvisited_path_id": path_ids.join(pairs, "id", "left_semi").join(visited, "id", "left_anti"),
+        "cluster_without_path": clusters.join(lines, "cluster", "left_anti"),
+        "path_without_cluster": lines.join(clusters, "cluster", "left_anti").select("cluster"),
+        "cluster_with_several_paths": lines.where("n > 1").select("cluster"),
+    }
+    rows = [
+        found.select(F.lit(problem).alias("problem"), F.col(found.columns[0]).cast("string").alias("item"),
+                     F.lit(None).cast("long").alias("users"))
+        for problem, found in findings.items()
+    ]
+    unknown = viewers.join(pairs, "fullurl", "left_anti")
+    rows.append(unknown.select(F.lit("page_not_in_dictionary"), "fullurl", "users"))
+    return reduce(DataFrame.union, rows)

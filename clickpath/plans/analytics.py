@@ -13,7 +13,7 @@ def sessionize_clicks(spark: SparkSession, tables_dir: str, gap_seconds: int = 1
     return sessions.sessionize_clicks(read_pageviews(spark, tables_dir), gap_seconds)
 
 
-def _visits_sql(source: str) -> str:
+def visits_sql(source: str) -> str:
     return f"""
 d AS (SELECT DISTINCT * FROM {source} WHERE userid IS NOT NULL AND timestamp_format IS NOT NULL),
 st AS (SELECT DISTINCT userid, timestamp_format FROM d),
@@ -30,7 +30,7 @@ rows AS (SELECT d.*, vn.visit_no FROM d JOIN vn USING (userid, timestamp_format)
 
 
 SESSIONIZE_CLICKS_SQL = f"""
-WITH {_visits_sql('pageviews')}
+WITH {visits_sql('pageviews')}
 SELECT userid, visit_no, min(timestamp_format) AS start, max(timestamp_format) AS finish,
        count(*)::BIGINT AS views, count(DISTINCT fullurl)::BIGINT AS pages
 FROM rows GROUP BY userid, visit_no
@@ -43,14 +43,14 @@ def visit_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 VISIT_DEDUP_SQL = f"""
-WITH src AS (SELECT * FROM pageviews WHERE fullurl IS NOT NULL), {_visits_sql('src')}
+WITH {visits_sql('pageviews')}
 SELECT userid, visit_no, fullurl, event_id, timestamp_format FROM (
   SELECT *, row_number() OVER (PARTITION BY userid, visit_no, fullurl
                                ORDER BY timestamp_format ASC NULLS FIRST, event_id ASC NULLS FIRST,
                                         received_at ASC NULLS FIRST, pagetitle ASC NULLS FIRST,
                                         realareacode ASC NULLS FIRST, useragent ASC NULLS FIRST,
                                         referrer ASC NULLS FIRST) AS rn
-  FROM rows) WHERE rn = 1
+  FROM rows WHERE fullurl IS NOT NULL) WHERE rn = 1
 """
 
 
@@ -80,15 +80,32 @@ def visit_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 VISIT_PATHS_SQL = f"""
-WITH src AS (SELECT * FROM pageviews WHERE fullurl IS NOT NULL), {_visits_sql('src')},
+WITH {visits_sql('pageviews')},
 firsts AS (SELECT userid, visit_no, fullurl, event_id, timestamp_format FROM (
   SELECT *, row_number() OVER (PARTITION BY userid, visit_no, fullurl
                                ORDER BY timestamp_format ASC NULLS FIRST, event_id ASC NULLS FIRST,
                                         received_at ASC NULLS FIRST, pagetitle ASC NULLS FIRST,
                                         realareacode ASC NULLS FIRST, useragent ASC NULLS FIRST,
                                         referrer ASC NULLS FIRST) AS rn
-  FROM rows) WHERE rn = 1)
+  FROM rows WHERE fullurl IS NOT NULL) WHERE rn = 1)
 SELECT userid, visit_no, count(*)::INTEGER AS pages,
        list(fullurl ORDER BY timestamp_format ASC NULLS FIRST, event_id ASC NULLS FIRST, fullurl ASC) AS path
 FROM firsts GROUP BY userid, visit_no
 """
+
+
+def visit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, users, views and single-page visits per outside or own site that visits come from."""
+    return sessions.visit_sources(read_pageviews(spark, tables_dir))
+
+
+VISIT_SOURCES_SQL = f"""
+WITH {visits_sql('pageviews')},
+v AS (SELECT userid, visit_no, count(*) AS views, count(DISTINCT fullurl) AS pages,
+             (list(struct_pack(r := referrer) ORDER BY timestamp_format, event_id, referrer NULLS FIRST))[1].r AS referrer
+      FROM rows GROUP BY userid, visit_no)
+SELECT CASE WHEN strpos(referrer, '://') > 0 THEN lower(regexp_extract(referrer, '://([^/?#]*)', 1)) END AS source,
+       count(*)::BIGINT AS visits, count(DISTINCT userid)::BIGINT AS users, sum(views)::BIGINT AS views,
+       count(*) FILTER (pages <= 1)::BIGINT AS single_page_visits
+FROM v GROUP BY 1
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import cleaning, paths
 from clickpath.plans.cleaning import clean_log_sql, first_n_sql
-from clickpath.runtime import fresh_dir
+from clickpath.runtime import fresh_dir, work_table
 from clickpath.schema import VIEW_COLUMNS
 from clickpath.sources.tables import read_pageviews, read_url_ids, read_views
 from clickpath.sources.artifacts import save_dictionary, load_dictionary
@@ -151,3 +151,27 @@ st AS (SELECT userid, fullurl AS from_url,
 SELECT from_url, to_url, count(*)::BIGINT AS transitions, count(DISTINCT userid)::BIGINT AS users
 FROM st WHERE has_next IS NOT NULL GROUP BY from_url, to_url
 """
+
+
+def page_interest_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each cleaned user's weight for every page they saw, earlier pages weighing more.
+
+    Writes the dictionary of the pages and the vectors side by side under ``out_dir``.
+    """
+    root = out_dir or fresh_dir(spark, "page_interest_vectors")
+    cleaned = work_table(cleaning.clean_clicks(read_views(spark, tables_dir)), "cleaned")
+    save_dictionary(paths.url_dictionary(cleaned), f"{root}/url_dictionary")
+    vectors = paths.page_interest(cleaned, load_dictionary(spark, f"{root}/url_dictionary"))
+    vectors.write.mode("overwrite").parquet(f"{root}/vectors")
+    return spark.read.parquet(f"{root}/vectors")
+
+
+PAGE_INTEREST_VECTORS_SQL = f"""
+WITH {clean_log_sql('pageviews')},
+ids AS (SELECT fullurl, row_number() OVER (ORDER BY fullurl) - 1 AS id FROM (SELECT DISTINCT fullurl FROM s4)),
+placed AS (SELECT userid, fullurl, row_number() OVER (
+               PARTITION BY userid ORDER BY timestamp_format ASC NULLS FIRST, event_id, fullurl) - 1 AS pos
+           FROM s4)
+SELECT userid, id::BIGINT AS id, ((SELECT count(*) FROM ids) - pos + 1)::DOUBLE AS interest
+FROM placed JOIN ids USING (fullurl)
+"""

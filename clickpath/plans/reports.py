@@ -229,3 +229,19 @@ def keep_html_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 KEEP_HTML_PAGES_SQL = """
 SELECT * FROM pageviews WHERE suffix(fullurl, '.html')
 """
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many visitors come back in the weeks after their first view, by first week."""
+    return profiling.visitor_retention(read_pageviews(spark, tables_dir))
+
+
+VISITOR_RETENTION_SQL = """
+WITH seen AS (SELECT DISTINCT userid, date_trunc('week', timestamp_format)::DATE AS week FROM pageviews
+              WHERE userid IS NOT NULL AND timestamp_format IS NOT NULL),
+started AS (SELECT userid, min(week) AS first_week FROM seen GROUP BY userid),
+sizes AS (SELECT first_week, count(*) AS n FROM started GROUP BY first_week)
+SELECT first_week, ((week - first_week) / 7)::INTEGER AS weeks_later, count(*)::BIGINT AS users,
+       count(*)::DOUBLE / any_value(n)::DOUBLE AS share
+FROM seen JOIN started USING (userid) JOIN sizes USING (first_week) GROUP BY first_week, weeks_later
+"""

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.functions.sql import register_sql_functions
-from clickpath.operators import cleaning, recommend
+from clickpath.operators import cleaning, recommend, sessions
+from clickpath.operators.paths import encode_urls
+from clickpath.plans.analytics import visits_sql
 from clickpath.plans.cleaning import clean_log_sql
 from clickpath.plans.clusters import center_lines_sql
 from clickpath.plans.paths import SAVED_DICTIONARY_SQL, encode_sql, interest_sql, paths_sql
-from clickpath.runtime import work_table
+from clickpath.runtime import fresh_dir, work_table
 from clickpath.sources.tables import (
     collect_centers,
     read_center_lines,
@@ -243,3 +245,73 @@ SELECT count(*)::BIGINT AS visitors,
        avg(len(recommended))::DOUBLE AS mean_length
 FROM visitors
 """
+
+
+def next_visit_precision(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per visit: how many of the pages recommended from the user's earlier visits it brings.
+
+    Writes these rows and the precision pooled over all visits under ``out_dir``
+    (``visits`` and ``precision``).
+    """
+    root = out_dir or fresh_dir(spark, "next_visit_precision")
+    visits = sessions.visit_numbers(read_views(spark, tables_dir))
+    encoded = encode_urls(_cleaned(spark, tables_dir), read_url_ids(spark, tables_dir))
+    centers = collect_centers(read_centers(spark, tables_dir))
+    scored = recommend.visit_recommendations(encoded, visits, centers, read_center_lines(spark, tables_dir))
+    scored.write.mode("overwrite").parquet(f"{root}/visits")
+    stored = spark.read.parquet(f"{root}/visits")
+    recommend.pooled_precision(stored).write.mode("overwrite").parquet(f"{root}/precision")
+    return stored
+
+
+NEXT_VISIT_PRECISION_SQL = f"""
+WITH {clean_log_sql('pageviews')}, {visits_sql('pageviews')},
+dict AS ({SAVED_DICTIONARY_SQL}), enc AS ({encode_sql('s4', 'dict')}),
+firsts AS (SELECT userid, id, min(visit_no) AS visit_no FROM enc JOIN vn USING (userid, timestamp_format) GROUP BY userid, id),
+split AS (SELECT struct_pack(userid := v.userid, visit_no := v.visit_no) AS userid,
+                 list(f.id) FILTER (f.visit_no < v.visit_no) AS history,
+                 list(f.id) FILTER (f.visit_no = v.visit_no) AS holdout
+          FROM (SELECT DISTINCT userid, visit_no FROM firsts) v JOIN firsts f ON f.userid = v.userid
+          GROUP BY v.userid, v.visit_no HAVING count(*) FILTER (f.visit_no < v.visit_no) > 0),
+tset AS (SELECT *, {interest_sql('len(history)', 28)} AS interest FROM split),
+{predict_sql('tset')}, recs AS ({recs_sql('pred')})
+SELECT userid.userid AS userid, userid.visit_no AS visit_no, prediction, len(hits)::INTEGER AS n_hits,
+       len(recommended)::INTEGER AS n_recommended,
+       100.0::DOUBLE * len(hits)::DOUBLE / nullif(len(recommended), 0)::DOUBLE AS precision_pct
+FROM recs
+"""
+
+
+def compare_recommenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision for the test users of their cluster's path and of as many of the most viewed pages."""
+    cleaned = work_table(_cleaned(spark, tables_dir), "cleaned")
+    dictionary = read_url_ids(spark, tables_dir)
+    centers = collect_centers(read_centers(spark, tables_dir))
+    predicted = recommend.predict_cluster_paths(
+        recommend.build_test_set(cleaned, dictionary), centers, read_center_lines(spark, tables_dir)
+    )
+    others = cleaned.join(recommend.split_test_users(cleaned).where("is_test"), "userid", "left_anti")
+    return recommend.compare_with_most_viewed(
+        work_table(predicted, "predicted"), recommend.page_viewers(encode_urls(others, dictionary))
+    )
+
+
+COMPARE_RECOMMENDERS_SQL = f"""
+WITH {clean_log_sql('pageviews')}, {test_set_sql('s4')}, {predict_sql('tset')},
+others AS (SELECT * FROM s4 WHERE userid NOT IN (SELECT userid FROM sp WHERE is_test)),
+oenc AS ({encode_sql('others', 'dict')}),
+viewers AS (SELECT id, count(DISTINCT userid) AS viewers FROM oenc GROUP BY id),
+own AS (SELECT userid, holdout, history, list_filter(list_distinct(cluster_path), lambda x: NOT list_contains(history, x)) AS pages
+        FROM pred),
+ranked AS (SELECT o.userid, o.holdout, len(o.pages) AS n, v.id,
+                  row_number() OVER (PARTITION BY o.userid ORDER BY v.viewers DESC, v.id) AS place
+           FROM own o JOIN viewers v ON NOT list_contains(o.history, v.id)),
+scores AS (
+  SELECT 'cluster_path' AS method, sum(len(list_filter(pages, lambda x: list_contains(holdout, x)))) AS good, sum(len(pages)) AS allurl
+  FROM own
+  UNION ALL
+  SELECT 'most_viewed', count(*) FILTER (list_contains(holdout, id)), count(*) FROM ranked WHERE place <= n)
+SELECT method, (SELECT count(*) FROM own)::BIGINT AS users, coalesce(good, 0)::BIGINT AS good, coalesce(allurl, 0)::BIGINT AS allurl,
+       100.0::DOUBLE * good::DOUBLE / nullif(allurl, 0)::DOUBLE AS precision_pct
+FROM scores
+"""

@@ -13,12 +13,13 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators import clustering, recommend
+from clickpath.operators import clustering, page_model, recommend
 from clickpath.operators.cleaning import clean_clicks
-from clickpath.operators.paths import featurize
+from clickpath.operators.paths import attach_ids, featurize, url_dictionary
 from clickpath.runtime import fresh_dir, work_table
 from clickpath.schema import FULL_LOG_CAP, K, PATH_CAP, SEED, VECTOR_WIDTH, VIEW_COLUMNS
 from clickpath.sources.artifacts import (
+    load_dictionary,
     load_model,
     save_dictionary,
     save_model,
@@ -149,3 +150,37 @@ def out_of_sample_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def train_page_interest_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = K) -> DataFrame:
+    """Cluster users by the pages they saw and recommend each cluster's most viewed pages.
+
+    Test users take no part in training. Returned is one row per cluster: its
+    trained users and path, and how its recommendations do for test users of
+    whom ten pages are known. Saves ``url_dictionary``, ``model``,
+    ``center_lines`` and the pooled ``precision`` under ``out_dir``.
+    """
+    root = out_dir or fresh_dir(spark, "train_page_interest_model")
+    cleaned = work_table(clean_clicks(read_views(spark, tables_dir)), "cleaned")
+    save_dictionary(url_dictionary(cleaned), f"{root}/url_dictionary")
+    dictionary = load_dictionary(spark, f"{root}/url_dictionary")
+    paths = work_table(page_model.ordered_pages(attach_ids(cleaned, dictionary)), "page_paths")
+    test_users = recommend.split_test_users(cleaned).where("is_test").select("userid")
+    training = paths.join(test_users, "userid", "left_anti")
+    model = page_model.fit_page_clusters(training, dictionary.count(), k)
+    model.write().overwrite().save(f"{root}/model")
+    assigned = work_table(page_model.page_clusters(model, training), "page_clusters")
+    routes = work_table(page_model.page_cluster_routes(assigned), "page_cluster_routes")
+    write_center_lines(clustering.center_lines(routes), f"{root}/center_lines")
+
+    scored = work_table(page_model.recommend_by_pages(model, paths.join(test_users, "userid"), routes), "page_recommendations")
+    recommend.pooled_precision(scored).write.mode("overwrite").parquet(f"{root}/precision")
+    tested = recommend.precision_by_cluster(scored).withColumnRenamed("users", "test_users")
+    sizes = assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("users"))
+    return sizes.join(routes, "prediction").join(tested, "prediction", "left").select(
+        "prediction",
+        "users",
+        "cluster_path",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("test_users", "good", "allurl")],
+        "precision_pct",
+    )

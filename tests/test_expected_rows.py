@@ -9,8 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clickpath.operators import paths
+from clickpath.operators import page_model, paths, recommend
 from clickpath.plans import analytics, reports, scoring, storage
+from clickpath.plans import paths as paths_plan
 from clickpath.schema import LOG_SCHEMA
 
 DAY = dt.datetime(2026, 3, 1)
@@ -104,3 +105,61 @@ def test_scores_from_sql_text_equal_the_jobs(spark, tables_root):
     result, score = scoring.evaluation(spark, path)
     assert rows(by_sql.drop("interest_text")) == rows(result)
     assert score.first().good == sum(r.n_hits for r in result.collect()) > 0
+
+
+def test_a_view_without_a_url_bridges_two_halves_of_a_visit(spark, folder):
+    path = folder([view(1), view(2, at=1700, url=None), view(3, at=3400, url="/b.html"), view(4, at=3500)])
+    assert [(r.visit_no, r.fullurl, r.event_id) for r in sorted(analytics.visit_dedup(spark, path).collect())] == [
+        (1, "/a.html", 1), (1, "/b.html", 3)
+    ]
+    assert rows(analytics.visit_paths(spark, path)) == [("u", 1, 2, ["/a.html", "/b.html"])]
+
+
+def encoded(spark, seen):
+    return spark.createDataFrame(
+        [(user, DAY + dt.timedelta(hours=visit), page) for user, visit, page in seen],
+        "userid string, timestamp_format timestamp_ntz, id long",
+    )
+
+
+def test_each_visit_is_foretold_from_all_earlier_ones(spark):
+    # Page 1 comes back in visit 3, where it is no longer new; visit 4 brings nothing new at all.
+    seen = encoded(spark, [("u", 1, 1), ("u", 1, 2), ("u", 2, 3), ("u", 3, 1), ("u", 3, 4), ("u", 3, 9), ("u", 4, 4), ("once", 1, 1)])
+    visits = seen.selectExpr("userid", "timestamp_format", "hour(timestamp_format) AS visit_no").distinct()
+    # Histories of two pages are in cluster 0, of three in cluster 1; two short vectors.
+    centers = [(0, [4.0, 3.0, 0.0]), (1, [4.0, 3.0, 2.0])]
+    routes = spark.createDataFrame([(0, [1, 1, 3, 5]), (1, [4, 3, 9])], "prediction int, cluster_path array<long>")
+    found = recommend.visit_recommendations(seen, visits, centers, routes, 3)
+    assert rows(found) == [("u", 2, 0, 1, 3, 100 / 3), ("u", 3, 1, 2, 2, 100.0)]
+
+
+def test_ties_among_the_most_viewed_pages_go_to_the_smaller_id(spark):
+    predicted = spark.createDataFrame(
+        [("u", [7, 1], [2, 8], [7, 8, 8, 9]), ("v", [], [5], [5])],
+        "userid string, history array<long>, holdout array<long>, cluster_path array<long>",
+    )
+    viewers = spark.createDataFrame([(1, 9), (3, 4), (2, 4), (5, 1)], "id long, viewers long")
+    # u gets 8 and 9, or else 2 and 3; v gets 5, or else 1.
+    found = recommend.compare_with_most_viewed(predicted, viewers)
+    assert rows(found) == [("cluster_path", 2, 2, 3, 200 / 3), ("most_viewed", 2, 1, 3, 100 / 3)]
+    assert [r.allurl for r in recommend.compare_with_most_viewed(predicted.limit(0), viewers).collect()] == [0, 0]
+
+
+def test_interest_in_pages_falls_along_the_path(spark, folder):
+    # Three users so that every page has more than ten views; u2 saw the pages in another order.
+    views = [view(10 * k, "u0", "/c.html", at=90_000) for k in range(1, 12)] + [view(1000 + k, "u2", "/a.html", None) for k in range(11)]
+    views += [view(2000, "u0", "/a.html"), view(2001, "u2", "/c.html"), view(2002, "u3", "/c.html")]
+    found = paths_plan.page_interest_vectors(spark, folder(views))
+    assert rows(found) == [("u0", 0, 3.0), ("u0", 1, 2.0), ("u2", 0, 3.0), ("u2", 1, 2.0)]
+
+
+def test_clusters_by_pages_tell_topics_apart(spark):
+    # Made-up visitors of two topics; how many pages they see says nothing about the topic.
+    seen = [(f"{topic}{k}", [10 * topic + (k + j) % 7 for j in range(2 + k % 4)]) for topic in (1, 2) for k in range(40)]
+    users = spark.createDataFrame(seen, "userid string, path array<long>")
+    model = page_model.fit_page_clusters(users, 20, 2)
+    assigned = page_model.page_clusters(model, users)
+    groups = {(r.userid[0], r.prediction) for r in assigned.collect()}
+    assert len(groups) == 2 and len({c for _, c in groups}) == 2
+    routes = {r.prediction: r.cluster_path for r in page_model.page_cluster_routes(assigned, 3).collect()}
+    assert all(len(path) == 3 and len({page // 10 for page in path}) == 1 for path in routes.values())

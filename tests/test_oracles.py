@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from clickpath.plans import analytics, cleaning, clusters, discovery, paths, reports, scoring, storage
+from clickpath.plans import analytics, cleaning, clusters, discovery, paths, reports, scoring, storage, upkeep
 from tests.compare import assert_same, duck
 
-MODULES = [reports, cleaning, paths, clusters, scoring, analytics, storage, discovery]
+MODULES = [reports, cleaning, paths, clusters, scoring, analytics, storage, discovery, upkeep]
 
 # Jobs whose output is a side effect checked elsewhere (merge needs a writable target).
 SKIP = {"merge_segment_export"}
