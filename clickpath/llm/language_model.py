@@ -13,7 +13,8 @@ escape and their share of the corpus's rare words.
 
 Edge cases: a null text counts as an empty one, which is the end token alone.
 Repeated rows are scored one by one. A corpus without learning documents gives
-every word the same probability. An empty table gives an empty result.
+every word the same probability. An empty table gives an empty result. Columns
+of the table that are named like new ones are replaced.
 """
 
 from __future__ import annotations
@@ -210,19 +211,22 @@ def with_log_probability(docs: DataFrame, learn: DataFrame, vocabulary: int = VO
 
     ``learn`` holds the texts to learn from. ``base_score`` is the log10
     probability under smoothed word frequencies alone, ``score`` the mixed
-    model's. At most ``vocabulary`` words have a code; the counts of all other
+    model's. At most ``vocabulary`` words (3 at least) have a code, the end token among them; the counts of all other
     words stay in a table that is joined.
     """
     spark = docs.sparkSession
     counts = work_table(word_counts(learn), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(vocabulary - 1).toArrow()
-    words, known = top["word"].to_numpy().astype(np.uint64), top["count"].to_numpy()
+    # The end token always has a code: it is in every text, but may be rare among few long ones.
+    top = counts.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(vocabulary - 2).toArrow()
+    ends = counts.where(F.col("word") == END).first()
+    words = np.append(top["word"].to_numpy().astype(np.uint64), np.uint64(END))
+    known = np.append(top["count"].to_numpy(), ends["count"] if ends else 0)
     rest = int(total - known.sum())
     code = WordCode(words, known, rest)
     model = spark.sparkContext.broadcast(MixedModel(code, context_tables(learn, code)))
     all_words = np.log10(total + _SMOOTH * (distinct + 1))
-    rare_words = np.log10(rest + _SMOOTH * (distinct - len(words) + 1))
+    rare_words = np.log10(rest + _SMOOTH * (distinct - np.count_nonzero(known) + 1))
 
     key = F.xxhash64(*[F.col(c) for c in docs.columns if c in ("doc_id", "text")]).alias("_key")
     keyed = docs.select("*", key)
@@ -238,7 +242,8 @@ def with_log_probability(docs: DataFrame, learn: DataFrame, vocabulary: int = VO
                 numbers = mixed.code.numbers(own)
                 text = np.repeat(np.arange(len(at) - 1), np.diff(at))
                 fields[0].append(np.diff(at))
-                fields[1].append(np.bincount(text, numbers > 0, len(at) - 1).astype(np.int64))
+                known = (numbers > 0) & (mixed.code.counts[numbers] > 0)
+                fields[1].append(np.bincount(text, known, len(at) - 1).astype(np.int64))
                 fields[2].append(np.bincount(text, price[numbers], len(at) - 1))
                 fields[3].append(mixed.log_likelihood(numbers, at) / np.log(10))
             arrays = [pa.array(np.concatenate(f) if f else np.zeros(0), t)
@@ -268,8 +273,9 @@ def with_log_probability(docs: DataFrame, learn: DataFrame, vocabulary: int = VO
         F.sum(F.when(word, F.log10(seen + _SMOOTH)).otherwise(0.0)).alias("_price"),
     ).select("_key", *[(F.col(c) / F.col("_copies")).alias(c) for c in ("_rare", "_seen", "_price")])
     found = keyed.withColumn("_own", scored("text")).join(priced, "_key")
+    new = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
     return found.select(
-        *docs.columns,
+        *[F.col(c) for c in docs.columns if c not in new],
         F.col("_own.n").alias("n_tokens"),
         (F.col("_own.coded") + F.col("_seen")).cast("long").alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),

@@ -119,7 +119,7 @@ def pack_evenly(sizes: list[int], shards: int, precision: float = 1e-4) -> list[
 def with_shards(rows: DataFrame, group: str, size: str, shards: int, bundles: int = BUNDLES) -> DataFrame:
     """``rows`` with a shard number, equal values of the long column ``group`` in one shard.
 
-    At most twice ``bundles`` items reach Spark's driver, and as many rows are broadcast.
+    A column named ``shard`` is replaced. At most twice ``bundles`` items reach Spark's driver, and as many rows are broadcast.
     """
     spark = rows.sparkSession
     groups = rows.groupBy(F.col(group).alias("_group")).agg(F.sum(size).alias("_bytes"))
@@ -136,7 +136,7 @@ def with_shards(rows: DataFrame, group: str, size: str, shards: int, bundles: in
     return (
         rows.join(own, F.col(group) == F.col("_own"), "left")
         .join(rest, F.pmod(group, F.lit(bundles)) == F.col("_rest"), "left")
-        .select(*rows.columns, F.coalesce("_s1", "_s2").alias("shard"))
+        .select(*[F.col(c) for c in rows.columns if c != "shard"], F.coalesce("_s1", "_s2").alias("shard"))
     )
 
 
@@ -157,7 +157,7 @@ def with_slots(rows: DataFrame, order: list[str], cell_rows: int = CELL_ROWS) ->
     return (
         spread.withColumn("_row", own)
         .join(starts, ["shard", "_cell"])
-        .select(*rows.columns, (F.col("_start") + F.col("_row") - 1).alias("slot"))
+        .select(*[F.col(c) for c in rows.columns if c != "slot"], (F.col("_start") + F.col("_row") - 1).alias("slot"))
     )
 
 

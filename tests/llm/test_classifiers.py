@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -43,14 +44,32 @@ def test_language_model_scores(spark):
     docs = spark.createDataFrame([(3, "a x"), (3, "a x"), (4, None), (5, "")], "doc_id long, text string")
     found = {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 9)) for r in
              language_model.with_log_probability(docs, learn).collect()}
-    from math import log10
-
+    log10 = math.log10
     all_words = log10(5 + 0.1 * 4)
     end = log10(2.1) - all_words
     both = round(end + log10(2.1) + log10(0.1) - 2 * all_words, 9)
     assert found == {(3, 3, 2, 5, both), (4, 1, 1, 5, round(end, 9)), (5, 1, 1, 5, round(end, 9))}
 
 
+@pytest.mark.parametrize("vocabulary", [3, 4, 1000])
+def test_the_end_token_counts_in_few_long_texts(spark, vocabulary):
+    """Word frequencies by hand where every word is more frequent than the end of a text."""
+    learn = spark.createDataFrame([(1, "a b c " * 10)], "doc_id long, text string")
+    docs = learn.selectExpr("doc_id", "text", "1 AS score", "'x' AS n_tokens")
+    row = language_model.with_log_probability(docs, learn, vocabulary).first()
+    total = 31 + 0.1 * 5
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (31, 31, 31)
+    assert row.base_score == pytest.approx(30 * math.log10(10.1 / total) + math.log10(1.1 / total))
+
+
+def test_language_model_with_nothing_to_learn_or_score(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    found = language_model.with_log_probability(docs, docs.limit(0)).collect()
+    assert {(r.doc_id, r.n_known, round(r.base_score, 9)) for r in found} == {(1, 0, 0.0), (2, 0, 0.0)}
+    assert all(r.score <= 0 for r in found)
+    assert language_model.with_log_probability(docs.limit(0), docs).isEmpty()
+
+
 def test_language_model_uses_context(spark):
     """Invented text with a fixed order of words is likelier than under word frequencies alone."""
     learn = spark.createDataFrame([(k, "red green blue black " * 30) for k in range(20)], "doc_id long, text string")

@@ -40,7 +40,7 @@ def test_a_large_group_leaves_no_shard_empty(share):
 
 def test_shards_keep_groups_and_number_rows(spark):
     rows = spark.range(5000).select(
-        F.col("id"), F.when(F.col("id") < 1500, 7).otherwise(F.col("id")).cast("long").alias("g"), F.lit(10).alias("n")
+        F.lit("old").alias("shard"), F.lit("old").alias("slot"), F.col("id"), F.when(F.col("id") < 1500, 7).otherwise(F.col("id")).cast("long").alias("g"), F.lit(10).alias("n")
     )
     placed = shards.with_slots(shards.with_shards(rows, "g", "n", 8), ["id"], cell_rows=100)
     assert placed.where("g = 7").select("shard").distinct().count() == 1
