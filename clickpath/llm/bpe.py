@@ -18,23 +18,23 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpath.llm import text as tx
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-REMEMBERED = 300_000
+REMEMBERED_WORDS, REMEMBERED_CHARACTERS = 200_000, 4_000_000
 
 # The word pattern of the byte-level pre-tokenizer.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NEVER = np.int64(1 << 40)
+_NEVER = np.int64((1 << 31) - 1)
 
 
 def byte_letters() -> dict[str, int]:
@@ -64,8 +64,8 @@ class Codec:
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         rules = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         rules = [tuple(bytes(letters[c] for c in part) for part in rule) for rule in rules]
-        self.rules = {(vocab[a], vocab[b]): vocab[a + b] for a, b in rules}
-        self.vocab, self.special = vocab, special
+        rules = {(vocab[a], vocab[b]): vocab[a + b] for a, b in rules}
+        self.special = special
         self.words = regex.compile(WORDS)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.single = np.array([vocab[bytes([b])] for b in range(256)])
@@ -77,43 +77,47 @@ class Codec:
             strings[i] = token.encode()
         self.text_table = self._table(strings)
         self.number_table = self._table([b"%d," % i for i in range(size)])
-        self._prefix_tables(strings)
-        self._border_tables(strings, size)
-        self.seen: dict[str, list[int]] = {}
+        ids = np.array(sorted(vocab.values()))
+        self._prefix_tables(ids)
+        self.longest = max(map(len, vocab))
+        self._border_tables(strings, ids, rules, size)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the words met so far, which take more memory than the tables."""
+        self.seen: dict[str, bytes] = {}
+        self.characters = 0
 
     @staticmethod
     def _table(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return np.frombuffer(b"".join(strings), np.uint8), np.cumsum([0, *map(len, strings)])
 
-    def _prefix_tables(self, strings: list[bytes]) -> None:
+    def _prefix_tables(self, ids: np.ndarray) -> None:
         """Tokens by the hash of their bytes, for one lookup per length."""
         data, offsets = self.text_table
-        ids = np.array(sorted(self.vocab.values()))
         hashes = tx.hash_spans(data, offsets[ids], offsets[ids + 1], _PLAIN)
         order = np.argsort(hashes)
         self.hashes, self.hash_ids = hashes[order], ids[order]
-        self.longest = max(map(len, self.vocab))
 
-    def _border_tables(self, strings: list[bytes], size: int) -> None:
+    def _border_tables(self, strings: list[bytes], ids: np.ndarray, rules: dict[tuple[int, int], int], size: int) -> None:
         """For each token the smaller tokens on its left and right edge, smallest first, and when each is merged away."""
-        keys = np.array([(a << 32) | b for a, b in self.rules], np.int64)
+        keys = np.array([(a << 32) | b for a, b in rules], np.int64)
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[order], order
-        self.merged = np.array(list(self.rules.values()), np.int64)
-        ids = np.array(sorted(self.vocab.values()))
+        self.merged = np.array(list(rules.values()), np.int64)
         coded = self._merge([strings[i] for i in ids])
         self.whole = np.zeros(size, bool)
         self.whole[ids] = [len(c) == 1 and c[0] == i for i, c in zip(ids, coded)]
         made = np.bincount(self.merged, minlength=size)
         self.whole &= made <= 1
         chains = [[[(i, _NEVER)] for i in range(size)] for _ in (0, 1)]
-        for rank, ((a, b), token) in enumerate(self.rules.items()):
+        for rank, ((a, b), token) in enumerate(rules.items()):
             for side, part in ((0, a), (1, b)):
                 own = chains[side][part]
                 chains[side][token] = [*own[:-1], (part, rank), (token, _NEVER)]
         depth = max(len(c) for side in chains for c in side)
-        self.edge = np.full((2, size, depth), -1, np.int64)
-        self.until = np.full((2, size, depth), _NEVER)
+        self.edge = np.full((2, size, depth), -1, np.int32)
+        self.until = np.full((2, size, depth), _NEVER, np.int32)
         for side in (0, 1):
             for i, chain in enumerate(chains[side]):
                 n = len(chain)
@@ -121,7 +125,7 @@ class Codec:
 
     def _rank(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """When the rule for each pair of tokens applies; never, if there is none."""
-        key = (first << 32) | second
+        key = (first.astype(np.int64) << 32) | second
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == key, self.pair_ranks[at], _NEVER)
 
@@ -213,28 +217,29 @@ class Codec:
         pairs = np.flatnonzero(same)
         bad[owner[pairs[~self._fits(tokens[pairs], tokens[pairs + 1])]]] = True
         bad[owner[~self.whole[tokens]]] = True
-        limits = np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
-        ids = tokens.tolist()
+        limits = (np.searchsorted(owner, np.arange(len(words) + 1)) * 4).tolist()
+        ids = tokens.astype("<i4").tobytes()
+        self.seen.update(zip(words, (ids[a:b] for a, b in zip(limits, limits[1:])), strict=True))
         failed = np.flatnonzero(bad).tolist()
-        exact = dict(zip(failed, self._merge([raw[k] for k in failed])))
-        for k, word in enumerate(words):
-            self.seen[word] = exact[k] if k in exact else ids[limits[k] : limits[k + 1]]
+        for k, exact in zip(failed, self._merge([raw[k] for k in failed])):
+            self.seen[words[k]] = np.array(exact, "<i4").tobytes()
+        self.characters += sum(map(len, words))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
+        if len(self.seen) > REMEMBERED_WORDS or self.characters > REMEMBERED_CHARACTERS:
+            self.forget()
         split = []
         for text in texts:
             parts = self.specials.split(text) if self.specials else [text]
             split.append([w for k, p in enumerate(parts) for w in ([p] if k % 2 else self.words.findall(p))])
         for token, i in self.special.items():
-            self.seen[token] = [i]
+            self.seen[token] = np.array([i], "<i4").tobytes()
         new = set().union(*split) - self.seen.keys() if split else set()
         if new:
             self._learn(sorted(new))
         get = self.seen.__getitem__
-        return [np.array(list(chain.from_iterable(map(get, words))), np.int64) for words in split]
+        return [np.frombuffer(b"".join(map(get, words)), "<i4") for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; bytes that are not valid UTF-8 become replacement characters."""
@@ -250,27 +255,35 @@ def codec_of(definition: str) -> Codec:
     return Codec(definition)
 
 
-CODED = "struct<ids:array<int>,decoded:string>"
 DIGESTS = "struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>"
 
 
 def with_tokens(docs: DataFrame, definition: str) -> DataFrame:
-    """``docs`` with the token ids of each text and the text decoded from them again (null texts: empty)."""
+    """``docs`` with the token ids of each text and the text decoded from them again (null texts: empty).
 
-    @F.arrow_udf(CODED)
-    def coded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = codec_of(definition)
-        for column in columns:
-            ids = [x for part in _slices(column) for x in codec.encode(part)]
-            yield pa.StructArray.from_arrays(
-                [pa.array([x.astype(np.int32) for x in ids], pa.list_(pa.int32())),
-                 pa.array([codec.decode(x) for x in ids], pa.string())],
-                names=["ids", "decoded"],
-            )
+    Rows leave a task about a megabyte of text at a time, as they are coded.
+    """
+    kept = [c for c in docs.columns if c not in ("ids", "decoded")]
+    schema = T.StructType([*docs.select(*kept).schema, T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.StringType())])
 
-    return docs.withColumn("_coded", coded("text")).select(
-        *[F.col(c) for c in docs.columns if c not in ("ids", "decoded")], "_coded.ids", "_coded.decoded"
-    )
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(definition)
+        for batch in batches:
+            texts, at = batch.column("text"), 0
+            for part in _slices(texts):
+                found = codec.encode(part)
+                ids = pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found), pa.int32())
+                )
+                rows = batch.slice(at, len(part))
+                at += len(part)
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, ids, pa.array(map(codec.decode, found), pa.string())], names=schema.names
+                )
+        codec.forget()
+
+    return docs.select(*kept).mapInArrow(coded, schema)
 
 
 def with_token_digests(docs: DataFrame, definition: str) -> DataFrame:
@@ -291,6 +304,7 @@ def with_token_digests(docs: DataFrame, definition: str) -> DataFrame:
                 [pa.array(fields[0], pa.int64()), pa.array(fields[1], pa.string()), pa.array(fields[2], pa.string())],
                 names=["n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        codec.forget()
 
     return docs.withColumn("_digests", digested("text")).select(
         *[F.col(c) for c in docs.columns if c not in ("n_tokens", "ids_sha256", "decoded_sha256")], "_digests.*"

@@ -78,6 +78,10 @@ class PieceCodec:
         self.texts, self.numbers = _table(texts), _table([b"%d " % i for i in range(size)])
         self.spaced = np.array([name.startswith(_SPACE) for name in names])
         self.silent = np.array([library.is_control(i) for i in range(size)])
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the words met so far, which take more memory than the tables."""
         self.seen: dict[str, bytes] = {}
         self.characters = 0
 
@@ -183,7 +187,7 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, with the end token."""
         if len(self.seen) > REMEMBERED_WORDS or self.characters > REMEMBERED_CHARACTERS:
-            self.seen, self.characters = {}, 0
+            self.forget()
         words = [_WORD.findall(_SPACE + text.replace(" ", _SPACE)) if text else [] for text in texts]
         new = set().union(*words) - self.seen.keys()
         if new:
@@ -225,6 +229,7 @@ def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
         codec = codec_of(model)
         for column in columns:
             yield pa.array(list(_encoded(codec, column)), pa.list_(pa.int32()))
+        codec.forget()
 
     return docs.withColumn("ids", encoded("text"))
 
@@ -255,6 +260,7 @@ def with_piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
                 found[1].append(hashlib.sha256(joined(*codec.numbers, ids)[:-1]).hexdigest())
                 found[2].append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
             yield pa.StructArray.from_arrays(list(map(pa.array, found, fields.values())), names=list(fields))
+        codec.forget()
 
     return docs.withColumn("_digests", digested("text")).select(
         *[F.col(c) for c in docs.columns if c not in fields], "_digests.*"
