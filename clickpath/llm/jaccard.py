@@ -16,8 +16,8 @@ piece, and an equi-join on pieces finds every linked pair.
 * Texts with equal sets are one node from the start.
 * Nodes that share a piece are compared by a short parity sketch of the whole
   set, which rules out most of the others. A first pass keeps only the nearest
-  partner of each node; a second one looks at all partners to which a node is
-  still not connected. So a large group of near copies is never written out as
+  partner of each node; a second one looks, with longer sketches, at all
+  partners to which a node is still not connected. So a large group of near copies is never written out as
   pairs, and no link between groups is lost.
 
 Every pair that remains is checked on the exact shingle sets.
@@ -43,7 +43,7 @@ from clickpath.runtime import work_table
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-SKETCH_BITS = 512
+SKETCH_BITS, LONGER_BITS = 512, 2048
 GROUP_ROWS = 2_000
 _NEIGHBOURS = 12
 
@@ -139,15 +139,18 @@ class Sketches:
 
 
 def with_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, node (the id of the shingle set) and its sketches, a short and a full one, for each row."""
+    """doc_id, n_shingles, node (the id of the shingle set) and its sketches, a short, a longer and a full one, for each row."""
 
-    @F.arrow_udf("struct<n_shingles:long,node:long,sketch:binary,full_sketch:binary>")
+    @F.arrow_udf("struct<n_shingles:long,node:long,sketch:binary,longer_sketch:binary,full_sketch:binary>")
     def described(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            sets = [(len(s), set_id(s), parity_sketch(s, SKETCH_BITS), parity_sketch(s)) for s in shingle_sets(column, words)]
-            fields = zip(*sets) if sets else ((), (), (), ())
-            arrays = [pa.array(f, t) for f, t in zip(fields, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
-            yield pa.StructArray.from_arrays(arrays, ["n_shingles", "node", "sketch", "full_sketch"])
+            sets = [
+                (len(s), set_id(s), *(parity_sketch(s, most) for most in (SKETCH_BITS, LONGER_BITS, 1 << 40)))
+                for s in shingle_sets(column, words)
+            ]
+            fields = zip(*sets) if sets else ((),) * 5
+            arrays = [pa.array(f, t) for f, t in zip(fields, (pa.int64(), pa.int64(), *[pa.binary()] * 3))]
+            yield pa.StructArray.from_arrays(arrays, ["n_shingles", "node", "sketch", "longer_sketch", "full_sketch"])
 
     return docs.select("doc_id", described("text").alias("_set")).select("doc_id", "_set.*")
 
@@ -181,16 +184,17 @@ def piece_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _possible(sketch: Sketches, size: np.ndarray, part: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int):
     """Distance of the sketches of rows x and y, and whether they can be linked and are not connected yet."""
     apart = sketch.apart(x, y)
-    both = size[x] + size[y]
-    return apart, (part[x] != part[y]) & (apart * (100 + percent) <= (100 - percent) * both)
+    both, least = size[x] + size[y], np.minimum(size[x], size[y])
+    alike = (least * 100 >= (both - least) * percent) & (apart * (100 + percent) <= (100 - percent) * both)
+    return apart, (part[x] != part[y]) & alike
 
 
 def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of nodes (a, b) that share a piece, are in different parts and whose sketches allow a link.
 
-    ``members`` has piece, node, part, n_shingles and sketch. With ``nearest``
-    every node gives only its nearest partner of each piece. Pieces with more
-    than GROUP_ROWS nodes are compared block by block in separate groups.
+    ``members`` has piece, node, part, n_shingles, sketch and ``blocks``: a piece
+    with very many nodes is compared block by block in separate groups. With
+    ``nearest`` every node gives only its nearest partner of each piece.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,9 +241,8 @@ def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
         if waiting is not None and len(waiting):
             yield pairs(waiting)
 
-    blocks = F.ceil(F.count("*").over(Window.partitionBy("piece")) / GROUP_ROWS).cast("int")
-    split = members.withColumn("_blocks", blocks).withColumn("_own", F.pmod("node", F.col("_blocks")).cast("int"))
-    split = split.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    split = members.withColumn("_own", F.pmod("node", F.col("blocks")).cast("int"))
+    split = split.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = split.select(
         "piece", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"),
         "node", "part", "n_shingles", "sketch",
@@ -321,22 +324,26 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     docs = docs.select("doc_id", "text")
     sets = work_table(with_sets(docs, words), "shingle-sets")
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "full_sketch")]
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "longer_sketch", "full_sketch")]
     )
     piece = Window.partitionBy("piece")
     shared = work_table(
+        # A repeated text gives the same rows again; they go before the rows of a piece are sorted.
         piece_rows(docs, words, percent)
-        .withColumns({"_least": F.min("node").over(piece), "_most": F.max("node").over(piece)})
+        .repartition("piece")
+        .distinct()
+        .withColumns({"_least": F.min("node").over(piece), "_most": F.max("node").over(piece), "_n": F.count("*").over(piece)})
         .where("_least != _most")
-        .select("piece", "node"),
+        .select("piece", "node", F.ceil(F.col("_n") / GROUP_ROWS).cast("int").alias("blocks")),
         "shared-pieces",
     )
-    # A repeated text gives the same rows again.
-    described = shared.distinct().join(nodes.drop("doc_id", "full_sketch"), "node")
-    first = near_pairs(described.withColumn("part", F.col("node")), percent, nearest=True)
+    short, longer = (nodes.select("node", "n_shingles", F.col(c).alias("sketch")) for c in ("sketch", "longer_sketch"))
+    first = near_pairs(shared.join(short, "node").withColumn("part", F.col("node")), percent, nearest=True)
     links = work_table(linked(first, docs, nodes, words, percent), "links")
-    parts = described.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
-    second = near_pairs(parts.drop("component"), percent, nearest=False)
+    parts = shared.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
+    # Most pieces lie within one part by now and have nothing left to compare.
+    parts = parts.drop("component").withColumns({"_least": F.min("part").over(piece), "_most": F.max("part").over(piece)})
+    second = near_pairs(parts.where("_least != _most").join(longer, "node"), percent, nearest=False)
     links = links.union(linked(second, docs, nodes, words, percent))
     found = sets.select("doc_id", "n_shingles", "node").join(components(links), "node", "left").withColumn(
         "part", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
