@@ -124,6 +124,17 @@ def pooled_precision(recommendations: DataFrame) -> DataFrame:
     )
 
 
+def test_score(recommendations: DataFrame) -> tuple[int, int, int, float | None]:
+    """Test users with a cluster path, hits, recommendations and their pooled precision (None on 0)."""
+    stored = work_table(recommendations.select("n_hits", "n_recommended"), "scored_users")
+    return stored.count(), *pooled_precision(stored).first()
+
+
+def is_better(candidate: float | None, saved: float | None) -> bool:
+    """Whether a candidate's precision beats the saved model's; any precision beats none."""
+    return candidate is not None and (saved is None or candidate > saved)
+
+
 def precision_by_cluster(recommendations: DataFrame) -> DataFrame:
     """Pooled precision per cluster of the test users."""
     agg = recommendations.groupBy("prediction").agg(

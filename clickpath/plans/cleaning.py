@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpath.operators import cleaning, profiling
+from clickpath.operators import cleaning, profiling, robots
 from clickpath.runtime import fresh_dir
-from clickpath.sources.tables import read_pageviews, read_views
+from clickpath.sources.tables import read_pageviews, read_views, table_path
 
 
 def first_visit_sql(source: str) -> str:
@@ -136,3 +136,26 @@ SELECT path_length, users,
          / (SELECT sum(users) FROM h)::DOUBLE AS cum_share
 FROM h
 """
+
+
+def remove_robot_views(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per URL its views, those by robots, and whether only robots make it popular.
+
+    Writes the log without robots as ``pageviews.parquet`` in the new folder
+    ``out_dir``, so that cleaning jobs can read that folder instead.
+    """
+    root = out_dir or fresh_dir(spark, "remove_robot_views")
+    log = read_pageviews(spark, tables_dir)
+    robots.without_robots(log).write.parquet(table_path(root, "pageviews"))
+    return robots.robot_popularity(log, read_pageviews(spark, root))
+
+
+REMOVE_ROBOT_VIEWS_SQL = """
+WITH named AS (SELECT *, coalesce(regexp_matches(useragent, '[bB][oO][tT]|[cC][rR][aA][wW][lL][eE][rR]|[sS][pP][iI][dD][eE][rR]'),
+                                  false) AS robot FROM pageviews),
+marked AS (SELECT fullurl, robot OR coalesce(userid IN (SELECT userid FROM named WHERE robot AND userid IS NOT NULL), false)
+                  AS robot FROM named)
+SELECT fullurl, count(*)::BIGINT AS views, count(*) FILTER (robot)::BIGINT AS robot_views,
+       count(*) > 10 AND count(*) FILTER (NOT robot) <= 10 AS popular_by_robots
+FROM marked WHERE fullurl IS NOT NULL GROUP BY fullurl
+"""

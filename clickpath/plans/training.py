@@ -7,25 +7,35 @@ jobs load what was saved instead of refitting.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators import clustering, page_model, recommend
+from clickpath.operators import area_models, clustering, page_model, recommend, taste
 from clickpath.operators.cleaning import clean_clicks
-from clickpath.operators.paths import attach_ids, featurize, url_dictionary
+from clickpath.operators.paths import attach_ids, featurize, url_dictionary, view_places
 from clickpath.runtime import fresh_dir, work_table
-from clickpath.schema import FULL_LOG_CAP, K, PATH_CAP, SEED, VECTOR_WIDTH, VIEW_COLUMNS
+from clickpath.schema import FULL_LOG_CAP, HISTORY_LENGTH, K, PATH_CAP, SEED, VECTOR_WIDTH, VIEW_COLUMNS
 from clickpath.sources.artifacts import (
     load_dictionary,
     load_model,
+    publish_model,
+    read_center_lines_text,
     save_dictionary,
     save_model,
     write_center_lines,
 )
-from clickpath.sources.tables import read_pageviews, read_views
+from clickpath.sources.tables import (
+    collect_centers,
+    read_center_lines,
+    read_centers,
+    read_pageviews,
+    read_url_ids,
+    read_views,
+)
 
 
 class TrainedModel(NamedTuple):
@@ -184,3 +194,97 @@ def train_page_interest_model(spark: SparkSession, tables_dir: str, out_dir: str
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("test_users", "good", "allurl")],
         "precision_pct",
     )
+
+
+def publish_better_model(spark: SparkSession, tables_dir: str, service_dir: str | None = None) -> DataFrame:
+    """Train a candidate without the test users and publish it if it recommends better to them than the saved model.
+
+    The candidate is saved in a folder of its own below ``service_dir``. What is
+    in service changes only if the candidate wins; ``model_in_service`` tells
+    its folder. Returns both models' test users and precision.
+    """
+    service = service_dir or fresh_dir(spark, "publish_better_model")
+    cleaned = work_table(clean_clicks(read_views(spark, tables_dir)), "cleaned")
+    saved = recommend.evaluate(
+        cleaned, read_url_ids(spark, tables_dir), collect_centers(read_centers(spark, tables_dir)), read_center_lines(spark, tables_dir)
+    )
+    scores = {"saved": recommend.test_score(saved.recommendations)}
+
+    test_users = recommend.split_test_users(cleaned).where("is_test").select("userid")
+    training = work_table(cleaned.join(test_users, "userid", "left_anti"), "training_views")
+    candidate_dir = f"{service}/model-{uuid.uuid4().hex}"
+    if training.isEmpty():
+        scores["candidate"] = (0, 0, 0, None)
+    else:
+        candidate = train(training)
+        save_training(spark, candidate, candidate_dir, {"cap": PATH_CAP, "width": VECTOR_WIDTH, "k": K, "seed": SEED})
+        scores["candidate"] = recommend.test_score(
+            recommend.evaluate(
+                cleaned,
+                load_dictionary(spark, f"{candidate_dir}/url_dictionary"),
+                clustering.model_centers(candidate.model),
+                read_center_lines_text(spark, f"{candidate_dir}/center_lines"),
+            ).recommendations
+        )
+    winner = "candidate" if recommend.is_better(scores["candidate"][-1], scores["saved"][-1]) else "saved"
+    if winner == "candidate":
+        publish_model(spark, service, candidate_dir)
+    return spark.createDataFrame(
+        [(model, *score, model == winner) for model, score in scores.items()],
+        "model string, users long, good long, allurl long, precision_pct double, published boolean",
+    )
+
+
+def train_area_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per visitor area: a recommender trained on its rows alone, and its precision for its test users.
+
+    Writes ``url_dictionary``, ``centers``, ``cluster_paths`` and ``scores`` to
+    the new folder ``out_dir``, each with the area as a column.
+    """
+    root = out_dir or fresh_dir(spark, "train_area_models")
+    log = read_pageviews(spark, tables_dir).select("realareacode", *VIEW_COLUMNS)
+    models = area_models.train_and_score(log)
+    models.dictionary.write.parquet(f"{root}/url_dictionary")
+    models.centers.write.parquet(f"{root}/centers")
+    models.routes.write.parquet(f"{root}/cluster_paths")
+    models.scores.write.parquet(f"{root}/scores")
+    return spark.read.parquet(f"{root}/scores")
+
+
+def train_taste_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten unseen pages that suit each test user best, by vectors learned from who viewed what.
+
+    Of the test users only the first ten pages are learned from; ``hit`` tells
+    the recommended pages that they viewed later. Writes ``user_vectors``,
+    ``page_vectors``, ``recommendations`` and the pooled ``precision`` to the
+    new folder ``out_dir``.
+    """
+    root = out_dir or fresh_dir(spark, "train_taste_model")
+    places = view_places(clean_clicks(read_views(spark, tables_dir)))
+    places = work_table(places.select("userid", "fullurl", "pos"), "placed_pages")
+    test_users = recommend.split_test_users(places).where("is_test")
+    pages = work_table(places.join(test_users, "userid", "left").select(
+        "userid", "fullurl", F.col("is_test").isNotNull().alias("tested"),
+        (F.col("is_test").isNotNull() & (F.col("pos") >= HISTORY_LENGTH)).alias("held_out"),
+    ), "split_pages")
+    learned = pages.where("not held_out")
+    urls = work_table(url_dictionary(learned).select("fullurl", F.col("id").cast("int").alias("page")), "page_numbers")
+    names = url_dictionary(learned.select(F.col("userid").alias("fullurl")))
+    users = work_table(names.select(F.col("fullurl").alias("userid"), F.col("id").cast("int").alias("user")), "user_numbers")
+    views = work_table(learned.join(urls, "fullurl").join(users, "userid").select("user", "page", "tested"), "learned_views")
+    columns = "userid string, rank int, fullurl string, score double, hit boolean"
+    if views.isEmpty():
+        return spark.createDataFrame([], columns)
+
+    model = taste.fit_tastes(views)
+    for factors, numbers, name in ((model.userFactors, users, "user"), (model.itemFactors, urls, "page")):
+        vectors = factors.withColumnRenamed("id", name).join(numbers, name).drop(name)
+        vectors.withColumnRenamed("features", "vector").write.parquet(f"{root}/{name}_vectors")
+    best = taste.unseen_pages(model, views.where("tested")).join(urls, "page").join(users, "user")
+    later = pages.where("held_out").select("userid", "fullurl", F.lit(True).alias("hit"))
+    found = best.join(later, ["userid", "fullurl"], "left").withColumn("hit", F.coalesce("hit", F.lit(False)))
+    found.select("userid", "rank", "fullurl", "score", "hit").write.parquet(f"{root}/recommendations")
+    stored = spark.read.parquet(f"{root}/recommendations")
+    counted = stored.select(F.col("hit").cast("int").alias("n_hits"), F.lit(1).alias("n_recommended"))
+    recommend.pooled_precision(counted).write.parquet(f"{root}/precision")
+    return stored
