@@ -1,24 +1,23 @@
 """All groups of documents that share most of their word n-grams.
 
 Two documents are linked when the Jaccard similarity of their shingle sets
-reaches a threshold. Candidates come from parity sketches: every shingle flips
-one bit, so equal shingles cancel and the Hamming distance of two sketches is
-never more than the number of shingles that only one of the texts has. That
-number is bounded for linked texts of known sizes. A sketch cut into more
-pieces than the bound therefore agrees with its partner's in at least one
-piece, and an equi-join on pieces finds every linked pair.
+reaches a threshold. That bounds the number of shingles that only one of them
+has. A set dealt into more pieces than this bound therefore has pieces equal to
+its partner's, and an equi-join on pieces finds every linked pair.
 
 * Sizes are cut into bands so narrow that linked texts lie in the same band or
-  in neighbouring ones; each text is sketched once for its own band and once for
-  the next, with as many pieces as the largest texts of the two bands need.
-* A piece with at most one odd bit says little. Sketches have some pieces to
-  spare, so a text leaves such pieces out unless it has more of them than that.
+  in neighbouring ones; each text is dealt out once for its own band and once for
+  the next, for the largest texts of the two bands.
+* A piece with no shingle or a single one says little. There are half as many
+  pieces again as needed, and each text leaves out that many of its emptiest.
+  Both texts of a pair rank equal pieces alike, so the fullest one stays in both.
 * Texts with equal sets are one node from the start.
-* Nodes that share a piece are compared by a short parity sketch of the whole
-  set, which rules out most of the others. A first pass keeps only the nearest
-  partner of each node; a second one looks at all partners to which a node is
-  still not connected. So a large group of near copies is never written out as
-  pairs, and no link between groups is lost.
+* Nodes that share a piece are compared by a parity sketch of the whole set:
+  every shingle flips one bit, so two sketches never differ in more bits than
+  the sets in shingles. A first pass keeps only the nearest partner of each node;
+  a second one looks at all partners to which a node is still not connected, in
+  the pieces that are not within one group yet. So a large group of near copies
+  is never written out as pairs, and no link between groups is lost.
 
 Every pair that remains is checked on the exact shingle sets.
 
@@ -75,27 +74,25 @@ def set_id(shingles: np.ndarray) -> int:
     return int(tx.splitmix(np.array([mixed.sum(dtype=np.uint64)]))[0].astype(np.int64))
 
 
-def sketch_pieces(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of a text: the pieces of its parity sketches for its own size band and the next."""
+def set_pieces(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Join keys of a text: the fullest pieces of its set, dealt out for its own size band and for the next."""
     edges = size_bands(percent)
     band = int(np.searchsorted(edges, len(shingles), side="right")) - 1
+    mixed = tx.splitmix(shingles)
     found = []
     for b in (band, band + 1):
         apart = most_apart(int(edges[b + 1]) - 1, percent)
         if not apart or not len(shingles):
             continue
-        spare = 1 + (apart + 1) // 7
+        spare = 1 + apart // 2
         pieces = apart + 1 + spare
         piece = ((shingles >> np.uint64(32)) * np.uint64(pieces) >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
-        bit = shingles & np.uint64(0xFFFF)
-        flipped = np.zeros(pieces, np.uint64)
-        flipped[piece[starts]] = np.bitwise_xor.reduceat(tx.splitmix(bit), starts)
-        folded = np.zeros(pieces, np.uint64)
-        folded[piece[starts]] = np.bitwise_xor.reduceat(np.uint64(1) << (bit & np.uint64(63)), starts)
-        key = tx.splitmix(flipped ^ tx.splitmix(np.arange(pieces) + (b << 40)))
-        full = np.bitwise_count(folded) > 1
-        found.append(key[full] if pieces - full.sum() <= spare else key)
+        content = np.zeros(pieces, np.uint64)
+        content[piece[starts]] = np.bitwise_xor.reduceat(mixed, starts)
+        key = tx.splitmix(content ^ tx.splitmix(np.arange(pieces) + (b << 40)))
+        rank = (np.bincount(piece, minlength=pieces).astype(np.uint64) << np.uint64(40)) | (key >> np.uint64(24))
+        found.append(key[np.argpartition(rank, spare)[spare:]])
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -163,7 +160,7 @@ def piece_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for rows in batches:
             keys, nodes, sizes, waiting = [], [], [], 0
             for shingles in shingle_sets(rows.column(0), words):
-                pieces = sketch_pieces(shingles, percent)
+                pieces = set_pieces(shingles, percent)
                 if len(pieces):
                     keys.append(pieces)
                     nodes.append(set_id(shingles))
@@ -188,9 +185,10 @@ def _possible(sketch: Sketches, size: np.ndarray, part: np.ndarray, x: np.ndarra
 def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of nodes (a, b) that share a piece, are in different parts and whose sketches allow a link.
 
-    ``members`` has piece, node, part, n_shingles and sketch. With ``nearest``
-    every node gives only its nearest partner of each piece. Pieces with more
-    than GROUP_ROWS nodes are compared block by block in separate groups.
+    ``members`` has piece, node, part, n_shingles, sketch and blocks: the nodes of
+    a very frequent piece are dealt into that many blocks, and two blocks at a
+    time are compared. With ``nearest`` every node gives only its nearest partner
+    of each piece, and nodes are compared with those of their own block alone.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,11 +208,16 @@ def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
             starts = np.concatenate([[0], np.cumsum(sizes)])
             for g in np.flatnonzero(sizes > _NEIGHBOURS).tolist():
                 rows = np.arange(starts[g], starts[g + 1])
-                for k, row in enumerate(rows[:-1]):
-                    apart, good = _possible(sketch, size, part, np.full(len(rows) - k - 1, row), rows[k + 1 :], percent)
+                # Rows are in order of their part, so those of other parts follow the last one of their own.
+                others = starts[g] + np.searchsorted(part[rows], part[rows], side="right")
+                for row, other in zip(rows.tolist(), others.tolist()):
+                    if other == starts[g + 1]:
+                        break
+                    partners = np.arange(other, starts[g + 1])
+                    apart, good = _possible(sketch, size, part, np.full(len(partners), row), partners, percent)
                     if nearest and good.any():
                         good &= apart == apart[good].min()
-                    found.append((np.full(good.sum(), row), rows[k + 1 :][good], apart[good]))
+                    found.append((np.full(good.sum(), row), partners[good], apart[good]))
             x, y, apart = (np.concatenate(f) for f in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
             if nearest:
                 x, y, apart = np.concatenate([x, y]), np.concatenate([y, x]), np.tile(apart, 2)
@@ -237,14 +240,14 @@ def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
         if waiting is not None and len(waiting):
             yield pairs(waiting)
 
-    blocks = F.ceil(F.count("*").over(Window.partitionBy("piece")) / GROUP_ROWS).cast("int")
-    split = members.withColumn("_blocks", blocks).withColumn("_own", F.pmod("node", F.col("_blocks")).cast("int"))
-    split = split.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    own = F.pmod(F.xxhash64("piece", "node"), F.col("blocks")).cast("int")
+    others = F.array(own) if nearest else F.sequence(F.lit(0), F.col("blocks") - 1)
+    split = members.withColumn("_own", own).withColumn("_other", F.explode(others))
     rows = split.select(
         "piece", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"),
         "node", "part", "n_shingles", "sketch",
     )
-    rows = rows.repartition("piece", "i", "j").sortWithinPartitions("piece", "i", "j", "node")
+    rows = rows.repartition("piece", "i", "j").sortWithinPartitions("piece", "i", "j", "part", "node")
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -328,15 +331,22 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
         piece_rows(docs, words, percent)
         .withColumns({"_least": F.min("node").over(piece), "_most": F.max("node").over(piece)})
         .where("_least != _most")
-        .select("piece", "node"),
+        .select("piece", "node")
+        .distinct()  # a repeated text gives the same rows again
+        .withColumn("blocks", F.ceil(F.count("*").over(piece) / GROUP_ROWS).cast("int")),
         "shared-pieces",
     )
-    # A repeated text gives the same rows again.
-    described = shared.distinct().join(nodes.drop("doc_id", "full_sketch"), "node")
-    first = near_pairs(described.withColumn("part", F.col("node")), percent, nearest=True)
+    sketches = nodes.select("node", "n_shingles", "sketch")
+    first = near_pairs(shared.join(sketches, "node").withColumn("part", F.col("node")), percent, nearest=True)
     links = work_table(linked(first, docs, nodes, words, percent), "links")
-    parts = described.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
-    second = near_pairs(parts.drop("component"), percent, nearest=False)
+    parts = shared.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
+    # Most pieces lie within one part by now and have nothing left to compare.
+    open_pieces = (
+        parts.withColumns({"_least": F.min("part").over(piece), "_most": F.max("part").over(piece)})
+        .where("_least != _most")
+        .select("piece", "node", "blocks", "part")
+    )
+    second = near_pairs(open_pieces.join(sketches, "node"), percent, nearest=False)
     links = links.union(linked(second, docs, nodes, words, percent))
     found = sets.select("doc_id", "n_shingles", "node").join(components(links), "node", "left").withColumn(
         "part", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))

@@ -55,6 +55,25 @@ def test_bands_hold_all_possible_partners():
             assert (edges <= small * 100 // percent).sum() <= band + 1
 
 
+def test_unrelated_texts_share_no_piece():
+    draw = np.random.default_rng(2)
+    texts = [np.unique(draw.integers(0, 1 << 64, 700, dtype=np.uint64)) for _ in range(200)]
+    pieces = np.concatenate([np.unique(jaccard.set_pieces(s, 80)) for s in texts])
+    assert len(np.unique(pieces)) == len(pieces)
+
+
+def test_linked_sets_share_a_piece():
+    draw = np.random.default_rng(3)
+    for percent in (80, 85):
+        for size in list(range(5, 60)) * 20 + [400, 3000]:
+            base = draw.integers(0, 1 << 64, size, dtype=np.uint64)
+            dropped = draw.integers(0, size * (100 - percent) // 100 + 1)
+            other = base[dropped:]
+            assert len(other) * 100 >= size * percent
+            found = [jaccard.set_pieces(np.sort(s), percent) for s in (base, other)]
+            assert not dropped or len(np.intersect1d(*found))
+
+
 def test_sketches_never_overstate_the_difference():
     draw = np.random.default_rng(1)
     base = draw.integers(0, 1 << 62, 1100).astype(np.uint64)
