@@ -100,8 +100,8 @@ def questions(code: WordCode, numbers: np.ndarray, at: np.ndarray) -> dict[str,
     each = np.arange(ends[-1] if len(ends) else 0) + np.repeat(code.starts[numbers] - ends + sizes, sizes)
     node = code.nodes[each]
     slots = [
-        (((node + context.repeat(sizes) * 0x1F123BB5) * 0x2545F4914F6CDD1D).view(np.uint64) >> np.uint64(46)).astype(np.int64)
-        for context in (state + (1 << 20), before + (1 << 21))
+        (((node + context.repeat(sizes)) * 0x2545F4914F6CDD1D).view(np.uint64) >> np.uint64(46)).astype(np.int64)
+        for context in ((state + (1 << 20)) * 0x1F123BB5, (before + (1 << 21)) * 0x1F123BB5)
     ]
     return {"text": text.repeat(sizes), "node": node, "bit": code.bits[each], "slots": slots}
 
@@ -113,6 +113,7 @@ class MixedModel:
         self.code, self.tables = code, tables
         share = (code.ones + 0.5) / (code.total + 1)
         self.plain = np.clip(share, 1e-7, 1 - 1e-7)
+        self.odds = np.log(self.plain / (1 - self.plain))
         self.start = np.tile(np.array([0.1, 0.45, 0.45, 0.0]), (_GATES, 1))
         self.start[:2] = (0.3, 0.6, 0.1, 0.0)
 
@@ -120,33 +121,39 @@ class MixedModel:
         """Natural log probability of the coded words of each text of a slice, weights adapting as it is read."""
         texts = len(at) - 1
         asked = questions(self.code, numbers, at)
-        text, bit = asked["text"], asked["bit"].astype(np.float64)
+        text = asked["text"]
         if not len(text):
             return np.zeros(texts)
-        plain = self.plain[asked["node"]]
+        starts = np.searchsorted(text, np.arange(texts + 1))
+        block = (np.arange(len(text)) - starts[text]) // BLOCK
+        blocks = int(block.max()) + 1
+        # Short integers are sorted in linear time.
+        order = np.argsort(block.astype(np.uint16) if blocks <= 1 << 16 else block, kind="stable")
+        limits = np.concatenate([[0], np.cumsum(np.bincount(block, minlength=blocks))])
+        text, node, bit = text[order], asked["node"][order], asked["bit"][order].astype(np.float64)
         inputs = np.empty((4, len(text)))
-        inputs[0], inputs[3] = np.log(plain / (1 - plain)), 0.3
+        inputs[0], inputs[3] = self.odds[node], 0.3
+        one_more, zero_more = _TRUST * self.plain[node], _TRUST * (1 - self.plain)[node]
         for k, slot in enumerate(asked["slots"]):
+            slot = slot[order]
             zero, one = self.tables[k, 0][slot], self.tables[k, 1][slot]
-            share = (one + _TRUST * plain) / (zero + one + _TRUST)
-            inputs[k + 1] = np.log(share / (1 - share))
+            inputs[k + 1] = np.log((one + one_more) / (zero + zero_more))
         gate = np.minimum(np.log2(zero + one + 1).astype(np.int64) // 2, _GATES - 1)
-        starts = np.searchsorted(text, np.arange(texts + 1))
-        block = (np.arange(len(text)) - starts[text]) // BLOCK
-        order = np.argsort(block, kind="stable")
-        limits = np.searchsorted(block[order], np.arange(block.max() + 2))
-        cell, bit, inputs, text = (text * _GATES + gate)[order], bit[order], inputs[:, order], text[order]
+        # The longest texts have the first weights, so that late blocks touch few of them.
+        place = np.empty(texts, np.int64)
+        place[np.argsort(-np.diff(starts), kind="stable")] = np.arange(texts)
+        cell = place[text] * _GATES + gate
         weights = np.tile(self.start, (texts, 1)).T.copy()
         gains = np.empty(len(text))
         for low, high in zip(limits[:-1].tolist(), limits[1:].tolist()):
             own, x = cell[low:high], inputs[:, low:high]
-            logit = np.einsum("kn,kn->n", weights[:, own], x)
+            logit = sum(weights[k].take(own) * x[k] for k in range(4))
             guess = 1 / (1 + np.exp(-np.clip(logit, -20, 20)))
             gains[low:high] = np.log(np.where(bit[low:high] > 0, guess, 1 - guess))
             miss = bit[low:high] - guess
-            used, back = np.unique(own, return_inverse=True)
             for k in range(4):
-                weights[k, used] += 0.002 * np.bincount(back, miss * x[k], len(used))
+                change = np.bincount(own, miss * x[k])
+                weights[k, : len(change)] += 0.002 * change
         return np.bincount(text, gains, texts)
 
 
