@@ -42,10 +42,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     Documents without a word are in no group and stay; repeated rows are kept once.
     """
     groups = jaccard.similar_groups(docs, NEAR_COPY_WORDS, NEAR_COPY_PERCENT)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = work_table(first.groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_rows")), "kept-documents")
-    found = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")))
-    single = found.where("_rows = 1").select(*docs.columns)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    rows = groups.groupBy(F.col("doc_id").alias("_id")).agg(F.count_if(first).alias("_rows"))
+    # Most documents stay as they are. A table of the others alone is small enough to leave the texts where they are.
+    others = work_table(rows.where("_rows != 1"), "dropped-or-repeated")
+    found = docs.join(others, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    single = found.where("_rows is null").select(*docs.columns)
     return single.union(found.where("_rows > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
