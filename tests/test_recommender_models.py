@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
+import subprocess
+import sys
 import tempfile
 
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from clickpath.operators import area_models, clustering, next_page, recommend, robots, taste
@@ -62,6 +66,65 @@ def test_tastes_follow_visitors_alike(spark):
     assert not {(r.user, r.page) for r in best} & {tuple(r) for r in views.collect()}
 
 
+def made_up_views(spark, users, pages):
+    """Three to five made-up pages per visitor; every hundredth visitor views up to forty."""
+    seen = F.when(F.col("id") % 100 == 0, 40).otherwise(3 + F.col("id") % 3)
+    page = lambda k: F.pmod(F.hash("id", k), F.lit(pages))
+    viewed = spark.range(users).select(F.col("id").cast("int").alias("user"), F.explode(F.transform(F.sequence(F.lit(1), seen), page)).alias("page"))
+    return work_table(viewed.distinct(), "views")
+
+
+def test_tastes_equal_plain_least_squares(spark):
+    views = made_up_views(spark, 600, 90)
+    plain = ALS(userCol="user", itemCol="page", ratingCol="seen", rank=8, maxIter=10, implicitPrefs=True, regParam=0.05, alpha=10.0, seed=3)
+    plain = plain.fit(views.withColumn("seen", F.lit(1.0)))
+    found = taste.fit_tastes(views, width=8, seed=3)
+    for vectors, factors in ((found.users, plain.userFactors), (found.pages, plain.itemFactors)):
+        vectors, factors = dict(vectors.collect()), dict(factors.collect())
+        assert vectors.keys() == factors.keys()
+        for number, factor in factors.items():
+            assert vectors[number] == pytest.approx(factor, abs=1e-4)
+
+
+def test_equal_scores_go_by_page_number(spark):
+    # All vectors are made up; pages 5 to 29 suit the visitor equally well.
+    pages = spark.createDataFrame([(p, [2.0, 0.0] if p >= 5 else [0.5, 0.0]) for p in reversed(range(30))], "page int, vector array<float>")
+    history = spark.createDataFrame([(1, 6), (1, 0)], "user int, page int")
+    model = taste.Tastes(None, pages)
+    best = taste.unseen_pages(model, history, top=3)
+    assert rows(best.select("user", "rank", "page")) == [(1, 1, 5), (1, 2, 7), (1, 3, 8)]
+    assert len({r.score for r in best.collect()}) == 1
+    assert taste.unseen_pages(model, history, top=40).count() == 28
+
+
+def test_visitors_vectors_travel_once(tmp_path):
+    # A session of its own, because its event log tells how much was shuffled.
+    code = """
+import sys
+from pyspark.sql import SparkSession
+from clickpath.operators import taste
+from tests.test_recommender_models import made_up_views
+conf = {"ui.enabled": "false", "eventLog.enabled": "true", "eventLog.compress": "false", "eventLog.dir": sys.argv[1],
+        "checkpoint.dir": sys.argv[1] + "/work", "sql.warehouse.dir": sys.argv[1] + "/warehouse", "sql.shuffle.partitions": "8"}
+builder = SparkSession.builder.master("local[4]")
+for key, value in conf.items():
+    builder = builder.config("spark." + key, value)
+spark = builder.getOrCreate()
+found = taste.fit_tastes(made_up_views(spark, 20000, 100))
+assert found.users.count() == 20000
+spark.stop()
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": root + os.pathsep + os.environ.get("PYTHONPATH", "")}
+    env.pop("PYSPARK_GATEWAY_PORT", None)
+    subprocess.run([sys.executable, "-c", code, str(tmp_path)], cwd=root, env=env, check=True, timeout=300)
+    events = [json.loads(line) for log in tmp_path.glob("eventlog*/events*") for line in log.read_text().splitlines()]
+    ended = [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+    shuffled = sum(m["Shuffle Write Metrics"]["Shuffle Bytes Written"] for m in ended)
+    one_copy = 20000 * taste.TASTES * 4
+    assert one_copy < shuffled < taste.ITERATIONS * one_copy
+
+
 @pytest.mark.parametrize("area", ["140100"])
 def test_area_model_equals_the_plain_steps_on_its_rows(spark, tables_root, area):
     log = read_pageviews(spark, os.path.join(tables_root, "sf0.01"))
