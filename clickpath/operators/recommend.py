stream_recommendations: find changed visitors once per batch

Symptom: every batch read the views so far several times, and spent much of its time choosing clusters.
Evidence: the plan worked out the list of changed users twice, each time reading and joining all views; the filter for users with a cluster rebuilt a user's path for every value of every distance.
Fix: the list of changed users is cached while its batch is written, and clusters are assigned to the 28 path lengths that differ, then joined to users. A model of another vector width now fails even if no user has a path.
Effect: at 1 GB of input CPU 1486 -> 980 s, shuffle 6.49 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 8.26 -> 6.82 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 583 -> 292 MB; at 6 GB of input CPU 6471 -> 3327 s, shuffle 40.45 -> 28.63 GB, spill 0.00 -> 0.00 GB, read 49.54 -> 40.90 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 589 -> 385 MB; with hot keys, at 1 GB of input CPU 1262 -> 862 s, shuffle 5.05 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 6.17 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 508 -> 292 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -180,13 +180,27 @@ def recommend_for_visitors(
     return recommend_encoded(encode_urls(cleaned, dictionary), centers, routes, width)
 
 
+def assign_lengths(spark: SparkSession, centers: Centers, width: int = VECTOR_WIDTH) -> DataFrame:
+    """The cluster of every path length, as ``length, prediction``.
+
+    Paths longer than the vector look alike, so there are ``width`` rows.
+    """
+    lengths = spark.range(1, width + 1, numPartitions=1).select(F.col("id").cast("int").alias("length"))
+    featurized = lengths.withColumn("interest", interest_vector(F.col("length"), width))
+    return assign_clusters(featurized, centers).select("length", "prediction")
+
+
 def recommend_encoded(
     encoded: DataFrame, centers: Centers, routes: DataFrame, width: int = VECTOR_WIDTH
 ) -> DataFrame:
-    """Like :func:`recommend_for_visitors`, for cleaned views that have their page ids."""
+    """Like :func:`recommend_for_visitors`, for cleaned views that have their page ids.
+
+    Interest depends on the number of pages alone, so clusters are assigned to
+    path lengths, not to every user.
+    """
     paths = user_paths(encoded).where(F.size("path") > 0)
-    featurized = paths.withColumn("interest", interest_vector(F.size("path"), width))
-    assigned = assign_clusters(featurized, centers).drop("distance")
+    lengths = F.broadcast(assign_lengths(encoded.sparkSession, centers, width))
+    assigned = paths.withColumn("length", F.least(F.size("path"), F.lit(width))).join(lengths, "length")
     with_routes = attach_cluster_paths(assigned, routes)
     return with_routes.select(
         "userid", "prediction", distinct_difference(F.col("cluster_path"), F.col("path")).alias("recommended")

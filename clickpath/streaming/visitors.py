@@ -103,13 +103,14 @@ def stream_recommendations(
         popular = totals.where(F.col("now") > page_threshold)
         risen = popular.where(F.col("before") <= page_threshold).select("fullurl")
         views = rows_upto(spark, f"{out_dir}/views", VIEWS, batch_id)
-        changed = (
-            views.where(own).select("userid").union(views.join(risen, "fullurl", "left_semi").select("userid")).distinct()
-        )
+        earlier = views.where(~own).join(risen, "fullurl", "left_semi")
+        # Used twice below; without the cache, all views so far would be read and joined again.
+        changed = views.where(own).select("userid").union(earlier.select("userid")).distinct().persist()
         rows = views.join(changed, "userid", "left_semi").select(*VIEW_COLUMNS)
         cleaned = clean_clicks(rows, page_threshold, popular=popular.select("fullurl"))
         served = recommend_encoded(attach_ids(cleaned, stored), centers, routes)
         write_batch(changed.join(served, "userid", "left"), f"{out_dir}/visitors", batch_id)
+        changed.unpersist()
 
     _run(stream, per_batch, out_dir)
     return _table(spark, f"{out_dir}/visitors", VISITORS).where(F.col("prediction").isNotNull())

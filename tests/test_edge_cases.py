@@ -129,6 +129,20 @@ def test_nearest_center_ties_go_to_lower_cluster(spark):
     assert got == {"a": (0, 2.0), "b": (1, 0.0)}
 
 
+def test_served_clusters_are_those_of_each_path_alone(spark):
+    """Shorter, as long as and longer than the vector; distances are not worked out user by user."""
+    views = [(f"u{n}", i, BASE, i) for n in range(1, 6) for i in range(n)] + [(None, 1, BASE, 1)]
+    encoded = spark.createDataFrame(views, "userid string, id bigint, timestamp_format timestamp_ntz, event_id bigint")
+    centers = [(7, [3.0, 0.0, 0.0]), (2, [3.0, 2.0, 0.0]), (4, [3.0, 2.0, 1.0]), (5, [3.0, 2.0, 1.0])]
+    routes = spark.createDataFrame([(7, [0, 9, 9]), (4, [4, 8]), (4, [3])], "prediction int, cluster_path array<bigint>")
+    served = recommend.recommend_encoded(encoded, centers, routes, width=3)
+    assert sorted(tuple(r) for r in served.collect()) == [
+        ("u1", 7, [9]), ("u3", 4, [3]), ("u3", 4, [4, 8]), ("u4", 4, []), ("u4", 4, [4, 8]), ("u5", 4, []), ("u5", 4, [8])
+    ]
+    plan = served._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "zip_with" in line and "_seq" in line]
+
+
 def test_center_lines_parse_back(spark):
     from clickpath.sources.tables import parse_center_lines
 

@@ -137,3 +137,34 @@ def test_hours_are_returned_once_final(spark):
     )
     ten = datetime(2024, 5, 1, 10)
     assert runs == [[], [(ten, 3, 2, 1)], [(ten, 3, 2, 2)]]
+
+
+def test_a_batch_finds_the_visitors_to_renew_once(spark, monkeypatch):
+    def seen(event_id, userid, url, viewed):
+        row = _view(event_id, userid, viewed, "10:05")
+        return (*row[:3], url, *row[4:])
+
+    batches = [
+        [seen(1, "a", "/1.html", "10:00"), seen(2, "a", "/2.html", "10:01"), seen(2, "b", "/2.html", "10:02"), seen(3, None, "/1.html", "10:03")],
+        [seen(4, "c", "/3.html", "10:00"), seen(4, "c", "/3.html", "10:00"), seen(5, "d", None, "10:00")],
+        [seen(6, "b", "/3.html", "10:00"), seen(7, "c", "/2.html", "09:00"), seen(8, "e", "/1.html", "10:00")],
+    ]
+    dictionary = spark.createDataFrame([("/1.html", 1), ("/2.html", 2), ("/3.html", 3)], "fullurl string, id bigint")
+    centers = [(0, [28.0, *[0.0] * 27]), (1, [28.0, 27.0, *[0.0] * 26])]
+    routes = spark.createDataFrame([(1, [3, 1, 3, 9])], "prediction int, cluster_path array<bigint>")
+    plans, write_batch = [], visitors.write_batch
+
+    def noted(df, path, batch_id):
+        if path.endswith("/visitors"):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write_batch(df, path, batch_id)
+
+    monkeypatch.setattr(visitors, "write_batch", noted)
+    runs = _in_batches(
+        spark, batches, lambda src, out: visitors.stream_recommendations(spark, src, dictionary, centers, routes, out, page_threshold=1)
+    )
+    log = spark.createDataFrame([r for b in batches for r in b], LOG_SCHEMA)
+    want = recommend.recommend_for_visitors(cleaning.clean_clicks(log, 1), dictionary, centers, routes)
+    assert sorted(runs[-1]) == sorted(tuple(r) for r in want.collect()) != []
+    # Besides the kept visitors, only the views to compute their results from are read.
+    assert [plan.count("- Relation [event_id") for plan in plans] == [1, 1, 1]
