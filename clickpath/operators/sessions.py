visit_sources: shuffle log rows less on the way to their visits

Symptom: the job shuffled about ten times what it read.
Evidence: every row was joined to its own view instant, which scattered the rows of a visit over all tasks; counting distinct pages then shuffled them twice more.
Fix: rows are joined to the few visits of their user's hour, so figures per visit are summed up before they are shuffled; a visit's least and greatest URL tell whether it saw one page. Jobs that list visits use the same join.
Effect: at 1 GB of input CPU 772 -> 628 s, shuffle 7.30 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 3779 -> 2788 s, shuffle 42.26 -> 31.10 GB, spill 10.04 -> 10.04 GB, read 4.95 -> 4.95 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 747 -> 532 s, shuffle 6.67 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -7,9 +7,13 @@ are therefore found in two levels:
 1. the distinct view instants of each user are cut into fixed time buckets;
    a window over (user, bucket) marks the instants that open a visit inside
    the bucket;
-2. one summary row per (user, bucket) - first and last instant, number of
-   openings - is windowed per user to decide whether each bucket's first
-   instant continues the previous bucket's visit and to number visits.
+2. one summary row per (user, bucket) - first and last instant, instants
+   that open a visit - is windowed per user to decide whether each bucket's
+   first instant continues the previous bucket's visit and to number visits.
+
+Rows are joined to the summary of their bucket, where the openings up to their
+time give their visit. The rows of a visit then mostly lie in one task, so
+figures per visit are summed up before they are shuffled.
 
 A task then holds at most one bucket of one user's distinct instants, and
 the per-user window runs over bucket summaries, so neither grows with the
@@ -32,35 +36,37 @@ def _micros_between(a: F.Column, b: F.Column) -> F.Column:
     return F.timestamp_diff("MICROSECOND", a, b)
 
 
-def visit_numbers(rows: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+def _with_bucket(rows: DataFrame, bucket_seconds: int) -> DataFrame:
+    """The rows with a user and a time, and the time bucket of each."""
+    micros = _micros_between(_epoch(), F.col("timestamp_format"))
+    return rows.where(F.col("userid").isNotNull() & F.col("timestamp_format").isNotNull()).withColumn(
+        "_bucket", F.floor(micros / F.lit(int(bucket_seconds) * 1_000_000))
+    )
+
+
+def visit_numbers(
+    rows: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600, views: DataFrame | None = None
+) -> DataFrame:
     """(userid, timestamp_format, visit_no) for every distinct view instant of ``rows``.
 
     Rows with a NULL user or time are ignored. A view more than ``gap_seconds``
     after the previous one opens a new visit; exactly ``gap_seconds`` continues it.
+    ``views``, if given, are rows of ``rows`` to return with their visit number
+    instead of the instants.
     """
     gap_us = F.lit(int(gap_seconds) * 1_000_000)
-    stamps = (
-        rows.where(F.col("userid").isNotNull() & F.col("timestamp_format").isNotNull())
-        .select("userid", "timestamp_format")
-        .distinct()
-        .withColumn(
-            "_bucket",
-            F.floor(_micros_between(_epoch(), F.col("timestamp_format")) / F.lit(int(bucket_seconds) * 1_000_000)),
-        )
-        # Never NULL here; stating it keeps both uses of the marked instants
-        # identical, so the summary join reuses their shuffle.
-        .where(F.col("_bucket").isNotNull())
-    )
+    stamps = _with_bucket(rows.select("userid", "timestamp_format"), bucket_seconds).distinct()
+    # Never NULL here; stating it keeps both uses of the instants identical, so
+    # the summary join reuses their shuffle.
+    stamps = stamps.where(F.col("_bucket").isNotNull())
     in_bucket = Window.partitionBy("userid", "_bucket").orderBy("timestamp_format")
     prev = F.lag("timestamp_format").over(in_bucket)
-    opens = F.when(prev.isNull() | (_micros_between(prev, F.col("timestamp_format")) > gap_us), 1).otherwise(0)
-    marked = stamps.withColumn("_opens", opens).withColumn(
-        "_running", F.sum("_opens").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    summary = marked.groupBy("userid", "_bucket").agg(
+    opens = prev.isNull() | (_micros_between(prev, F.col("timestamp_format")) > gap_us)
+    # Openings in a bucket are more than the gap apart, so their list is short.
+    summary = stamps.withColumn("_opening", F.when(opens, F.col("timestamp_format"))).groupBy("userid", "_bucket").agg(
         F.min("timestamp_format").alias("_first"),
         F.max("timestamp_format").alias("_last"),
-        F.sum("_opens").alias("_opens_in"),
+        F.collect_list("_opening").alias("_openings"),
     )
     by_user = Window.partitionBy("userid").orderBy("_bucket")
     prev_last = F.lag("_last").over(by_user)
@@ -68,20 +74,16 @@ def visit_numbers(rows: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
         "_continues",
         F.when(prev_last.isNotNull() & (_micros_between(prev_last, F.col("_first")) <= gap_us), 1).otherwise(0),
     )
-    summary = summary.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum(F.col("_opens_in") - F.col("_continues")).over(
-                by_user.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("userid", "_bucket", "_continues", "_before")
-    numbered = marked.join(summary, ["userid", "_bucket"])
-    return numbered.select(
-        "userid",
-        "timestamp_format",
-        (F.col("_before") + F.col("_running") - F.col("_continues")).cast("int").alias("visit_no"),
+    before = F.sum(F.size("_openings") - F.col("_continues")).over(
+        by_user.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    summary = summary.select(
+        "userid", "_bucket", "_openings", (F.coalesce(before, F.lit(0)) - F.col("_continues")).alias("_before")
+    )
+    numbered = stamps if views is None else _with_bucket(views, bucket_seconds)
+    opened = F.size(F.filter("_openings", lambda at: at <= F.col("timestamp_format")))
+    return numbered.join(summary, ["userid", "_bucket"]).select(
+        *[c for c in numbered.columns if c != "_bucket"], (F.col("_before") + opened).cast("int").alias("visit_no")
     )
 
 
@@ -90,11 +92,9 @@ def with_visits(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
     Visits depend only on the distinct (user, time) instants, which are taken
     from two columns of the log; the full rows are deduplicated once and
-    joined to them.
+    joined to the visits of their time bucket.
     """
-    visits = visit_numbers(log, gap_seconds)
-    kept = log.where(F.col("userid").isNotNull() & F.col("timestamp_format").isNotNull()).distinct()
-    return kept.join(visits, ["userid", "timestamp_format"])
+    return visit_numbers(log, gap_seconds, views=log.distinct())
 
 
 def sessionize_clicks(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -152,11 +152,14 @@ def visit_sources(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     visits = with_visits(log, gap_seconds).groupBy("userid", "visit_no").agg(
         F.min(F.struct("timestamp_format", "event_id", "referrer"))["referrer"].alias("referrer"),
         F.count(F.lit(1)).alias("views"),
-        F.count_distinct("fullurl").alias("pages"),
+        F.min("fullurl").alias("least_url"),
+        F.max("fullurl").alias("greatest_url"),
     )
+    # Unlike a count of distinct pages, the two URLs need no shuffle of their own.
+    several_pages = F.col("least_url") < F.col("greatest_url")
     return visits.groupBy(source_site(F.col("referrer")).alias("source")).agg(
         F.count(F.lit(1)).alias("visits"),
         F.count_distinct("userid").alias("users"),
         F.sum("views").alias("views"),
-        F.count_if(F.col("pages") <= 1).alias("single_page_visits"),
+        F.count_if(~F.coalesce(several_pages, F.lit(False))).alias("single_page_visits"),
     )

@@ -93,6 +93,20 @@ def test_a_visit_belongs_to_the_site_of_its_first_view(spark):
     assert rows(sessions.visit_sources(spark.createDataFrame(log, LOG_SCHEMA))) == [("x", 2, 2, 3, 1), (None, 1, 1, 2, 1)]
 
 
+def test_rows_meet_their_visits_in_one_join(spark):
+    """Made-up visits over the hour, with repeated rows, tied first views and views without a URL."""
+    def seen(event, at, referrer, url="/a", user="u"):
+        return (*view(event, user, url, at)[:7], referrer, view(event)[8])
+
+    log = [seen(1, 3500, "http://x/"), seen(1, 3500, "http://x/"), seen(2, 3700, None, "/b"), seen(3, 5500, "http://y/", "/b")]
+    log += [seen(4, 7301, "http://y/b"), seen(4, 7301, "http://w/"), seen(5, 7302, None, None), seen(6, 1, "http://x/", None, "v")]
+    log += [seen(7, 9, "http://z/", user=None), seen(8, None, "http://z/")]
+    sources = sessions.visit_sources(spark.createDataFrame(log, LOG_SCHEMA))
+    assert rows(sources) == [("w", 1, 1, 3, 1), ("x", 2, 2, 4, 1)]
+    plan = sources._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "distinct fullurl" not in plan
+
+
 def test_users_who_come_back(spark):
     day = 86_400  # the made-up log starts on a Sunday, so its second day is in the next week
     log = [view(1), view(1), view(2, at=day), view(3, at=15 * day), view(4, "v", at=day - 1), view(5, "w", at=day), view(6, None), view(7, at=None)]
