stream_dedup_clicks: neither shuffle a batch again nor reread the clean log

Symptom: every batch shuffled its rows a second time to find those seen before, and every run read the whole clean log just to learn its last batch.
Evidence: the join that also matches missing event ids used other keys than the grouping before it; the last batch id came from a pass over all rows.
Fix: rows are joined by the grouped event id itself, with a separate test for a missing id, and a run remembers the batches it wrote.
Effect: at 1 GB of input CPU 1298 -> 876 s, shuffle 6.73 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 11.75 -> 12.38 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4690 -> 3232 s, shuffle 40.25 -> 30.45 GB, spill 3.02 -> 2.77 GB, read 70.26 -> 70.23 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1114 -> 794 s, shuffle 6.54 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 11.35 -> 11.89 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -55,22 +55,26 @@ def stream_dedup_clicks(
     schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in LOG_SCHEMA)}, waiting boolean"
     target = f"{out_dir}/clean_log"
     create_table(spark, target, schema)
+    written = []
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         before = rows_upto(spark, target, schema, batch_id - 1)
         waiting = before.where(F.col("waiting") & (F.col("batch_id") == batch_id - 1))
         rows = waiting.select(*LOG_COLUMNS).union(batch.select(*LOG_COLUMNS))
         least = rows.groupBy("event_id").agg(F.min(F.struct(*order)).alias("_row"))
-        least = least.select(*[F.col(f"_row.{c}").alias(c) for c in LOG_COLUMNS]).persist()
+        # The id is the grouped one: rows then count as dealt out by it, and are joined without another shuffle.
+        columns = [F.col(c if c == "event_id" else f"_row.{c}").alias(c) for c in LOG_COLUMNS]
+        least = least.select(*columns).persist()
         # Only ids of this batch are looked up, so the clean log itself need not be shuffled.
-        ids = least.select(F.col("event_id").alias("_id"))
-        settled = before.where(~F.col("waiting")).select(F.col("event_id").alias("_known"))
-        known = settled.join(ids, F.col("_known").eqNullSafe(F.col("_id")), "left_semi")
+        settled = before.where(~F.col("waiting")).select("event_id")
+        known = settled.join(least.select("event_id"), "event_id", "left_semi")
+        # A join never finds NULL, which is an id like any other here.
+        settled_nulls = settled.where(F.col("event_id").isNull()).agg(F.count(F.lit(1))).scalar()
+        new = least.join(known, "event_id", "left_anti").where(F.col("event_id").isNotNull() | (settled_nulls == 0))
         newest = least.agg(F.max("received_at")).scalar()
-        fresh = least.join(known, F.col("event_id").eqNullSafe(F.col("_known")), "left_anti").withColumn(
-            "waiting", F.coalesce(F.col("received_at") >= newest, F.lit(False))
-        )
+        fresh = new.withColumn("waiting", F.coalesce(F.col("received_at") >= newest, F.lit(False)))
         write_batch(fresh, target, batch_id)
+        written.append(batch_id)
         least.unpersist()
 
     query = (
@@ -82,5 +86,6 @@ def stream_dedup_clicks(
     )
     run_to_completion(query)
     found = spark.read.schema(f"{schema}, batch_id int").parquet(target)
-    last = found.agg(F.max("batch_id")).scalar()
+    # Only a run without a batch has to look through the table for the last one.
+    last = F.lit(max(written)) if written else found.agg(F.max("batch_id")).scalar()
     return found.where(~F.col("waiting") | (F.col("batch_id") == last)).select(*LOG_COLUMNS)

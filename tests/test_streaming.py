@@ -126,6 +126,35 @@ def test_dedup_keeps_the_least_of_tied_copies_in_different_batches(spark):
     assert [sorted(r[:2] for r in run) for run in runs] == [[(1, "b"), (2, "z")], [(1, "a"), (2, "z")], [(1, "a"), (2, "z")]]
 
 
+def test_dedup_neither_deals_rows_out_twice_nor_reads_its_table_for_the_last_batch(spark, monkeypatch):
+    """NULL is an event id like any other, and a run without new input changes nothing."""
+    batches = [
+        [_view(None, "b", "10:00", "10:01"), _view(0, "z", "10:00", "10:01"), _view(2, "z", "10:00", "10:05")],
+        [_view(None, "a", "10:00", "10:06"), _view(2, "a", "10:00", "10:05"), _view(3, "a", "10:00", "10:07"), _view(3, "a", "10:00", "10:07")],
+        [],
+        [_view(0, "a", "10:00", "10:08"), _view(None, "a", "10:00", "10:08"), _view(4, "c", "10:00", "10:08")],
+    ]
+    plans, write_batch = [], exports.write_batch
+
+    def noted(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_batch(df, path, batch_id)
+
+    def job(src, out):
+        found = exports.stream_dedup_clicks(spark, src, out)
+        assert spark_rows(exports.stream_dedup_clicks(spark, src, out)) == spark_rows(found)
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+        return found
+
+    monkeypatch.setattr(exports, "write_batch", noted)
+    runs = _in_batches(spark, batches, job)
+    first, second = {(None, "b"), (0, "z"), (2, "z")}, {(None, "b"), (0, "z"), (2, "a"), (3, "a")}
+    assert [{r[:2] for r in run} for run in runs] == [first, second, second, {*second, (4, "c")}]
+    assert [len(run) for run in runs] == [3, 4, 4, 5]
+    # A join by anything but the grouped id itself would shuffle all rows again.
+    assert not [plan for plan in plans if "coalesce(event_id" in plan or "max(batch_id" in plan]
+
+
 def test_hours_are_returned_once_final(spark):
     batches = [
         [_view(1, "a", "10:00", "10:01"), _view(2, "a", "10:59", "11:59")],
